@@ -33,7 +33,12 @@ CATEGORIES = tuple(c for c, _ in LOSS_COLUMNS) + ("run",)
 def _current_summary(workbooks: DataFrame, summary_rows: DataFrame) -> DataFrame:
     """Summary rows of current uploads with plant, dept and the sheet's date
     parts. ``work_date`` is null for a day that does not exist in its month."""
-    current = current_upload_ids(workbooks)
+    return summary_rows_of(current_upload_ids(workbooks), summary_rows)
+
+
+def summary_rows_of(current: DataFrame, summary_rows: DataFrame) -> DataFrame:
+    """Summary rows with a day of the uploads in ``current`` (upload_id,
+    plant, dept, year, month), dated."""
     rows = summary_rows.filter(F.col("day").isNotNull())
     return (rows.join(current, "upload_id")
             .withColumn("work_date", sheet_date(F.col("year"), F.col("month"), F.col("day"))))
@@ -46,7 +51,12 @@ def daily_summary(workbooks: DataFrame, summary_rows: DataFrame) -> DataFrame:
     Days that do not exist in their month are left to
     :func:`invalid_summary_days`.
     """
-    rows = _current_summary(workbooks, summary_rows).filter(F.col("work_date").isNotNull())
+    return daily_rows_of(_current_summary(workbooks, summary_rows))
+
+
+def daily_rows_of(dated: DataFrame) -> DataFrame:
+    """Daily-table rows from dated summary rows (see :func:`summary_rows_of`)."""
+    rows = dated.filter(F.col("work_date").isNotNull())
     measures = [F.nanvl(F.col(m), F.lit(None).cast("double")).alias(m) for m in SUMMARY_MEASURES]
     return rows.select(
         "plant", "dept", "work_date", "upload_id", "row_no",

@@ -67,13 +67,12 @@ def page_rows(pages: DataFrame) -> DataFrame:
                     lambda r: F.transform(F.regexp_extract_all(r, F.lit(_CELL), F.lit(1)),
                                           _cell_text)),
         lambda cells: F.size(cells) > 0)
-    parsed = pages.select(
-        "page_id", "kind", "plant", "query_dept", "query_center", "query_date",
-        headers.alias("headers"), rows.alias("rows"))
+    carried = [c for c in pages.columns if c != "html"]
+    parsed = pages.select(*carried, headers.alias("headers"), rows.alias("rows"))
     without_total = F.when(F.size("rows") > 0,
                            F.slice("rows", 1, F.size("rows") - 1)).otherwise(F.col("rows"))
     exploded = parsed.select(
-        "page_id", "kind", "plant", "query_dept", "query_center", "query_date",
+        *carried,
         F.when(F.size("headers") > 0, F.slice("headers", 1, F.size("headers") - 1))
         .otherwise(F.col("headers")).alias("headers"),
         F.posexplode(without_total).alias("row_no", "cells"))
@@ -97,11 +96,17 @@ def _strict_hours(text: Column) -> Column:
 
 
 def labor_day_rows(pages: DataFrame) -> DataFrame:
-    """Typed day-level labor rows (see ``extract_labor_day_rows``)."""
-    rows = page_rows(latest_usable_pages(pages.filter(F.col("kind") == "day")))
+    """Typed day-level labor rows of each query's latest usable page."""
+    return day_rows_of(latest_usable_pages(pages.filter(F.col("kind") == "day")))
+
+
+def day_rows_of(pages: DataFrame, *keep: str) -> DataFrame:
+    """Typed day-level rows of the given (already chosen) day pages; ``keep``
+    names extra page columns to carry along."""
+    rows = page_rows(pages)
     return (rows.withColumn("_post_text", _field("PostDate"))
             .select(
-                "plant", F.col("query_dept").alias("dept"),
+                *keep, "plant", F.col("query_dept").alias("dept"),
                 F.expr("try_to_date(_post_text, 'yyyyMMdd')").alias("post_date"),
                 strip_text(_field("WorkCenter")).alias("work_center"),
                 _field("WorkOrderType").alias("order_type"),
@@ -111,11 +116,16 @@ def labor_day_rows(pages: DataFrame) -> DataFrame:
 
 
 def labor_order_rows(pages: DataFrame) -> DataFrame:
-    """Typed work-order postings (see ``extract_labor_order_rows``)."""
-    rows = page_rows(latest_usable_pages(pages.filter(F.col("kind") == "order")))
+    """Typed work-order postings of each query's latest usable page."""
+    return order_rows_of(latest_usable_pages(pages.filter(F.col("kind") == "order")))
+
+
+def order_rows_of(pages: DataFrame, *keep: str) -> DataFrame:
+    """Typed work-order rows of the given (already chosen) order pages."""
+    rows = page_rows(pages)
     return (rows.withColumn("_post_text", _field("PostDate"))
             .select(
-                "plant", F.col("query_dept").alias("dept"),
+                *keep, "plant", F.col("query_dept").alias("dept"),
                 strip_text(F.col("query_center")).alias("work_center"),
                 F.expr("try_to_date(_post_text, 'yyyyMMdd')").alias("post_date"),
                 _field("WorkOrder").alias("work_order"),

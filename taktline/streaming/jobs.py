@@ -1,5 +1,263 @@
-def _todo(spark, base):
-    raise NotImplementedError
+"""Structured Streaming jobs.
 
-stream_workbook_refresh = stream_labor_page_ingest = stream_state_distribution = _todo
-stream_station_performance = machine_state_ingest = _todo
+Each job reads one raw table as a file stream (new files in the folder are
+new arrivals), keeps its progress and state in a checkpoint under the
+cluster's shared folder (``spark.checkpoint.dir``), writes its table there
+too, and runs to completion on the data available (``availableNow``).
+A job started again resumes from its checkpoint: data already processed is
+not processed twice, and every sink is idempotent per micro-batch, so a
+batch replayed after a failure rewrites the same result.
+
+The ``run_*`` functions take explicit folders; the ``(spark, base_dir)``
+jobs at the bottom place their state under the shared folder, keyed by the
+source folder, and return the resulting table.
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from taktline.functions.dates import utc_date
+from taktline.operators import stations
+from taktline.operators.summary import daily_rows_of, summary_rows_of
+from taktline.session import shared_dir
+from taktline.sources import labor_pages
+from taktline.sources.sinks import write_partitioned
+from taktline.sources.tables import conform, read_table, table_path
+from taktline.sources.upsert import read_if_exists, upsert_by_key
+from taktline.sources.uploads import MONTH_KEY
+
+PARTITIONS = ["dept", "year", "month", "plant"]
+
+
+def table_stream(spark: SparkSession, folder: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the files of raw table ``name`` arriving in ``folder``."""
+    schema = spark.read.parquet(table_path(folder, name)).schema
+    reader = (spark.readStream.schema(schema)
+              .option("pathGlobFilter", f"{name}*.parquet"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return conform(reader.parquet(folder), name)
+
+
+def _run(writer, checkpoint: str) -> None:
+    query = (writer.option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+# Workbook refresh ---------------------------------------------------------
+
+def run_workbook_refresh(spark: SparkSession, uploads: DataFrame, summary_rows: DataFrame,
+                         root: str) -> None:
+    """Keep ``<root>/daily`` current as workbook uploads arrive.
+
+    Per micro-batch, the newest upload of each department-month in the
+    batch replaces that month's rows unless the table already holds a newer
+    upload (an older upload changes nothing). ``<root>/uploads`` records the
+    current upload per month.
+    """
+    daily_path, uploads_path = f"{root}/daily", f"{root}/uploads"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        from pyspark.sql import Window
+        latest = Window.partitionBy(*MONTH_KEY).orderBy(
+            F.col("uploaded_at").desc(), F.col("upload_id").desc())
+        best = (batch.withColumn("_rank", F.row_number().over(latest))
+                .filter("_rank = 1")
+                .select("upload_id", *MONTH_KEY, "uploaded_at",
+                        F.struct("uploaded_at", "upload_id").alias("_version"),
+                        F.concat_ws("|", *MONTH_KEY).alias("_key")))
+        keys = best.select("_key", "_version", *PARTITIONS, "upload_id", "uploaded_at")
+        dated = summary_rows_of(best.select("upload_id", *MONTH_KEY), summary_rows)
+        rows = (daily_rows_of(dated)
+                .join(best.select("upload_id", "_key", "_version", "year", "month"), "upload_id"))
+        upsert_by_key(spark, daily_path, keys, rows, "_key", "_version", PARTITIONS)
+        upsert_by_key(spark, uploads_path, keys, keys, "_key", "_version", PARTITIONS)
+
+    _run(uploads.writeStream.foreachBatch(apply), f"{root}/_checkpoint")
+
+
+def refreshed_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The daily table kept by :func:`run_workbook_refresh`: rows of the
+    current upload of each department-month."""
+    daily = spark.read.parquet(f"{root}/daily")
+    current = spark.read.parquet(f"{root}/uploads").select("upload_id")
+    return daily.join(current, "upload_id", "left_semi")
+
+
+# Labor page ingest --------------------------------------------------------
+
+_QUERY_KEY = F.concat_ws("|", "kind", "plant", "query_dept",
+                         F.coalesce("query_center", F.lit("")),
+                         F.col("query_date").cast("string"))
+
+
+def run_labor_page_ingest(spark: SparkSession, pages: DataFrame, root: str) -> None:
+    """Extract labor pages as they are fetched into ``<root>/labor_day`` and
+    ``<root>/labor_order``, upserting by query: a query's rows come from its
+    latest usable page. Failed and table-less pages go to
+    ``<root>/skipped_pages`` (one folder per micro-batch, rewritten on replay).
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        write_partitioned(labor_pages.skipped_pages(batch).withColumn("batch_id", F.lit(batch_id)),
+                          f"{root}/skipped_pages", ["batch_id"])
+        chosen = (labor_pages.latest_usable_pages(batch)
+                  .withColumns({"_key": _QUERY_KEY,
+                                "_version": F.struct("fetched_at", "page_id"),
+                                "dept": F.col("query_dept"),
+                                "month": F.trunc("query_date", "month")}))
+        for kind, extract in (("day", labor_pages.day_rows_of),
+                              ("order", labor_pages.order_rows_of)):
+            pages_k = chosen.filter(F.col("kind") == kind)
+            keys = pages_k.select("_key", "_version", "dept", "month")
+            rows = extract(pages_k, "_key", "_version", "month")
+            upsert_by_key(spark, f"{root}/labor_{kind}", keys, rows, "_key", "_version",
+                          ["dept", "month"])
+
+    _run(pages.writeStream.foreachBatch(apply), f"{root}/_checkpoint")
+
+
+# Machine state events -----------------------------------------------------
+
+def late_events(events: DataFrame, hours: int = 24):
+    """True when an event arrived more than ``hours`` after it ended."""
+    ended = stations._plus_minutes(F.col("start_ts"), F.coalesce("duration_min", F.lit(0.0)))
+    return F.col("arrival_ts") > ended + F.expr(f"interval {hours} hours")
+
+
+def run_state_distribution(spark: SparkSession, events: DataFrame, root: str,
+                           late_hours: int = 24, watermark: str = "3 days") -> None:
+    """Daily state minutes per plant, station and state from the event stream.
+
+    Late events (arrived more than ``late_hours`` after they ended) go to
+    ``<root>/quarantine``. On-time events are de-duplicated by event id and
+    summed in event-time daily windows; ``watermark`` bounds how long a
+    day's state is kept and must exceed ``late_hours`` plus the longest
+    event. Updated day totals are upserted into ``<root>/daily``.
+    """
+    normalized = stations.normalize_events(events)
+    late = late_events(normalized, late_hours)
+    _run(normalized.filter(late).writeStream.format("parquet")
+         .option("path", f"{root}/quarantine"), f"{root}/_checkpoint_quarantine")
+
+    on_time = (normalized.filter(~late)
+               .withWatermark("start_ts", watermark)
+               .dropDuplicatesWithinWatermark(["event_id"]))
+    totals = (on_time.groupBy(F.window("start_ts", "1 day"), "plant", "station", "state")
+              .agg(F.sum("duration_min").alias("minutes"), F.count(F.lit(1)).alias("n_events")))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(
+            "plant", "station", utc_date(F.col("window.start")).alias("day"), "state",
+            "minutes", "n_events").withColumns({
+                "_key": F.concat_ws("|", "plant", "station", F.col("day").cast("string"), "state"),
+                "_version": F.lit(batch_id).cast("long"),
+                "month": F.trunc("day", "month")})
+        upsert_by_key(spark, f"{root}/daily", rows.select("_key", "_version", "month"),
+                      rows, "_key", "_version", ["month"])
+
+    _run(totals.writeStream.outputMode("update").foreachBatch(apply), f"{root}/_checkpoint")
+
+
+def run_machine_state_ingest(spark: SparkSession, events: DataFrame, root: str,
+                             dedup_window: str = "1 day") -> None:
+    """Land the event feed in ``<root>/events`` partitioned by plant and day,
+    one row per event id. Repeated deliveries carry the same arrival time,
+    so de-duplicating within an arrival-time watermark removes them across
+    micro-batches while keeping the state bounded."""
+    unique = (stations.normalize_events(events)
+              .withWatermark("arrival_ts", dedup_window)
+              .dropDuplicatesWithinWatermark(["event_id"]))
+    _run(unique.writeStream.format("parquet").partitionBy("plant", "day")
+         .option("path", f"{root}/events"), f"{root}/_checkpoint")
+
+
+# Station runs -------------------------------------------------------------
+
+def run_station_performance(spark: SparkSession, runs: DataFrame, root: str) -> None:
+    """Running target and output per plant, day, machine and work order,
+    upserted into ``<root>/running`` as runs arrive (update mode).
+
+    No watermark is set: a run may arrive for any day, and the result must
+    equal the batch sums over all runs, so every group stays in state (use
+    the RocksDB state store for large histories).
+    """
+    sums = (runs.groupBy("plant", "run_date", "machine", "work_order")
+            .agg(F.sum(F.col("target_qty").cast("long")).alias("target_qty"),
+                 F.sum(stations.run_output().cast("long")).alias("output")))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumns({
+            "_key": F.concat_ws("|", "plant", F.col("run_date").cast("string"), "machine",
+                                "work_order"),
+            "_version": F.lit(batch_id).cast("long"),
+            "month": F.trunc("run_date", "month")})
+        upsert_by_key(spark, f"{root}/running", rows.select("_key", "_version", "month"),
+                      rows, "_key", "_version", ["month"])
+
+    _run(sums.writeStream.outputMode("update").foreachBatch(apply), f"{root}/_checkpoint")
+
+
+# Jobs over a data folder --------------------------------------------------
+
+def state_root(spark: SparkSession, job: str, source: str) -> str:
+    """Where a job keeps its checkpoint and tables for a given source folder."""
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/taktline/{job}/{digest}"
+
+
+def stream_workbook_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Daily table kept current by streaming workbook uploads."""
+    root = state_root(spark, "workbook_refresh", base)
+    run_workbook_refresh(spark, table_stream(spark, base, "workbooks"),
+                         read_table(spark, base, "summary_rows"), root)
+    return refreshed_daily(spark, root).select(
+        "plant", "dept", "work_date", "upload_id", "is_workday", "planned_hours",
+        "actual_qty", "target_qty")
+
+
+def stream_labor_page_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Labor-day table kept current by streaming page fetches."""
+    root = state_root(spark, "labor_page_ingest", base)
+    run_labor_page_ingest(spark, table_stream(spark, base, "labor_pages"), root)
+    day = read_if_exists(spark, f"{root}/labor_day")
+    if day is None:
+        return labor_pages.labor_day_rows(read_table(spark, base, "labor_pages")).limit(0)
+    return day.select("plant", "dept", "post_date", "work_center", "order_type",
+                      "std_hours", "act_hours", "page_id")
+
+
+def stream_state_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Daily state minutes maintained from the machine event stream."""
+    root = state_root(spark, "state_distribution", base)
+    run_state_distribution(spark, table_stream(spark, base, "machine_states"), root)
+    return spark.read.parquet(f"{root}/daily").select(
+        "plant", "station", "day", "state",
+        F.coalesce("minutes", F.lit(0.0)).alias("minutes"), "n_events")
+
+
+def machine_state_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Clean machine event table landed from the event stream."""
+    root = state_root(spark, "machine_state_ingest", base)
+    run_machine_state_ingest(spark, table_stream(spark, base, "machine_states"), root)
+    return spark.read.parquet(f"{root}/events").select(
+        "event_id", "plant", "station", "machine", "state", "work_order", "start_ts",
+        "duration_min", "arrival_ts", F.col("day").cast("date").alias("day"))
+
+
+def stream_station_performance(spark: SparkSession, base: str) -> DataFrame:
+    """Running output over target per day, machine and work order."""
+    root = state_root(spark, "station_performance", base)
+    run_station_performance(spark, table_stream(spark, base, "station_runs"), root)
+    running = spark.read.parquet(f"{root}/running")
+    target = F.coalesce("target_qty", F.lit(0)).cast("long")
+    output = F.coalesce("output", F.lit(0)).cast("long")
+    return running.select(
+        "plant", "run_date", "machine", "work_order", target.alias("target_qty"),
+        output.alias("output"),
+        F.when(target != 0, output / target).alias("performance"))
