@@ -18,9 +18,9 @@ from taktline.functions.text import order_class, strip_text
 STATE_KEY = ["plant", "station"]
 
 
-def run_output(station: Column = F.col("station")) -> Column:
+def run_output() -> Column:
     """Output counted per run: AOI output for SMT, output_qty otherwise."""
-    return F.when(station == "SMT", F.col("aoi_output")).otherwise(F.col("output_qty"))
+    return F.when(F.col("station") == "SMT", F.col("aoi_output")).otherwise(F.col("output_qty"))
 
 
 def station_performance(runs: DataFrame) -> DataFrame:
