@@ -92,9 +92,10 @@ def refreshed_daily(spark: SparkSession, root: str) -> DataFrame:
 
 # Labor page ingest --------------------------------------------------------
 
-_QUERY_KEY = F.concat_ws("|", "kind", "plant", "query_dept",
-                         F.coalesce("query_center", F.lit("")),
-                         F.col("query_date").cast("string"))
+def _query_key():
+    return F.concat_ws("|", "kind", "plant", "query_dept",
+                       F.coalesce("query_center", F.lit("")),
+                       F.col("query_date").cast("string"))
 
 
 def run_labor_page_ingest(spark: SparkSession, pages: DataFrame, root: str) -> None:
@@ -107,7 +108,7 @@ def run_labor_page_ingest(spark: SparkSession, pages: DataFrame, root: str) -> N
         write_partitioned(labor_pages.skipped_pages(batch).withColumn("batch_id", F.lit(batch_id)),
                           f"{root}/skipped_pages", ["batch_id"])
         chosen = (labor_pages.latest_usable_pages(batch)
-                  .withColumns({"_key": _QUERY_KEY,
+                  .withColumns({"_key": _query_key(),
                                 "_version": F.struct("fetched_at", "page_id"),
                                 "dept": F.col("query_dept"),
                                 "month": F.trunc("query_date", "month")}))
