@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space plus the ASCII separators Python's str.strip() also
-# removes; Spark's trim() only removes ' '.
-_WS = r"[\s\x1c-\x1f]"
+# Every character Python's str.isspace() accepts (and str.strip() removes):
+# ASCII white space and separators, NEL, no-break space, the Unicode space
+# separators, line and paragraph separators and the ideographic space.
+# Spark's trim() alone removes only ' '.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
 
 
 def strip_text(col: Column) -> Column:
     """Trim Unicode white space (newlines, ideographic space) at both ends."""
-    return F.regexp_replace(col, rf"(?U)^{_WS}+|{_WS}+\z", "")
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def normalize_clock(col: Column) -> Column:

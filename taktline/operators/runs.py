@@ -19,6 +19,7 @@ from taktline.functions.reasons import display_reasons, has_reason, reason_entri
 from taktline.functions.text import (adaptive_round, normalize_clock, order_class,
                                      work_order_text)
 from taktline.profiles import FORMULA_LINE, LINE_HEADER, SHIFT_HEADER
+from taktline.sources.tables import spread
 from taktline.sources.uploads import current_upload_ids
 
 RUN_COLUMNS = ["plant", "dept", "work_date", "upload_id", "row_no", "shift", "line",
@@ -54,7 +55,7 @@ def drop_reason(dept: str) -> Column:
 
 def clean_runs(rows: DataFrame, dept: str) -> DataFrame:
     """Kept rows of one department's current day sheets as cleaned runs."""
-    kept = rows.filter(drop_reason(dept) == "kept").filter(F.col("work_date").isNotNull())
+    kept = spread(rows.filter(drop_reason(dept) == "kept").filter(F.col("work_date").isNotNull()))
     order = work_order_text(F.col("work_order"), dept)
     text = F.col("reason_text")
     cleaned = kept.select(

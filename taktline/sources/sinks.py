@@ -32,20 +32,21 @@ def with_year_month(df: DataFrame, date_col: str) -> DataFrame:
 
 
 def write_daily_table(daily: DataFrame, path: str) -> None:
-    """Daily summary table, one folder per department, year, month and plant
-    (a department-month of one plant is the unit a new upload replaces)."""
-    write_partitioned(with_year_month(daily, "work_date"), path,
-                      ["dept", "year", "month", "plant"])
+    """Daily summary table, one folder per department, year and month.
+
+    Write the months that were reloaded (all plants of a department-month
+    together); other months stay untouched."""
+    write_partitioned(with_year_month(daily, "work_date"), path, ["dept", "year", "month"])
 
 
 def write_runs_table(runs: DataFrame, path: str) -> None:
     """Cleaned runs, partitioned like the daily table."""
-    write_partitioned(with_year_month(runs, "work_date"), path,
-                      ["dept", "year", "month", "plant"])
+    write_partitioned(with_year_month(runs, "work_date"), path, ["dept", "year", "month"])
 
 
 def write_current_uploads(current: DataFrame, path: str) -> None:
-    write_partitioned(current, path, ["dept", "year", "month", "plant"])
+    """Resolved uploads, one folder per department, year and month."""
+    write_partitioned(current, path, ["dept", "year", "month"])
 
 
 def write_labor_table(rows: DataFrame, path: str) -> None:

@@ -88,6 +88,18 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(base, name)), name)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores before CPU-heavy per-row work
+    (text parsing) when the input arrived in fewer splits than there are
+    cores, e.g. one large Parquet row group. Inputs that already have
+    enough splits are left as they are, so large tables are not shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Tables:
     """Lazy accessors for the raw tables of one data folder."""
 

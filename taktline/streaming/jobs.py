@@ -30,7 +30,9 @@ from taktline.sources.tables import conform, read_table, table_path
 from taktline.sources.upsert import read_if_exists, upsert_by_key
 from taktline.sources.uploads import MONTH_KEY
 
-PARTITIONS = ["dept", "year", "month", "plant"]
+# The daily table is partitioned by department-month; a plant's month is
+# replaced inside its partition by the keyed upsert.
+PARTITIONS = ["dept", "year", "month"]
 
 
 def table_stream(spark: SparkSession, folder: str, name: str,
@@ -77,7 +79,7 @@ def run_workbook_refresh(spark: SparkSession, uploads: DataFrame, summary_rows:
         rows = (daily_rows_of(dated)
                 .join(best.select("upload_id", "_key", "_version", "year", "month"), "upload_id"))
         upsert_by_key(spark, daily_path, keys, rows, "_key", "_version", PARTITIONS)
-        upsert_by_key(spark, uploads_path, keys, keys, "_key", "_version", PARTITIONS)
+        upsert_by_key(spark, uploads_path, keys, keys, "_key", "_version", ["dept"])
 
     _run(uploads.writeStream.foreachBatch(apply), f"{root}/_checkpoint")
 
@@ -174,7 +176,10 @@ def run_machine_state_ingest(spark: SparkSession, events: DataFrame, root: str,
     unique = (stations.normalize_events(events)
               .withWatermark("arrival_ts", dedup_window)
               .dropDuplicatesWithinWatermark(["event_id"]))
-    _run(unique.writeStream.format("parquet").partitionBy("plant", "day")
+    # One writer per (plant, day) so each micro-batch adds one file per
+    # partition it touches.
+    _run(unique.repartition("plant", "day").writeStream.format("parquet")
+         .partitionBy("plant", "day")
          .option("path", f"{root}/events"), f"{root}/_checkpoint")
 
 
