@@ -63,4 +63,5 @@ def write_reasons_table(reasons: DataFrame, path: str) -> None:
 def export_report(rows: DataFrame, path: str) -> None:
     """CSV with a header row, one folder per department, month and order
     class; every row is exported."""
-    write_partitioned(rows, path, ["dept", "month", "order_class"], fmt="csv", header="true")
+    write_partitioned(rows, path, ["dept", "month", "order_class"], fmt="csv", header="true",
+                      ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
