@@ -53,9 +53,15 @@ def drop_reason(dept: str) -> Column:
     return rule.when(qty.isNull() | (qty == 0), F.lit("no_output")).otherwise(F.lit("kept"))
 
 
-def clean_runs(rows: DataFrame, dept: str) -> DataFrame:
-    """Kept rows of one department's current day sheets as cleaned runs."""
-    kept = spread(rows.filter(drop_reason(dept) == "kept").filter(F.col("work_date").isNotNull()))
+def clean_runs(rows: DataFrame, dept: str, source: DataFrame | None = None) -> DataFrame:
+    """Kept rows of one department's current day sheets as cleaned runs.
+
+    ``source`` is the raw day-sheet table ``rows`` came from; when given,
+    reason parsing is spread over all cores if that table has few splits.
+    """
+    kept = rows.filter(drop_reason(dept) == "kept").filter(F.col("work_date").isNotNull())
+    if source is not None:
+        kept = spread(kept, source)
     order = work_order_text(F.col("work_order"), dept)
     text = F.col("reason_text")
     cleaned = kept.select(
@@ -75,7 +81,8 @@ def clean_runs(rows: DataFrame, dept: str) -> DataFrame:
 
 def load_runs(workbooks: DataFrame, run_rows: DataFrame, dept: str) -> DataFrame:
     """Cleaned SMT or EOL runs of the current uploads."""
-    return clean_runs(current_sheet_rows(workbooks, run_rows, dept), dept).select(*RUN_COLUMNS)
+    return clean_runs(current_sheet_rows(workbooks, run_rows, dept), dept,
+                      run_rows).select(*RUN_COLUMNS)
 
 
 def run_row_quality(workbooks: DataFrame, run_rows: DataFrame) -> DataFrame:
@@ -96,7 +103,7 @@ def downtime_reasons(workbooks: DataFrame, run_rows: DataFrame) -> DataFrame:
     (full reading: up to the next heading, line breaks as spaces)."""
     parts = []
     for dept in ("SMT", "EOL"):
-        runs = clean_runs(current_sheet_rows(workbooks, run_rows, dept), dept)
+        runs = clean_runs(current_sheet_rows(workbooks, run_rows, dept), dept, run_rows)
         parts.append(runs.select(
             "plant", "dept", "work_date", "upload_id", "row_no",
             F.explode(reason_entries(F.col("reason_text"), dept)).alias("r"))

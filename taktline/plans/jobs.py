@@ -41,6 +41,11 @@ def upload_format_check(spark: SparkSession, base: str) -> DataFrame:
     return uploads.upload_format_check(Tables(spark, base).workbooks)
 
 
+def rejected_uploads(spark: SparkSession, base: str) -> DataFrame:
+    """Uploads no reader accepts, with their file names (not loaded)."""
+    return uploads.rejected_uploads(Tables(spark, base).workbooks)
+
+
 def late_upload_audit(spark: SparkSession, base: str, grace_days: int = 31) -> DataFrame:
     """Department-months whose final workbook came long after month end."""
     return uploads.late_upload_audit(Tables(spark, base).workbooks, grace_days)
@@ -53,6 +58,12 @@ def load_daily_summary(spark: SparkSession, base: str) -> DataFrame:
     return _daily(Tables(spark, base))
 
 
+def invalid_summary_days(spark: SparkSession, base: str) -> DataFrame:
+    """Summary rows of current uploads whose day does not exist in the month."""
+    t = Tables(spark, base)
+    return summary.invalid_summary_days(t.workbooks, t.summary_rows)
+
+
 def daily_time_budget(spark: SparkSession, base: str) -> DataFrame:
     """Loss categories and residual run hours per workday."""
     return summary.daily_time_budget(_daily(Tables(spark, base)))
@@ -260,6 +271,11 @@ def extract_labor_order_rows(spark: SparkSession, base: str) -> DataFrame:
     return labor_pages.labor_order_rows(Tables(spark, base).labor_pages)
 
 
+def skipped_labor_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Saved pages that yield no labor rows, with the reason."""
+    return labor_pages.skipped_pages(Tables(spark, base).labor_pages)
+
+
 def page_fetch_health(spark: SparkSession, base: str) -> DataFrame:
     """Saved labor pages per plant, kind and month by outcome."""
     return labor_pages.page_fetch_health(Tables(spark, base).labor_pages)

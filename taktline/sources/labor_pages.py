@@ -98,7 +98,7 @@ def _strict_hours(text: Column) -> Column:
 
 def labor_day_rows(pages: DataFrame) -> DataFrame:
     """Typed day-level labor rows of each query's latest usable page."""
-    return day_rows_of(spread(latest_usable_pages(pages.filter(F.col("kind") == "day"))))
+    return day_rows_of(spread(latest_usable_pages(pages.filter(F.col("kind") == "day")), pages))
 
 
 def day_rows_of(pages: DataFrame, *keep: str) -> DataFrame:
@@ -118,7 +118,7 @@ def day_rows_of(pages: DataFrame, *keep: str) -> DataFrame:
 
 def labor_order_rows(pages: DataFrame) -> DataFrame:
     """Typed work-order postings of each query's latest usable page."""
-    return order_rows_of(spread(latest_usable_pages(pages.filter(F.col("kind") == "order"))))
+    return order_rows_of(spread(latest_usable_pages(pages.filter(F.col("kind") == "order")), pages))
 
 
 def order_rows_of(pages: DataFrame, *keep: str) -> DataFrame:

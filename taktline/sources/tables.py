@@ -88,14 +88,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(base, name)), name)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores before CPU-heavy per-row work
-    (text parsing) when the input arrived in fewer splits than there are
-    cores, e.g. one large Parquet row group. Inputs that already have
-    enough splits are left as they are, so large tables are not shuffled.
+def spread(df: DataFrame, source: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cluster's cores before CPU-heavy per-row work
+    (text parsing) when its raw ``source`` table arrived in fewer splits
+    than there are cores, e.g. one large Parquet row group. Sources that
+    already have enough splits are left alone, so large tables are not
+    shuffled. The split count is read from the plain scan, which plans
+    without running any job.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if source.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
