@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from taktline.functions.dates import month_start
 from taktline.functions.text import matches_all_words, order_class, strip_text
 from taktline.operators.assy import load_runs_assy
-from taktline.operators.runs import load_runs
+from taktline.operators.runs import smt_eol_runs
 
 ALL_RUN_COLUMNS = ["plant", "dept", "work_date", "upload_id", "row_id", "row_no",
                    "block_id", "shift", "line", "work_order", "model", "actual_qty",
@@ -24,24 +24,19 @@ def all_runs(workbooks: DataFrame, run_rows: DataFrame, assy_rows: DataFrame) ->
 
     ASSY runs report their setup and repair notes as ``reasons``.
     """
-    parts = []
-    for dept in ("SMT", "EOL"):
-        parts.append(load_runs(workbooks, run_rows, dept).select(
-            "plant", "dept", "work_date", "upload_id", F.col("row_no").alias("row_id"),
-            "row_no", F.lit(None).cast("int").alias("block_id"), "shift", "line",
-            "work_order", "model", "actual_qty", "input_hours", "actual_uph",
-            "reasons", "order_class", "problem"))
+    smt_eol = smt_eol_runs(workbooks, run_rows).select(
+        "plant", "dept", "work_date", "upload_id", F.col("row_no").alias("row_id"),
+        "row_no", F.lit(None).cast("int").alias("block_id"), "shift", "line",
+        "work_order", "model", "actual_qty", "input_hours", "actual_uph",
+        "reasons", "order_class", "problem")
     assy_reasons = F.concat_ws(", ", F.when(F.col("setup_notes") != "", F.col("setup_notes")),
                                F.when(F.col("repair_notes") != "", F.col("repair_notes")))
-    parts.append(load_runs_assy(workbooks, assy_rows).select(
+    assy_runs = load_runs_assy(workbooks, assy_rows).select(
         "plant", "dept", "work_date", "upload_id", F.col("block_id").alias("row_id"),
         F.lit(None).cast("int").alias("row_no"), "block_id", "shift", "line",
         "work_order", "model", "actual_qty", "input_hours", "actual_uph",
-        assy_reasons.alias("reasons"), "order_class", "problem"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        assy_reasons.alias("reasons"), "order_class", "problem")
+    return smt_eol.unionByName(assy_runs)
 
 
 def default_day_runs(runs: DataFrame, latest_days: DataFrame) -> DataFrame:

@@ -29,49 +29,58 @@ RUN_COLUMNS = ["plant", "dept", "work_date", "upload_id", "row_no", "shift", "li
 
 ROUNDED = ("actual_qty", "input_hours", "actual_uph", "efficiency")
 
+SHEET_DEPTS = ("SMT", "EOL")
 
-def current_sheet_rows(workbooks: DataFrame, run_rows: DataFrame, dept: str) -> DataFrame:
-    """Day-sheet rows of the department's current uploads with plant, dept
+
+def current_sheet_rows(workbooks: DataFrame, run_rows: DataFrame,
+                       depts: tuple[str, ...] = SHEET_DEPTS) -> DataFrame:
+    """Day-sheet rows of the current uploads of ``depts`` with plant, dept
     and ``work_date`` (the sheet's day in the workbook's month)."""
-    current = current_upload_ids(workbooks, dept)
+    current = current_upload_ids(workbooks).filter(F.col("dept").isin(*depts))
     return (run_rows.join(current, "upload_id")
             .withColumn("work_date", sheet_date(F.col("year"), F.col("month"), F.col("sheet"))))
 
 
-def drop_reason(dept: str) -> Column:
+def _by_dept(build) -> Column:
+    """``build(dept)`` for the row's own department (SMT or EOL)."""
+    return (F.when(F.col("dept") == "SMT", build("SMT"))
+            .when(F.col("dept") == "EOL", build("EOL")))
+
+
+def drop_reason() -> Column:
     """Why a day-sheet row is not a run (first matching rule), or 'kept'."""
     shift, line, order = F.col("shift"), F.col("line"), F.col("work_order")
-    blank = shift.isNull() & line.isNull()
-    if dept == "SMT":
-        blank = blank | (line.isNull() & order.isNull())
-    header = shift.eqNullSafe(SHIFT_HEADER) & line.eqNullSafe(LINE_HEADER[dept])
+    smt, eol = F.col("dept") == "SMT", F.col("dept") == "EOL"
+    blank = (shift.isNull() & line.isNull()) | (smt & line.isNull() & order.isNull())
+    header = shift.eqNullSafe(SHIFT_HEADER) & (
+        (smt & line.eqNullSafe(LINE_HEADER["SMT"])) | (eol & line.eqNullSafe(LINE_HEADER["EOL"])))
     qty = F.col("actual_qty")
-    rule = F.when(F.lit(dept == "EOL") & (F.col("row_no") == 0), F.lit("subheader")) \
-        .when(blank, F.lit("blank")).when(header, F.lit("header"))
-    if dept == "SMT":
-        rule = rule.when(line.eqNullSafe(FORMULA_LINE), F.lit("formula"))
-    return rule.when(qty.isNull() | (qty == 0), F.lit("no_output")).otherwise(F.lit("kept"))
-
-
-def clean_runs(rows: DataFrame, dept: str, source: DataFrame | None = None) -> DataFrame:
-    """Kept rows of one department's current day sheets as cleaned runs.
-
-    ``source`` is the raw day-sheet table ``rows`` came from; when given,
-    reason parsing is spread over all cores if that table has few splits.
-    """
-    kept = rows.filter(drop_reason(dept) == "kept").filter(F.col("work_date").isNotNull())
+    return (F.when(eol & (F.col("row_no") == 0), F.lit("subheader"))
+            .when(blank, F.lit("blank"))
+            .when(header, F.lit("header"))
+            .when(smt & line.eqNullSafe(FORMULA_LINE), F.lit("formula"))
+            .when(qty.isNull() | (qty == 0), F.lit("no_output"))
+            .otherwise(F.lit("kept")))
+
+
+def clean_runs(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Kept SMT/EOL day-sheet rows as cleaned runs, each by its department's
+    rules. ``source`` is the raw day-sheet table ``rows`` came from; when
+    given, reason parsing is spread over all cores if that table has few
+    splits."""
+    kept = rows.filter(drop_reason() == "kept").filter(F.col("work_date").isNotNull())
     if source is not None:
         kept = spread(kept, source)
-    order = work_order_text(F.col("work_order"), dept)
     text = F.col("reason_text")
     cleaned = kept.select(
         "plant", "dept", "work_date", "upload_id", "row_no", "shift", "line",
-        order.alias("work_order"), "model",
+        _by_dept(lambda d: work_order_text(F.col("work_order"), d)).alias("work_order"),
+        "model",
         normalize_clock(F.col("start_time")).alias("start_time"),
         normalize_clock(F.col("end_time")).alias("end_time"),
         *[adaptive_round(F.col(c)).alias(c) for c in ROUNDED],
-        display_reasons(text, dept).alias("reasons"),
-        has_reason(text, dept).alias("problem"),
+        _by_dept(lambda d: display_reasons(text, d)).alias("reasons"),
+        _by_dept(lambda d: has_reason(text, d)).alias("problem"),
         "reason_text")
     return cleaned.select(
         *RUN_COLUMNS[:15], "reasons",
@@ -81,41 +90,34 @@ def clean_runs(rows: DataFrame, dept: str, source: DataFrame | None = None) -> D
 
 def load_runs(workbooks: DataFrame, run_rows: DataFrame, dept: str) -> DataFrame:
     """Cleaned SMT or EOL runs of the current uploads."""
-    return clean_runs(current_sheet_rows(workbooks, run_rows, dept), dept,
-                      run_rows).select(*RUN_COLUMNS)
+    rows = current_sheet_rows(workbooks, run_rows, (dept,))
+    return clean_runs(rows, run_rows).select(*RUN_COLUMNS)
+
+
+def smt_eol_runs(workbooks: DataFrame, run_rows: DataFrame) -> DataFrame:
+    """Cleaned SMT and EOL runs together, in one pass over the sheet rows."""
+    return clean_runs(current_sheet_rows(workbooks, run_rows), run_rows).select(*RUN_COLUMNS)
 
 
 def run_row_quality(workbooks: DataFrame, run_rows: DataFrame) -> DataFrame:
     """Row counts per current SMT/EOL upload and fate: kept or why dropped."""
-    parts = []
-    for dept in ("SMT", "EOL"):
-        rows = current_sheet_rows(workbooks, run_rows, dept)
-        reason = F.when((drop_reason(dept) == "kept") & F.col("work_date").isNull(),
-                        F.lit("invalid_date")).otherwise(drop_reason(dept))
-        parts.append(rows.select("upload_id", "plant", "dept", reason.alias("reason")))
-    both = parts[0].unionByName(parts[1])
-    return both.groupBy("upload_id", "plant", "dept", "reason").agg(
-        F.count(F.lit(1)).alias("n_rows"))
+    rows = current_sheet_rows(workbooks, run_rows)
+    reason = F.when((drop_reason() == "kept") & F.col("work_date").isNull(),
+                    F.lit("invalid_date")).otherwise(drop_reason())
+    return (rows.select("upload_id", "plant", "dept", reason.alias("reason"))
+            .groupBy("upload_id", "plant", "dept", "reason")
+            .agg(F.count(F.lit(1)).alias("n_rows")))
 
 
 def downtime_reasons(workbooks: DataFrame, run_rows: DataFrame) -> DataFrame:
     """One row per cleaned SMT/EOL run and reason heading carrying text
     (full reading: up to the next heading, line breaks as spaces)."""
-    parts = []
-    for dept in ("SMT", "EOL"):
-        runs = clean_runs(current_sheet_rows(workbooks, run_rows, dept), dept, run_rows)
-        parts.append(runs.select(
-            "plant", "dept", "work_date", "upload_id", "row_no",
-            F.explode(reason_entries(F.col("reason_text"), dept)).alias("r"))
+    runs = clean_runs(current_sheet_rows(workbooks, run_rows), run_rows)
+    entries = _by_dept(lambda d: reason_entries(F.col("reason_text"), d))
+    return (runs.select("plant", "dept", "work_date", "upload_id", "row_no",
+                        F.explode(entries).alias("r"))
             .select("plant", "dept", "work_date", "upload_id", "row_no",
                     "r.category", "r.reason"))
-    return parts[0].unionByName(parts[1])
-
-
-def smt_eol_runs(workbooks: DataFrame, run_rows: DataFrame) -> DataFrame:
-    """Cleaned SMT and EOL runs together."""
-    return load_runs(workbooks, run_rows, "SMT").unionByName(
-        load_runs(workbooks, run_rows, "EOL"))
 
 
 def below_target_runs(workbooks: DataFrame, run_rows: DataFrame) -> DataFrame:
