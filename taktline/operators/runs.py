@@ -47,13 +47,22 @@ def _by_dept(build) -> Column:
             .when(F.col("dept") == "EOL", build("EOL")))
 
 
-def drop_reason() -> Column:
-    """Why a day-sheet row is not a run (first matching rule), or 'kept'."""
+def drop_reason(any_line_header: bool = False) -> Column:
+    """Why a day-sheet row is not a run (first matching rule), or 'kept'.
+
+    A repeated header row has the shift header with the department's line
+    header; with ``any_line_header`` either department's line header counts
+    (the row accounting reports such rows as headers wherever they occur).
+    """
     shift, line, order = F.col("shift"), F.col("line"), F.col("work_order")
     smt, eol = F.col("dept") == "SMT", F.col("dept") == "EOL"
     blank = (shift.isNull() & line.isNull()) | (smt & line.isNull() & order.isNull())
-    header = shift.eqNullSafe(SHIFT_HEADER) & (
-        (smt & line.eqNullSafe(LINE_HEADER["SMT"])) | (eol & line.eqNullSafe(LINE_HEADER["EOL"])))
+    if any_line_header:
+        line_header = line.isin(LINE_HEADER["SMT"], LINE_HEADER["EOL"])
+    else:
+        line_header = ((smt & line.eqNullSafe(LINE_HEADER["SMT"]))
+                       | (eol & line.eqNullSafe(LINE_HEADER["EOL"])))
+    header = shift.eqNullSafe(SHIFT_HEADER) & F.coalesce(line_header, F.lit(False))
     qty = F.col("actual_qty")
     return (F.when(eol & (F.col("row_no") == 0), F.lit("subheader"))
             .when(blank, F.lit("blank"))
@@ -102,8 +111,9 @@ def smt_eol_runs(workbooks: DataFrame, run_rows: DataFrame) -> DataFrame:
 def run_row_quality(workbooks: DataFrame, run_rows: DataFrame) -> DataFrame:
     """Row counts per current SMT/EOL upload and fate: kept or why dropped."""
     rows = current_sheet_rows(workbooks, run_rows)
-    reason = F.when((drop_reason() == "kept") & F.col("work_date").isNull(),
-                    F.lit("invalid_date")).otherwise(drop_reason())
+    fate = drop_reason(any_line_header=True)
+    reason = F.when((fate == "kept") & F.col("work_date").isNull(),
+                    F.lit("invalid_date")).otherwise(fate)
     return (rows.select("upload_id", "plant", "dept", reason.alias("reason"))
             .groupBy("upload_id", "plant", "dept", "reason")
             .agg(F.count(F.lit(1)).alias("n_rows")))

@@ -115,7 +115,14 @@ sheet_row AS (
               THEN 'header'
          WHEN c.dept = 'SMT' AND r.line IS NOT DISTINCT FROM '公式' THEN 'formula'
          WHEN r.actual_qty IS NULL OR r.actual_qty = 0 THEN 'no_output'
-         ELSE 'kept' END AS fate
+         ELSE 'kept' END AS fate,
+    CASE WHEN c.dept = 'EOL' AND r.row_no = 0 THEN 'subheader'
+         WHEN (r.shift IS NULL AND r.line IS NULL)
+              OR (c.dept = 'SMT' AND r.line IS NULL AND r.work_order IS NULL) THEN 'blank'
+         WHEN r.shift IS NOT DISTINCT FROM '班別' AND r.line IN ('線別', '機台編號') THEN 'header'
+         WHEN c.dept = 'SMT' AND r.line IS NOT DISTINCT FROM '公式' THEN 'formula'
+         WHEN r.actual_qty IS NULL OR r.actual_qty = 0 THEN 'no_output'
+         ELSE 'kept' END AS account
   FROM run_rows r JOIN cur c USING (upload_id) WHERE c.dept IN ('SMT', 'EOL')),
 se_run AS (
   SELECT plant, dept, work_date, upload_id, row_no, shift, line, model,
