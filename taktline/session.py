@@ -41,8 +41,9 @@ def shared_dir(spark: SparkSession) -> str:
     if not value:
         value = spark.sparkContext.getCheckpointDir()
         if value:
-            # SparkContext appends a random folder; use its parent.
-            value = os.path.dirname(value.rstrip("/"))
+            # SparkContext checkpoints go to <dir>/<random id>; the shared
+            # folder is <dir>'s parent when it was set as <folder>/rdd.
+            value = os.path.dirname(os.path.dirname(value.rstrip("/")))
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "

@@ -41,13 +41,13 @@ def upsert_by_key(spark: SparkSession, path: str, keys: DataFrame, rows: DataFra
     """Replace the rows of every key in ``keys`` whose ``version`` is newer.
 
     ``keys`` holds one row per key with ``version`` and the partition
-    columns; ``rows`` holds the new rows (with ``key``, ``version`` and the
-    partition columns). A key whose new version has no rows is removed.
+    columns; ``rows`` holds the new rows of those keys (with ``key``,
+    ``version`` and the partition columns). A key whose new version has no
+    rows is removed.
     """
     current = read_if_exists(spark, path)
     if current is None:
-        winners = keys.select(key)
-        write_partitioned(rows.join(winners, key, "left_semi"), path, partition_cols)
+        write_partitioned(rows, path, partition_cols)
         return
     touched = keys.select(*partition_cols).distinct()
     stored = current.join(touched, partition_cols, "left_semi")

@@ -26,7 +26,7 @@ from taktline.operators.summary import daily_rows_of, summary_rows_of
 from taktline.session import shared_dir
 from taktline.sources import labor_pages
 from taktline.sources.sinks import write_partitioned
-from taktline.sources.tables import conform, read_table, table_path
+from taktline.sources.tables import conform, read_table, spread, table_path
 from taktline.sources.upsert import read_if_exists, upsert_by_key
 from taktline.sources.uploads import MONTH_KEY
 
@@ -34,6 +34,10 @@ from taktline.sources.uploads import MONTH_KEY
 # replaced inside its partition by the keyed upsert.
 PARTITIONS = ["dept", "year", "month"]
 
+# Version of the stream tables' layout; a job resumes only from state
+# written with the same layout.
+STATE_LAYOUT = "v1"
+
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,6 +50,18 @@ def table_stream(spark: SparkSession, folder: str, name: str,
     return conform(reader.parquet(folder), name)
 
 
+def _cached(apply):
+    """Run a micro-batch sink on the batch kept in memory: the sinks act on
+    the batch several times and should read its files once."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def _run(writer, checkpoint: str) -> None:
     query = (writer.option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -81,7 +97,7 @@ def run_workbook_refresh(spark: SparkSession, uploads: DataFrame, summary_rows:
         upsert_by_key(spark, daily_path, keys, rows, "_key", "_version", PARTITIONS)
         upsert_by_key(spark, uploads_path, keys, keys, "_key", "_version", ["dept"])
 
-    _run(uploads.writeStream.foreachBatch(apply), f"{root}/_checkpoint")
+    _run(uploads.writeStream.foreachBatch(_cached(apply)), f"{root}/_checkpoint")
 
 
 def refreshed_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +125,7 @@ def run_labor_page_ingest(spark: SparkSession, pages: DataFrame, root: str) -> N
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_partitioned(labor_pages.skipped_pages(batch).withColumn("batch_id", F.lit(batch_id)),
                           f"{root}/skipped_pages", ["batch_id"])
-        chosen = (labor_pages.latest_usable_pages(batch)
+        chosen = (spread(labor_pages.latest_usable_pages(batch), batch)
                   .withColumns({"_key": _query_key(),
                                 "_version": F.struct("fetched_at", "page_id"),
                                 "dept": F.col("query_dept"),
@@ -122,7 +138,7 @@ def run_labor_page_ingest(spark: SparkSession, pages: DataFrame, root: str) -> N
             upsert_by_key(spark, f"{root}/labor_{kind}", keys, rows, "_key", "_version",
                           ["dept", "month"])
 
-    _run(pages.writeStream.foreachBatch(apply), f"{root}/_checkpoint")
+    _run(pages.writeStream.foreachBatch(_cached(apply)), f"{root}/_checkpoint")
 
 
 # Machine state events -----------------------------------------------------
@@ -164,7 +180,7 @@ def run_state_distribution(spark: SparkSession, events: DataFrame, root: str,
         upsert_by_key(spark, f"{root}/daily", rows.select("_key", "_version", "month"),
                       rows, "_key", "_version", ["month"])
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(apply), f"{root}/_checkpoint")
+    _run(totals.writeStream.outputMode("update").foreachBatch(_cached(apply)), f"{root}/_checkpoint")
 
 
 def run_machine_state_ingest(spark: SparkSession, events: DataFrame, root: str,
@@ -206,7 +222,7 @@ def run_station_performance(spark: SparkSession, runs: DataFrame, root: str) ->
         upsert_by_key(spark, f"{root}/running", rows.select("_key", "_version", "month"),
                       rows, "_key", "_version", ["month"])
 
-    _run(sums.writeStream.outputMode("update").foreachBatch(apply), f"{root}/_checkpoint")
+    _run(sums.writeStream.outputMode("update").foreachBatch(_cached(apply)), f"{root}/_checkpoint")
 
 
 # Jobs over a data folder --------------------------------------------------
@@ -214,7 +230,7 @@ def run_station_performance(spark: SparkSession, runs: DataFrame, root: str) ->
 def state_root(spark: SparkSession, job: str, source: str) -> str:
     """Where a job keeps its checkpoint and tables for a given source folder."""
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/taktline/{job}/{digest}"
+    return f"{shared_dir(spark)}/taktline/{STATE_LAYOUT}/{job}/{digest}"
 
 
 def stream_workbook_refresh(spark: SparkSession, base: str) -> DataFrame:
