@@ -196,3 +196,29 @@ def machine_state_intervals(events: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("duration_min"), F.lit(0.0)).alias("minutes"))
             .select("plant", "machine", F.col("_interval.start_ts").alias("start_ts"),
                     "state", "end_ts", "n_events", "minutes"))
+
+
+STATIONS = ("SMT", "ICT", "ATE", "OPT")
+
+
+def select_station(df: DataFrame, station: str) -> DataFrame:
+    """Rows of one station type; an unknown name falls back to SMT."""
+    return df.filter(F.col("station") == (station if station in STATIONS else "SMT"))
+
+
+def station_report(runs: DataFrame, events: DataFrame, station: str, grain: str,
+                   as_of) -> dict[str, DataFrame]:
+    """The station page for ``grain`` ('day', 'week' or 'month') of the
+    default period before ``as_of``: state minutes, plus per-run
+    performance for a day or daily efficiency for a week."""
+    period = default_periods(as_of)[grain]
+    lo, hi = period
+    states = (default_period_states(select_station(events, station), as_of)
+              .filter(F.col("period") == grain).drop("period"))
+    out = {"states": states}
+    in_period = F.col("run_date").between(F.lit(lo), F.lit(hi))
+    if grain == "day":
+        out["runs"] = station_performance(select_station(runs, station).filter(in_period))
+    elif grain == "week":
+        out["days"] = station_daily(select_station(runs, station).filter(in_period))
+    return out

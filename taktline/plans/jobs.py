@@ -390,3 +390,10 @@ def machine_utilization_daily(spark: SparkSession, base: str) -> DataFrame:
 def machine_state_intervals(spark: SparkSession, base: str) -> DataFrame:
     """Consecutive same-state events merged into intervals."""
     return stations.machine_state_intervals(Tables(spark, base).machine_states)
+
+
+def station_report(spark: SparkSession, base: str, station: str = "SMT", grain: str = "day",
+                   as_of="2024-07-01") -> dict[str, DataFrame]:
+    """One station's report for yesterday, yesterday's week or month to date."""
+    t = Tables(spark, base)
+    return stations.station_report(t.station_runs, t.machine_states, station, grain, as_of)

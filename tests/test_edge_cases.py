@@ -277,3 +277,18 @@ def test_state_intervals_cross_midnight(spark):
         (d(2024, 1, 2, 2), "IDLE", None, 1, 0.0),
         (d(2024, 1, 3, 5), "RUN", d(2024, 1, 3, 5, 10), 1, 10.0),
     ]
+
+
+def test_station_report_periods(spark, data_root):
+    import os
+    from taktline.plans import jobs
+    folder = os.path.join(data_root, "sf0.1")
+    day = jobs.station_report(spark, folder, "OPT", "day", "2024-06-05")
+    assert set(day) == {"states", "runs"}
+    assert day["runs"].filter(F.col("station") != "OPT").count() == 0
+    assert day["runs"].filter(F.col("run_date") != dt.date(2024, 6, 4)).count() == 0
+    week = jobs.station_report(spark, folder, "nonsense", "week", "2024-06-05")
+    assert set(week) == {"states", "days"}
+    assert {r.station for r in week["days"].collect()} <= {"SMT"}
+    month = jobs.station_report(spark, folder, "ICT", "month", "2024-06-01")
+    assert month["states"].count() == 0  # month to date is empty on the 1st
