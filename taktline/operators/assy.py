@@ -115,3 +115,36 @@ def assy_layout_check(workbooks: DataFrame, assy_rows: DataFrame) -> DataFrame:
             .filter(F.col("i") % 6 != 1)
             .select("upload_id", "sheet", "row_no", F.col("i").cast("int").alias("i"),
                     (F.col("_n") > 1).alias("merged")))
+
+
+def assy_note_minutes(workbooks: DataFrame, assy_rows: DataFrame) -> DataFrame:
+    """Minutes recorded in ASSY block notes, per plant, day, line and note
+    kind (setup, repair, staff, equipment): the sum of the minutes of notes
+    that have both a note and numeric minutes, and how many such notes.
+
+    The line is the block head's; the per-block sums come out of the same
+    sheet-partitioned aggregation as the collapsed notes.
+    """
+    labelled = label_blocks(current_assy_rows(workbooks, assy_rows))
+    body = labelled.filter((F.col("i") != 0) & F.col("block_id").isNotNull()
+                           & F.col("work_date").isNotNull())
+
+    def minutes(kind: str):
+        note, value = F.col(f"{kind}_note"), integer_text(F.col(f"{kind}_time")).try_cast("double")
+        return F.when(note.isNotNull() & value.isNotNull(), value)
+
+    per_block = (body.select(*SHEET_KEY, "plant", "work_date", "block_id", "i", "line",
+                             *[minutes(k).alias(k) for k in NOTE_KINDS])
+                 .groupBy(*SHEET_KEY, "plant", "work_date", "block_id")
+                 .agg(F.min_by("line", "i").alias("line"),
+                      *[F.sum(k).alias(k) for k in NOTE_KINDS],
+                      *[F.count(k).alias(f"n_{k}") for k in NOTE_KINDS]))
+    stacked = per_block.select(
+        "plant", "work_date", "line",
+        F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("minutes"),
+                                     F.col(f"n_{k}").alias("n_notes")) for k in NOTE_KINDS]))
+        .alias("k"))
+    return (stacked.groupBy("plant", "work_date", "line", F.col("k.kind").alias("kind"))
+            .agg(F.coalesce(F.sum("k.minutes"), F.lit(0.0)).alias("minutes"),
+                 F.sum("k.n_notes").alias("n_notes"))
+            .filter(F.col("n_notes") > 0))

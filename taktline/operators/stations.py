@@ -222,3 +222,21 @@ def station_report(runs: DataFrame, events: DataFrame, station: str, grain: str,
     elif grain == "week":
         out["days"] = station_daily(select_station(runs, station).filter(in_period))
     return out
+
+
+def station_state_oee(runs: DataFrame, events: DataFrame) -> DataFrame:
+    """Per plant, station, machine and day: output over target from the
+    station runs beside the running share of recorded minutes from the
+    state events, the performance and availability parts of OEE. Days seen
+    in only one source keep nulls for the other."""
+    perf = (runs.groupBy("plant", "station", "machine", F.col("run_date").alias("day"))
+            .agg(F.coalesce(F.sum(F.col("target_qty").cast("long")), F.lit(0)).alias("target_qty"),
+                 F.coalesce(F.sum(run_output().cast("long")), F.lit(0)).alias("output")))
+    perf = perf.withColumn("performance", F.when(
+        F.col("target_qty") != 0, F.col("output") / F.col("target_qty")))
+    avail = machine_utilization_daily(events).select(
+        "plant", "station", "machine", "day", "total_minutes", "run_minutes",
+        F.col("utilization").alias("run_share"))
+    return perf.join(avail, ["plant", "station", "machine", "day"], "full_outer").select(
+        "plant", "station", "machine", "day", "target_qty", "output", "performance",
+        "total_minutes", "run_minutes", "run_share")

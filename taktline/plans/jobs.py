@@ -165,6 +165,12 @@ def assy_block_notes(spark: SparkSession, base: str) -> DataFrame:
     return assy.assy_block_notes(t.workbooks, t.assy_rows)
 
 
+def assy_note_minutes(spark: SparkSession, base: str) -> DataFrame:
+    """Minutes per ASSY note kind, plant, day and line."""
+    t = Tables(spark, base)
+    return assy.assy_note_minutes(t.workbooks, t.assy_rows)
+
+
 def assy_layout_check(spark: SparkSession, base: str) -> DataFrame:
     """ASSY head rows found off the six-row block grid."""
     t = Tables(spark, base)
@@ -367,6 +373,12 @@ def station_daily(spark: SparkSession, base: str) -> DataFrame:
     return stations.station_daily(Tables(spark, base).station_runs)
 
 
+def station_state_oee(spark: SparkSession, base: str) -> DataFrame:
+    """Run performance beside running share per machine and day."""
+    t = Tables(spark, base)
+    return stations.station_state_oee(t.station_runs, t.machine_states)
+
+
 def state_distribution_daily(spark: SparkSession, base: str) -> DataFrame:
     """Minutes per machine state, plant, station and day."""
     return stations.state_distribution_daily(Tables(spark, base).machine_states)
