@@ -34,7 +34,7 @@ _HEADER = r"(?is)<th\b[^>]*>(.*?)</th>"
 _CELL = r"(?is)<td\b[^>]*>(.*?)</td>"
 
 # Character references the report site emits, decoded after tag removal.
-_ENTITIES = (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'),
+_ENTITIES = (("&nbsp;", "\xa0"), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'),
              ("&#39;", "'"), ("&amp;", "&"))
 
 
