@@ -10,9 +10,10 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from taktline.operators import assy, labor, production, runs, stations, summary
+from taktline.operators import (assy, forecast, labor, production, revisions, runs, stations,
+                                summary)
+from taktline.plans.formatting import format_weekly_kpis
 from taktline.sources import labor_pages, uploads
 from taktline.sources.tables import Tables
 
@@ -101,7 +102,6 @@ def weekly_kpis(spark: SparkSession, base: str) -> DataFrame:
 
 def formatted_weekly_report(spark: SparkSession, base: str) -> DataFrame:
     """The weekly KPI table rendered as display text."""
-    from taktline.plans.formatting import format_weekly_kpis
     return format_weekly_kpis(summary.weekly_kpi_days(_daily(Tables(spark, base))))
 
 
@@ -128,15 +128,13 @@ def efficiency_outlier_days(spark: SparkSession, base: str) -> DataFrame:
 
 def upload_revision_diff(spark: SparkSession, base: str) -> DataFrame:
     """Summary days that changed between a month's last two uploads."""
-    from taktline.operators.revisions import upload_revision_diff as diff
     t = Tables(spark, base)
-    return diff(t.workbooks, t.summary_rows)
+    return revisions.upload_revision_diff(t.workbooks, t.summary_rows)
 
 
 def forecast_daily_output(spark: SparkSession, base: str, horizon_days: int = 7) -> DataFrame:
     """Next-week daily output forecast per plant and department."""
-    from taktline.operators.forecast import forecast_daily_output as forecast
-    return forecast(_daily(Tables(spark, base)), horizon_days)
+    return forecast.forecast_daily_output(_daily(Tables(spark, base)), horizon_days)
 
 
 # Runs -------------------------------------------------------------------

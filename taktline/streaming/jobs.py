@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taktline.functions.dates import utc_date
@@ -82,7 +82,6 @@ def run_workbook_refresh(spark: SparkSession, uploads: DataFrame, summary_rows:
     daily_path, uploads_path = f"{root}/daily", f"{root}/uploads"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import Window
         latest = Window.partitionBy(*MONTH_KEY).orderBy(
             F.col("uploaded_at").desc(), F.col("upload_id").desc())
         best = (batch.withColumn("_rank", F.row_number().over(latest))
