@@ -8,6 +8,7 @@ missing columns instead of failing later on an unresolved name.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _MEASURES = ("target_uph planned_hours target_qty actual_qty efficiency run_hours "
@@ -73,14 +74,22 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     """Project ``df`` onto the declared schema of ``name``, casting types.
 
     Extra columns are dropped (and never read from Parquet); a missing
-    declared column raises naming the table and the columns.
+    declared column raises naming the table and the columns. A NaN measure
+    (a spreadsheet's empty numeric cell) becomes null.
     """
     schema = SCHEMAS[name]
     have = set(df.columns)
     missing = [f.name for f in schema.fields if f.name not in have]
     if missing:
         raise MissingColumnsError(f"table {name!r} lacks columns {missing}")
-    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    def column(field: T.StructField):
+        value = df[field.name].cast(field.dataType)
+        if isinstance(field.dataType, T.DoubleType):
+            value = F.nanvl(value, F.lit(None).cast("double"))
+        return value.alias(field.name)
+
+    return df.select([column(f) for f in schema.fields])
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:

@@ -143,9 +143,11 @@ def run_labor_page_ingest(spark: SparkSession, pages: DataFrame, root: str) -> N
 # Machine state events -----------------------------------------------------
 
 def late_events(events: DataFrame, hours: int = 24):
-    """True when an event arrived more than ``hours`` after it ended."""
-    ended = stations._plus_minutes(F.col("start_ts"), F.coalesce("duration_min", F.lit(0.0)))
-    return F.col("arrival_ts") > ended + F.expr(f"interval {hours} hours")
+    """True when an event arrived more than ``hours`` after it ended. An
+    event without a duration has no known end and is never counted late."""
+    ended = stations._plus_minutes(F.col("start_ts"), F.col("duration_min"))
+    return F.coalesce(F.col("arrival_ts") > ended + F.expr(f"interval {hours} hours"),
+                      F.lit(False))
 
 
 def run_state_distribution(spark: SparkSession, events: DataFrame, root: str,

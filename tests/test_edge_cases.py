@@ -292,3 +292,12 @@ def test_station_report_periods(spark, data_root):
     assert {r.station for r in week["days"].collect()} <= {"SMT"}
     month = jobs.station_report(spark, folder, "ICT", "month", "2024-06-01")
     assert month["states"].count() == 0  # month to date is empty on the 1st
+
+
+def test_nan_measures_read_as_null(spark):
+    fields = SCHEMAS["station_runs"].fieldNames()
+    row = {f: None for f in fields}
+    row.update(run_id=1, target_qty=float("nan"), output_qty=3.0)
+    df = spark.createDataFrame([Row(**row)], SCHEMAS["station_runs"])
+    got = conform(df, "station_runs").first()
+    assert got.target_qty is None and got.output_qty == 3.0
