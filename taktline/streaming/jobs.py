@@ -36,7 +36,7 @@ PARTITIONS = ["dept", "year", "month"]
 
 # Version of the stream tables' layout; a job resumes only from state
 # written with the same layout.
-STATE_LAYOUT = "v1"
+STATE_LAYOUT = "v2"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str,
