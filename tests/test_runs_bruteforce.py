@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pandas as pd
 import pytest
 
@@ -17,11 +19,19 @@ def _current_rows(folder: str, dept: str) -> pd.DataFrame:
     return rows.merge(cur[["upload_id", "plant"]], on="upload_id")
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.mark.parametrize("dept", ["SMT", "EOL"])
-def test_runs_text_columns_match_python_rules(spark, sf001, dept):
-    raw = _current_rows(sf001, dept).set_index(["upload_id", "sheet", "row_no"])
+def test_runs_text_columns_match_python_rules(spark, folder, dept):
+    raw = _current_rows(folder, dept).set_index(["upload_id", "sheet", "row_no"])
     job = jobs.load_runs_smt if dept == "SMT" else jobs.load_runs_eol
-    got = job(spark, sf001).select(
+    got = job(spark, folder).select(
         "upload_id", "work_date", "row_no", "work_order", "start_time", "end_time",
         "reasons", "problem", "order_class").collect()
     assert got, "no runs"
@@ -37,13 +47,13 @@ def test_runs_text_columns_match_python_rules(spark, sf001, dept):
         assert r.order_class == expected_class
 
 
-def test_downtime_reasons_match_python_rules(spark, sf001):
+def test_downtime_reasons_match_python_rules(spark, folder):
     got = {(r.upload_id, r.work_date, r.row_no, r.category): r.reason
-           for r in jobs.downtime_reasons(spark, sf001).collect()}
+           for r in jobs.downtime_reasons(spark, folder).collect()}
     runs = {}
     for dept, job in (("SMT", jobs.load_runs_smt), ("EOL", jobs.load_runs_eol)):
-        raw = _current_rows(sf001, dept).set_index(["upload_id", "sheet", "row_no"])
-        for r in job(spark, sf001).select("upload_id", "work_date", "row_no").collect():
+        raw = _current_rows(folder, dept).set_index(["upload_id", "sheet", "row_no"])
+        for r in job(spark, folder).select("upload_id", "work_date", "row_no").collect():
             text = raw.loc[(r.upload_id, r.work_date.day, r.row_no)].reason_text
             for category, body in brute.full_reasons(text, dept):
                 runs[(r.upload_id, r.work_date, r.row_no, category)] = body
