@@ -19,12 +19,15 @@ ALL_RUN_COLUMNS = ["plant", "dept", "work_date", "upload_id", "row_id", "row_no"
                    "input_hours", "actual_uph", "reasons", "order_class", "problem"]
 
 
-def all_runs(workbooks: DataFrame, run_rows: DataFrame, assy_rows: DataFrame) -> DataFrame:
+def all_runs(workbooks: DataFrame, run_rows: DataFrame, assy_rows: DataFrame,
+             spread_text: bool = True) -> DataFrame:
     """Cleaned runs of SMT, EOL and ASSY in one table.
 
-    ASSY runs report their setup and repair notes as ``reasons``.
+    ASSY runs report their setup and repair notes as ``reasons``. Callers
+    that read neither ``reasons`` nor ``problem`` pass ``spread_text=False``
+    (see :func:`smt_eol_runs`).
     """
-    smt_eol = smt_eol_runs(workbooks, run_rows).select(
+    smt_eol = smt_eol_runs(workbooks, run_rows, spread_text).select(
         "plant", "dept", "work_date", "upload_id", F.col("row_no").alias("row_id"),
         "row_no", F.lit(None).cast("int").alias("block_id"), "shift", "line",
         "work_order", "model", "actual_qty", "input_hours", "actual_uph",

@@ -103,9 +103,16 @@ def load_runs(workbooks: DataFrame, run_rows: DataFrame, dept: str) -> DataFrame
     return clean_runs(rows, run_rows).select(*RUN_COLUMNS)
 
 
-def smt_eol_runs(workbooks: DataFrame, run_rows: DataFrame) -> DataFrame:
-    """Cleaned SMT and EOL runs together, in one pass over the sheet rows."""
-    return clean_runs(current_sheet_rows(workbooks, run_rows), run_rows).select(*RUN_COLUMNS)
+def smt_eol_runs(workbooks: DataFrame, run_rows: DataFrame,
+                 spread_text: bool = True) -> DataFrame:
+    """Cleaned SMT and EOL runs together, in one pass over the sheet rows.
+
+    ``spread_text=False`` is for callers that do not read the parsed reason
+    columns: the rows are then not spread over cores for text parsing (the
+    result is the same; unread columns are never computed).
+    """
+    source = run_rows if spread_text else None
+    return clean_runs(current_sheet_rows(workbooks, run_rows), source).select(*RUN_COLUMNS)
 
 
 def run_row_quality(workbooks: DataFrame, run_rows: DataFrame) -> DataFrame:
@@ -132,6 +139,6 @@ def downtime_reasons(workbooks: DataFrame, run_rows: DataFrame) -> DataFrame:
 
 def below_target_runs(workbooks: DataFrame, run_rows: DataFrame) -> DataFrame:
     """SMT/EOL runs whose displayed (rounded) efficiency is below 1."""
-    return (smt_eol_runs(workbooks, run_rows).filter(F.col("below_target"))
+    return (smt_eol_runs(workbooks, run_rows, spread_text=False).filter(F.col("below_target"))
             .select("plant", "dept", "work_date", "upload_id", "row_no", "line",
                     "work_order", "efficiency"))

@@ -22,8 +22,10 @@ def _daily(t: Tables) -> DataFrame:
     return summary.daily_summary(t.workbooks, t.summary_rows)
 
 
-def _all_runs(t: Tables) -> DataFrame:
-    return production.all_runs(t.workbooks, t.run_rows, t.assy_rows)
+def _all_runs(t: Tables, text: bool = True) -> DataFrame:
+    """All cleaned runs; ``text=False`` for reports that do not read the
+    parsed downtime reasons."""
+    return production.all_runs(t.workbooks, t.run_rows, t.assy_rows, spread_text=text)
 
 
 def _day_rows(t: Tables) -> DataFrame:
@@ -201,12 +203,12 @@ def problem_runs(spark: SparkSession, base: str) -> DataFrame:
 def default_day_runs(spark: SparkSession, base: str) -> DataFrame:
     """Each department-month's daily report: runs of its default day."""
     t = Tables(spark, base)
-    return production.default_day_runs(_all_runs(t), summary.latest_workday(_daily(t)))
+    return production.default_day_runs(_all_runs(t, text=False), summary.latest_workday(_daily(t)))
 
 
 def runs_by_order_class(spark: SparkSession, base: str) -> DataFrame:
     """Runs and output per department-day and order class."""
-    return production.runs_by_order_class(_all_runs(Tables(spark, base)))
+    return production.runs_by_order_class(_all_runs(Tables(spark, base), text=False))
 
 
 def run_search(spark: SparkSession, base: str, search: str = "換線 l0") -> DataFrame:
@@ -216,40 +218,40 @@ def run_search(spark: SparkSession, base: str, search: str = "換線 l0") -> Dat
 
 def sorted_run_page(spark: SparkSession, base: str, page: int = 3, size: int = 50) -> DataFrame:
     """One page of runs sorted by output."""
-    return production.sorted_run_page(_all_runs(Tables(spark, base)), page, size)
+    return production.sorted_run_page(_all_runs(Tables(spark, base), text=False), page, size)
 
 
 def model_monthly_output(spark: SparkSession, base: str) -> DataFrame:
     """Output and runs per product model and month."""
-    return production.model_monthly_output(_all_runs(Tables(spark, base)))
+    return production.model_monthly_output(_all_runs(Tables(spark, base), text=False))
 
 
 def shift_output_summary(spark: SparkSession, base: str) -> DataFrame:
     """Output and input hours per department, day and shift."""
-    return production.shift_output_summary(_all_runs(Tables(spark, base)))
+    return production.shift_output_summary(_all_runs(Tables(spark, base), text=False))
 
 
 def approx_distinct_work_orders(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct work orders per plant, department and month."""
-    return production.approx_distinct_work_orders(_all_runs(Tables(spark, base)))
+    return production.approx_distinct_work_orders(_all_runs(Tables(spark, base), text=False))
 
 
 def approx_uph_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median and p90 of actual UPH per line and month."""
     t = Tables(spark, base)
-    smt_eol = runs.smt_eol_runs(t.workbooks, t.run_rows)
+    smt_eol = runs.smt_eol_runs(t.workbooks, t.run_rows, spread_text=False)
     return production.approx_uph_quantiles(smt_eol)
 
 
 def work_order_history(spark: SparkSession, base: str) -> DataFrame:
     """Each work order across days, lines and departments."""
-    return production.work_order_history(_all_runs(Tables(spark, base)))
+    return production.work_order_history(_all_runs(Tables(spark, base), text=False))
 
 
 def summary_vs_runs_reconcile(spark: SparkSession, base: str) -> DataFrame:
     """Summary-sheet output per workday against the sum of its runs."""
     t = Tables(spark, base)
-    return production.summary_vs_runs_reconcile(_daily(t), _all_runs(t))
+    return production.summary_vs_runs_reconcile(_daily(t), _all_runs(t, text=False))
 
 
 def reason_pareto(spark: SparkSession, base: str, top: int = 3) -> DataFrame:
@@ -260,7 +262,7 @@ def reason_pareto(spark: SparkSession, base: str, top: int = 3) -> DataFrame:
 
 def export_report(spark: SparkSession, base: str) -> DataFrame:
     """The rows the CSV export writes: every cleaned run of all departments."""
-    return production.export_rows(_all_runs(Tables(spark, base)))
+    return production.export_rows(_all_runs(Tables(spark, base), text=False))
 
 
 # Labor ------------------------------------------------------------------
