@@ -34,9 +34,13 @@ from taktline.sources.uploads import MONTH_KEY
 # replaced inside its partition by the keyed upsert.
 PARTITIONS = ["dept", "year", "month"]
 
+# Labor tables are partitioned by department, month and plant: a page
+# refetch rewrites only its plant's month, not every plant's.
+LABOR_PARTITIONS = ["dept", "month", "plant"]
+
 # Version of the stream tables' layout; a job resumes only from state
 # written with the same layout.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str,
@@ -132,10 +136,10 @@ def run_labor_page_ingest(spark: SparkSession, pages: DataFrame, root: str) -> N
         for kind, extract in (("day", labor_pages.day_rows_of),
                               ("order", labor_pages.order_rows_of)):
             pages_k = chosen.filter(F.col("kind") == kind)
-            keys = pages_k.select("_key", "_version", "dept", "month")
+            keys = pages_k.select("_key", "_version", *LABOR_PARTITIONS)
             rows = extract(pages_k, "_key", "_version", "month")
             upsert_by_key(spark, f"{root}/labor_{kind}", keys, rows, "_key", "_version",
-                          ["dept", "month"])
+                          LABOR_PARTITIONS)
 
     _run(pages.writeStream.foreachBatch(_cached(apply)), f"{root}/_checkpoint")
 
