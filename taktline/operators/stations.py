@@ -152,10 +152,12 @@ def machine_state_intervals(events: DataFrame) -> DataFrame:
 
     Events are ordered per (plant, machine) by (start_ts, event_id). So that
     a machine with a long history does not land in one task, ordering work
-    is done per machine-day: each day finds where its state changes. Only a
-    one-row summary per machine-day is then ordered across days to connect
-    intervals that continue past midnight, and the final aggregation per
-    interval is partial map-side.
+    is done per machine-day: each day's events collapse into local runs of
+    one state. Runs strictly inside a day are final intervals. Only each
+    day's first and last run (at most two rows per machine-day) are ordered
+    across days, to join runs that continue past midnight, and aggregated
+    into intervals. Both paths start from the same local runs, so the events
+    are scanned and shuffled once.
     """
     key = F.struct("start_ts", "event_id")
     ev = unique_events(events).select("plant", "machine", "event_id", "state",
@@ -163,40 +165,39 @@ def machine_state_intervals(events: DataFrame) -> DataFrame:
     per_day = Window.partitionBy("plant", "machine", "day").orderBy("start_ts", "event_id")
     prev = F.lag("state").over(per_day)
     ev = ev.withColumn("_change", F.when(prev.isNull() | (prev != F.col("state")), key))
-    ev = ev.withColumn("_local", F.last("_change", ignorenulls=True).over(
+    ev = ev.withColumn("_run", F.last("_change", ignorenulls=True).over(
         per_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-
-    # Per machine-day: first and last state, the start of the last local
-    # run, and whether one state covers the whole day.
-    days = (ev.groupBy("plant", "machine", "day")
-            .agg(F.min(key).alias("first_key"),
-                 F.min_by("state", key).alias("first_state"),
-                 F.max_by("state", key).alias("last_state"),
-                 F.max("_local").alias("last_start"),
-                 (F.count_distinct("_local") == 1).alias("uniform")))
-    along = Window.partitionBy("plant", "machine").orderBy("day")
-    continues = F.coalesce(F.lag("last_state").over(along) == F.col("first_state"), F.lit(False))
-    days = days.withColumn("continues", continues)
-    # A day that does not merely extend the previous day's last interval
-    # anchors the start of its own last interval.
-    days = days.withColumn("_anchor", F.when(~(F.col("uniform") & F.col("continues")),
-                                             F.col("last_start")))
-    days = days.withColumn("carried", F.when(F.col("continues"), F.last(
-        "_anchor", ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, -1))))
-
-    joined = ev.join(days.select("plant", "machine", "day", "first_key", "carried"),
-                     ["plant", "machine", "day"])
-    start = F.when((F.col("_local") == F.col("first_key")) & F.col("carried").isNotNull(),
-                   F.col("carried")).otherwise(F.col("_local"))
     ends = _plus_minutes(F.col("start_ts"), F.col("duration_min"))
-    return (joined.withColumn("_interval", start)
-            .groupBy("plant", "machine", "_interval")
-            .agg(F.first("state").alias("state"), F.max(ends).alias("end_ts"),
-                 F.count(F.lit(1)).alias("n_events"),
-                 F.coalesce(F.sum("duration_min"), F.lit(0.0)).alias("minutes"))
-            .select("plant", "machine", F.col("_interval.start_ts").alias("start_ts"),
-                    "state", "end_ts", "n_events", "minutes"))
-
+    runs = (ev.groupBy("plant", "machine", "day", "_run")
+            .agg(F.first("state").alias("state"), F.count(F.lit(1)).alias("n_events"),
+                 F.sum("duration_min").alias("minutes"), F.max(ends).alias("end_ts")))
+    whole_day = Window.partitionBy("plant", "machine", "day")
+    runs = runs.withColumns({
+        "_first": F.col("_run") == F.min("_run").over(whole_day),
+        "_last": F.col("_run") == F.max("_run").over(whole_day),
+    })
+    cols = ["plant", "machine", "state", "n_events", "minutes", "end_ts"]
+    inside = runs.filter(~F.col("_first") & ~F.col("_last")).select(
+        *cols, F.col("_run").alias("_interval"))
+
+    # Day edges in time order: a day's first run continues the run before
+    # it (the previous day's last) when the state is the same; an interval
+    # starts at the latest edge run that does not continue.
+    along = Window.partitionBy("plant", "machine").orderBy("day", "_run")
+    edges = runs.filter(F.col("_first") | F.col("_last"))
+    continues = F.col("_first") & F.coalesce(
+        F.lag("state").over(along) == F.col("state"), F.lit(False))
+    edges = edges.withColumn("_anchor", F.when(~continues, F.col("_run")))
+    edges = edges.withColumn("_interval", F.last("_anchor", ignorenulls=True).over(
+        along.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    stitched = (edges.groupBy("plant", "machine", "_interval")
+                .agg(F.first("state").alias("state"), F.sum("n_events").alias("n_events"),
+                     F.sum("minutes").alias("minutes"), F.max("end_ts").alias("end_ts"))
+                .select(*cols, "_interval"))
+    return (inside.unionByName(stitched)
+            .select("plant", "machine", F.col("_interval.start_ts").alias("start_ts"), "state",
+                    "end_ts", "n_events",
+                    F.coalesce(F.col("minutes"), F.lit(0.0)).alias("minutes")))
 
 STATIONS = ("SMT", "ICT", "ATE", "OPT")
 
