@@ -15,10 +15,11 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parqu
                       **options) -> None:
     """Replace the partitions of ``path`` that ``df`` holds rows for.
 
-    Rows are clustered by the partition columns first so each task writes
-    few files per partition.
+    Rows are rebalanced by the partition columns first: each task writes
+    few files per partition, and adaptive execution splits a partition that
+    holds a large share of the rows over several tasks instead of one.
     """
-    (df.repartition(*[F.col(c) for c in by])
+    (df.hint("rebalance", *by)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .options(**options)
