@@ -159,3 +159,27 @@ def monthly_achievement(day_rows: DataFrame) -> DataFrame:
             .agg(F.sum("std_hours").alias("_std"), F.sum("act_hours").alias("_act"))
             .select("plant", "dept", "month",
                     achievement(F.col("_std"), F.col("_act")).alias("achievement")))
+
+
+def labor_order_outliers(order_rows: DataFrame, min_postings: int = 20,
+                         z_limit: float = 3.0) -> DataFrame:
+    """Work-order postings whose achievement is more than ``z_limit``
+    sample standard deviations from their work center's mean, for centers
+    with at least ``min_postings`` postings with both hours (actual > 0).
+
+    Center statistics come from a partial aggregation joined back to the
+    postings (the small side is broadcast by adaptive execution), so a very
+    busy center is not gathered into one task.
+    """
+    rated = (order_rows.filter(F.col("std_hours").isNotNull() & F.col("act_hours").isNotNull()
+                               & (F.col("act_hours") != 0))
+             .withColumn("achievement", F.col("std_hours").cast("double")
+                         / F.col("act_hours").cast("double")))
+    stats = (rated.groupBy(*CENTER_KEY)
+             .agg(F.count(F.lit(1)).alias("_n"), F.avg("achievement").alias("mean"),
+                  F.stddev_samp("achievement").alias("sd"))
+             .filter((F.col("_n") >= min_postings) & (F.col("sd") > 0)))
+    scored = rated.join(stats, CENTER_KEY).withColumn(
+        "z", (F.col("achievement") - F.col("mean")) / F.col("sd"))
+    return scored.filter(F.abs("z") > z_limit).select(
+        *CENTER_KEY, "post_date", "work_order", "page_id", "achievement", "mean", "sd", "z")

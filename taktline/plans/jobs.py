@@ -347,6 +347,12 @@ def center_series(spark: SparkSession, base: str) -> DataFrame:
     return labor.center_series(_day_rows(Tables(spark, base)))
 
 
+def labor_order_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Order postings far from their work center's usual achievement."""
+    return labor.labor_order_outliers(
+        labor_pages.labor_order_rows(Tables(spark, base).labor_pages))
+
+
 def worst_centers_monthly(spark: SparkSession, base: str, top: int = 3) -> DataFrame:
     """Each plant's lowest-achieving work centers per month."""
     return labor.worst_centers_monthly(_day_rows(Tables(spark, base)), top)

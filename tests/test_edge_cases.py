@@ -301,3 +301,25 @@ def test_nan_measures_read_as_null(spark):
     df = spark.createDataFrame([Row(**row)], SCHEMAS["station_runs"])
     got = conform(df, "station_runs").first()
     assert got.target_qty is None and got.output_qty == 3.0
+
+
+def test_labor_order_outliers_flag_far_postings(spark):
+    from decimal import Decimal
+    rows = []
+    for i in range(30):
+        std = Decimal("10.0") + Decimal(i % 5) / 10
+        rows.append(Row(plant="P", dept="SMT", work_center="SMT", post_date=dt.date(2024, 1, 1 + i % 28),
+                        work_order=f"1000000000{i:02d}", item_no="X", op_seq=10,
+                        std_hours=std, act_hours=Decimal("10.0"), page_id=i))
+    rows.append(Row(plant="P", dept="SMT", work_center="SMT", post_date=dt.date(2024, 1, 2),
+                    work_order="100000000099", item_no="X", op_seq=10,
+                    std_hours=Decimal("30.0"), act_hours=Decimal("10.0"), page_id=99))
+    # A center with too few postings is never scored.
+    rows.append(Row(plant="P", dept="EOL", work_center="EOL-ATE", post_date=dt.date(2024, 1, 2),
+                    work_order="100000000100", item_no="X", op_seq=10,
+                    std_hours=Decimal("90.0"), act_hours=Decimal("1.0"), page_id=100))
+    schema = ("plant string, dept string, work_center string, post_date date, work_order string, "
+              "item_no string, op_seq int, std_hours decimal(18,4), act_hours decimal(18,4), page_id bigint")
+    got = labor.labor_order_outliers(spark.createDataFrame(rows, schema)).collect()
+    assert [(r.page_id, round(r.achievement, 4)) for r in got] == [(99, 3.0)]
+    assert got[0].z > 3
