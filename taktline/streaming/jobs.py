@@ -206,20 +206,30 @@ def run_machine_state_ingest(spark: SparkSession, events: DataFrame, root: str,
 
 # Station runs -------------------------------------------------------------
 
-def run_station_performance(spark: SparkSession, runs: DataFrame, root: str) -> None:
+def run_station_performance(spark: SparkSession, runs: DataFrame, root: str,
+                            lateness: str | None = None) -> None:
     """Running target and output per plant, day, machine and work order,
     upserted into ``<root>/running`` as runs arrive (update mode).
 
-    No watermark is set: a run may arrive for any day, and the result must
-    equal the batch sums over all runs, so every group stays in state (use
-    the RocksDB state store for large histories).
+    By default no watermark is set: a run may arrive for any day and the
+    result equals the batch sums over all runs, so every group stays in
+    state (use the RocksDB state store for large histories). With
+    ``lateness`` (e.g. ``"14 days"``) the run day is watermarked: groups
+    older than the latest day seen minus ``lateness`` leave the state and
+    runs arriving for them afterwards are ignored.
     """
-    sums = (runs.groupBy("plant", "run_date", "machine", "work_order")
+    if lateness is not None:
+        runs = (runs.withColumn("_day_ts", F.col("run_date").cast("timestamp"))
+                .withWatermark("_day_ts", lateness))
+        keys = ["plant", "_day_ts", "run_date", "machine", "work_order"]
+    else:
+        keys = ["plant", "run_date", "machine", "work_order"]
+    sums = (runs.groupBy(*keys)
             .agg(F.sum(F.col("target_qty").cast("long")).alias("target_qty"),
                  F.sum(stations.run_output().cast("long")).alias("output")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumns({
+        rows = batch.drop("_day_ts").withColumns({
             "_key": F.concat_ws("|", "plant", F.col("run_date").cast("string"), "machine",
                                 "work_order"),
             "_version": F.lit(batch_id).cast("long"),

@@ -7,6 +7,7 @@ import os
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from taktline.operators import stations, summary
@@ -120,7 +121,8 @@ def test_machine_state_ingest_keeps_each_event_once(spark, sf001, scratch):
     assert landed.count() == want.count() == landed.select("event_id").distinct().count()
 
 
-def test_station_performance_stream_equals_batch(spark, sf001, scratch):
+@pytest.mark.parametrize("lateness", [None, "3650 days"])
+def test_station_performance_stream_equals_batch(spark, sf001, scratch, lateness):
     source = os.path.join(scratch, "source")
     os.makedirs(source)
     runs = pq.read_table(f"{sf001}/station_runs.parquet")
@@ -130,7 +132,7 @@ def test_station_performance_stream_equals_batch(spark, sf001, scratch):
     for part, chunk in enumerate([frame.iloc[:half], frame.iloc[half:]]):
         _write_part(source, "station_runs", chunk, part, runs.schema)
         stream_jobs.run_station_performance(
-            spark, stream_jobs.table_stream(spark, source, "station_runs"), root)
+            spark, stream_jobs.table_stream(spark, source, "station_runs"), root, lateness)
     got = spark.read.parquet(f"{root}/running").select(
         "plant", "run_date", "machine", "work_order",
         F.coalesce("target_qty", F.lit(0)).alias("target_qty"),
