@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -33,9 +35,10 @@ def build_session(master: str | None = None, app: str = "taktline",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job state.
 
-    Taken from ``spark.checkpoint.dir``; jobs that cut lineage or keep stream
-    state refuse to run without it rather than fall back to a machine-local
-    folder that other executors cannot see.
+    Taken from ``spark.checkpoint.dir``. A session that runs in one local
+    process gets a scratch folder when the setting is absent; on a cluster,
+    jobs that cut lineage or keep stream state refuse to run without it,
+    since executors cannot see each other's local folders.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
@@ -44,6 +47,9 @@ def shared_dir(spark: SparkSession) -> str:
             # SparkContext checkpoints go to <dir>/<random id>; the shared
             # folder is <dir>'s parent when it was set as <folder>/rdd.
             value = os.path.dirname(os.path.dirname(value.rstrip("/")))
+    if not value and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        value = tempfile.mkdtemp(prefix="taktline-")
+        spark.sparkContext.setCheckpointDir(os.path.join(value, "rdd"))
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
