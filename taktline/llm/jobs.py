@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taktline.llm.archive import read_archives, write_archives
+from taktline.llm.contamination import find_items
 from taktline.llm.language import identify_language, learn_languages
+from taktline.llm.near_duplicates import near_duplicates
+from taktline.llm.neighbours import nearest_neighbours
 from taktline.llm.packing import best_fit_packing
 from taktline.llm.quality import learn_quality, score_quality
+from taktline.llm.shards import write_token_shards
+from taktline.session import shared_dir
 from taktline.sources.tables import table_path
 
 
@@ -49,3 +56,36 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     sequences of 2048 tokens."""
     return best_fit_packing(_read(spark, base, "documents"), tokenizer_file()).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Benchmark items that documents contain: at least 0.8 of an item's
+    distinct five-word sequences."""
+    return find_items(_read(spark, base, "documents"), _read(spark, base, "benchmark"))
+
+
+def _new_folder(spark: SparkSession, name: str) -> str:
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every page as read back from web archives written in the shared folder,
+    where pages with the payload of another one are stored as revisits."""
+    packages = write_archives(_read(spark, base, "pages"), _new_folder(spark, "archives"))
+    return read_archives(packages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector by inner product."""
+    return nearest_neighbours(_read(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def training_order(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's token sequences and their places in the binary training
+    files written in the shared folder."""
+    return write_token_shards(_read(spark, base, "documents"), tokenizer_file(), _new_folder(spark, "token-shards"))
+
+
+def duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share 80 percent of their four-word shingles."""
+    return near_duplicates(_read(spark, base, "documents"), words=4)
