@@ -15,7 +15,9 @@ from taktline.llm.near_duplicates import near_duplicates
 from taktline.llm.neighbours import nearest_neighbours
 from taktline.llm.packing import best_fit_packing
 from taktline.llm.quality import learn_quality, score_quality
+from taktline.llm.recompression import remove_repeated_words
 from taktline.llm.shards import write_token_shards
+from taktline.llm.suffixes import remove_repeated_bytes
 from taktline.session import shared_dir
 from taktline.sources.tables import table_path
 
@@ -89,3 +91,21 @@ def training_order(spark: SparkSession, base: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share 80 percent of their four-word shingles."""
     return near_duplicates(_read(spark, base, "documents"), words=4)
+
+
+def _documents(spark: SparkSession, base: str) -> DataFrame:
+    return _read(spark, base, "documents").select("doc_id", "text")
+
+
+def without_repeated_words(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without the passages of 50 words that an
+    earlier document holds."""
+    return remove_repeated_words(_documents(spark, base)).select(
+        "doc_id", F.col("n_units").alias("n_words"), "n_removed", "kept_sha256")
+
+
+def without_repeated_bytes(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without the strings of 50 bytes that an
+    earlier document holds."""
+    return remove_repeated_bytes(_documents(spark, base)).select(
+        "doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256")

@@ -226,3 +226,18 @@ def identify_language(docs: DataFrame, models: LanguageModels | None) -> DataFra
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         judge, "doc_id long, lang_pred string, score double, accepted boolean")
+
+
+def keep_identified(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
+    """The rows of ``docs`` whose whole text is accepted as a known language,
+    with all their columns. Without models nothing can be judged and all stay."""
+    if models is None:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.filter(pa.array(shared.value.judge(*text_bytes(batch.column("text")))[2]))
+
+    return docs.mapInArrow(choose, docs.schema)

@@ -71,6 +71,22 @@ def _alike(a: Column, b: Column, size_a: Column, size_b: Column, percent: int, l
             & (shared * 100 >= (size_a + size_b - shared) * percent))
 
 
+def _rare_lists(values: DataFrame, needed: Column) -> DataFrame:
+    """Which nodes hold which of their rarest values: value, node, size.
+
+    ``values`` has a row for each value of each set (node, size, first). Two
+    sets that share ``needed`` values still share one when each leaves out its
+    ``needed`` - 1 most common ones. Values of a single set fill the remaining
+    places first and need no list.
+    """
+    common = values.groupBy("value").agg(F.count("*").alias("owners")).filter("owners > 1")
+    own = Window.partitionBy("node", "size", "first")
+    return stored(values.join(common, "value")
+                  .withColumns({"place": F.row_number().over(own.orderBy("owners", "value")),
+                                "shared": F.count("*").over(own)})
+                  .filter(F.col("place") <= F.col("shared") - needed + 1).select("value", "node", "size").distinct())
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Link documents of ``docs`` (doc_id, text) whose sets of ``words``-word
     shingles overlap by at least ``percent`` of their union, and group what is
@@ -86,40 +102,37 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     remaining set keeps its smallest hashes as a sketch. Linked sets share so
     many sketch values that one of them is left even without the most common
     ones, and lists of the documents per remaining value yield the pairs to
-    compare. The members of a list are compared with its first members, a few
-    at a time, leaving out whatever is already in one group, until each list
-    lies within one group or all its pairs are settled.
+    compare. The members of a list are compared with its first member. Sets in
+    lists that then still hold several groups are listed anew by all their
+    values, which excludes far more, and compared with ever more first members,
+    leaving out whatever is already in one group, until each list lies within
+    one group or all its pairs are settled.
     """
     rows = stored(_sets(docs, words, SKETCH))
     same = ["size", "first", "second"]
     filled = rows.filter("size > 0")
     classes = stored(filled.groupBy(*same).agg(F.min("doc_id").alias("node"), F.first("hashes").alias("hashes")))
-    values = classes.select("node", *same, F.explode("hashes").alias("value"))
-    common = values.groupBy("value").agg(F.count("*").alias("owners")).filter("owners > 1")
     least = _least_shared(percent / 100)
     small = F.greatest(F.lit(1), F.floor(F.col("size") * ((2 * percent - 100) / percent)))
-    needed = F.when(F.col("size") > SKETCH, least).otherwise(small)
-    own = Window.partitionBy("node", *same)
-    lists = stored(values.join(common, "value")
-                   .withColumns({"place": F.row_number().over(own.orderBy("owners", "value")),
-                                 "shared": F.count("*").over(own)})
-                   .filter(F.col("place") <= F.col("shared") - needed + 1).select("value", "node", "size").distinct())
+    lists = _rare_lists(classes.select("node", "size", "first", F.explode("hashes").alias("value")),
+                        F.when(F.col("size") > SKETCH, least).otherwise(small))
     members = lists.select(F.col("node").alias("doc_id")).distinct()
     sets = stored(_sets(docs.join(members, "doc_id", "left_semi"), words)
-                  .select(F.col("doc_id").alias("node"), "size", "hashes"))
+                  .select(F.col("doc_id").alias("node"), "size", "first", "hashes"))
 
     # A document with several rows joins the groups of all its texts.
     named = filled.select("doc_id", *same).join(classes.drop("hashes"), same)
     repeated = (named.filter("doc_id != node").select("doc_id", "node").distinct()
                 .join(classes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"))
     groups = connected_components(repeated.select(F.col("doc_id").alias("a"), F.col("node").alias("b")))
-    heads = 1
-    while True:
+
+    def mixed(lists: DataFrame) -> DataFrame:
         known = lists.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-        mixed = known.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-        lists = stored(known.join(mixed.select("value"), "value", "left_semi"))
-        if lists.isEmpty():
-            break
+        several = known.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+        return stored(known.join(several.select("value"), "value", "left_semi"))
+
+    heads = 1
+    while not (lists := mixed(lists)).isEmpty():
         place = F.row_number().over(Window.partitionBy("value").orderBy("node", "size"))
         first = (lists.withColumn("place", place).filter(F.col("place") <= heads)
                  .select("value", F.col("node").alias("head"), F.col("size").alias("head_size"),
@@ -128,13 +141,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         pairs = (lists.join(first, "value").filter((F.col("head") < F.col("node")) & near
                                                    & (F.col("head_group") != F.col("group")))
                  .select("head", "head_size", "node", "size").distinct())
-        left = sets.select(F.col("node").alias("head"), F.col("size").alias("head_size"), F.col("hashes").alias("head_hashes"))
-        links = (pairs.join(left, ["head", "head_size"]).join(sets, ["node", "size"])
+        left = sets.drop("first").select(F.col("node").alias("head"), F.col("size").alias("head_size"), F.col("hashes").alias("head_hashes"))
+        links = (pairs.join(left, ["head", "head_size"]).join(sets.drop("first"), ["node", "size"])
                  .filter(_alike(F.col("head_hashes"), F.col("hashes"), F.col("head_size"), F.col("size"), percent, least))
                  .select(F.col("node").alias("a"), F.col("head").alias("b")))
         groups = connected_components(links.unionAll(groups.select("node", "group")))
         settled = first.groupBy("value").agg(F.max("head").alias("last"))
         lists = lists.join(settled, "value").filter(F.col("node") > F.col("last")).select("value", "node", "size")
+        if heads == 1:
+            open_sets = sets.join(mixed(lists).select("node").distinct(), "node", "left_semi")
+            lists = _rare_lists(open_sets.select("node", "size", "first", F.explode("hashes").alias("value")),
+                                F.ceil(F.col("size") * percent / 100))
         heads *= 32
 
     nodes = classes.drop("hashes").join(groups, "node", "left").select(*same, F.coalesce("group", "node").alias("group"))
