@@ -18,9 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from taktline.llm.storage import stored
 from taktline.llm.text import mix, spread, text_bytes
 
 GROUP_BYTES = 8 << 20
+# Up to so many digests are sent to every task; more are joined by a shuffle.
+_SENT = 100_000
 _MARKS = "bucket long, group long, marks binary"
 _NAMES = "bucket long, group long, names binary, docs binary, starts binary, lengths binary"
 _COVERED = "group long, starts binary, lengths binary"
@@ -164,8 +167,9 @@ def remove_repeats(docs: DataFrame, make: Maker, length: int, group_bytes: int =
     size = F.octet_length(F.coalesce("text", F.lit(""))) + 64
     copies = rows.groupBy("digest").agg(F.sum(size.cast("long")).alias("size"))
     groups = 1 + (copies.agg(F.sum("size")).first()[0] or 0) // group_bytes
-    # At most four such texts fit per group, so their table is small beside one.
-    heavy = copies.filter(F.col("size") > group_bytes // 4).select("digest", F.lit(True).alias("heavy"))
+    heavy = stored(copies.filter(F.col("size") > group_bytes // 4).select("digest", F.lit(True).alias("heavy")))
+    if heavy.count() <= _SENT:
+        heavy = F.broadcast(heavy)
     place = F.when(F.col("heavy"), F.xxhash64("digest", "doc_id")).otherwise(F.xxhash64("digest"))
     dealt = (rows.join(heavy, "digest", "left")
              .select("doc_id", "text", "digest", "others", F.pmod(place, F.lit(groups)).alias("group"))
