@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from taktline.llm.storage import stored
 from taktline.llm.text import mix, spread, text_bytes
 
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
 # Up to so many digests are sent to every task; more are joined by a shuffle.
 _SENT = 100_000
 _MARKS = "bucket long, group long, marks binary"
@@ -65,21 +65,29 @@ class _Group:
         first: dict[bytes, int] = {}
         self.copy = np.array([first.setdefault(d, doc) < doc for d, doc in zip(digests, self.docs.tolist(), strict=True)], bool)
         self.windows, self.length = make(*text_bytes(self.rows["text"]), length), length
-        ends = self.windows.ends
-        counts = np.where(self.copy, 0, np.maximum(np.diff(ends) - length + 1, 0))
-        self.starts = spread(ends[:-1], counts)
-        self.owner = np.repeat(np.arange(len(counts)), counts)
-        self.marked = self.windows.marks()[self.starts]
+        self.ends = self.windows.ends
+
+    def runs(self) -> tuple[np.ndarray, ...]:
+        """Consecutive windows with one mark: mark, first start, number, text."""
+        marks, ends = self.windows.marks(), self.ends
+        counts = np.where(self.copy, 0, np.maximum(np.diff(ends) - self.length + 1, 0))
+        change = np.zeros(len(marks) + 1, bool)
+        np.not_equal(marks[1:], marks[:-1], out=change[1:-1])
+        change[ends] = True
+        change[ends[:-1] + counts] = True
+        places = np.flatnonzero(change)
+        first, lengths = places[:-1], np.diff(places)
+        owner = np.searchsorted(ends, first, "right") - 1
+        inside = np.flatnonzero(first - ends[owner] < counts[owner])
+        return marks[first[inside]], first[inside], lengths[inside], owner[inside]
 
     @property
     def number(self) -> int:
         return self.rows["group"][0].as_py()
 
-    def own_marks(self) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct marks, and which of them several documents of the group hold."""
-        new = np.ones(len(self.marked), bool)
-        new[1:] = (self.marked[1:] != self.marked[:-1]) | (self.owner[1:] != self.owner[:-1])
-        marks, docs = self.marked[new], self.docs[self.owner[new]]
+    def shared(self, marks: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct marks of runs, and which of them several documents hold."""
+        docs = self.docs[owner]
         order = np.lexsort((docs, marks))
         marks, docs = marks[order], docs[order]
         first = np.flatnonzero(np.concatenate(([True], marks[1:] != marks[:-1]))) if len(marks) else np.empty(0, int)
@@ -177,7 +185,8 @@ def remove_repeats(docs: DataFrame, make: Maker, length: int, group_bytes: int =
 
     def announce(texts: pa.Table) -> pa.Table:
         group = _Group(texts, make, length)
-        marks, _ = group.own_marks()
+        marks, _, _, owner = group.runs()
+        marks, _ = group.shared(marks, owner)
         bucket, rest = _mark_places(marks[marks > 0], groups)
         order = np.lexsort((rest, bucket))
         return _table([(b, group.number, _packed(np.unique(rest[order[part]]), "<u4"))
@@ -187,15 +196,16 @@ def remove_repeats(docs: DataFrame, make: Maker, length: int, group_bytes: int =
         if not len(texts):
             return _table([], _NAMES)
         group = _Group(texts, make, length)
-        marks, several = group.own_marks()
+        marked, start, size, text = group.runs()
+        marks, several = group.shared(marked, text)
         bucket, rest = _mark_places(marks, groups)
         known = [(np.uint64(b) << np.uint64(32)) | np.frombuffer(m, "<u4").astype(np.uint64)
                  for b, m in zip(told["bucket"].to_pylist(), told["marks"].to_pylist(), strict=True)]
         shared = several | (marks == 0) | np.isin((bucket << np.uint64(32)) | rest, np.concatenate([np.empty(0, np.uint64), *known]))
-        chosen = np.flatnonzero(np.isin(group.marked, marks[shared]))
-        starts, owner = group.starts[chosen], group.owner[chosen]
+        chosen = np.isin(marked, marks[shared])
+        starts = spread(start[chosen], size[chosen])
         names, second = group.windows.names(starts)
-        doc = group.docs[owner]
+        doc = np.repeat(group.docs[text[chosen]], size[chosen])
         order = np.lexsort((doc, names))
         new = np.ones(len(order), bool)
         new[1:] = names[order[1:]] != names[order[:-1]]
@@ -215,11 +225,10 @@ def remove_repeats(docs: DataFrame, make: Maker, length: int, group_bytes: int =
     def cut(texts: pa.Table, told: pa.Table) -> pa.Table:
         group = _Group(texts, make, length)
         ends = group.windows.ends
-        change = np.zeros(ends[-1] + 1, np.int32)
-        for starts, lengths in zip(told["starts"].to_pylist(), told["lengths"].to_pylist(), strict=True):
-            starts, lengths = np.frombuffer(starts, "<u4").astype(np.int64), np.frombuffer(lengths, "<u4")
-            np.add.at(change, starts, 1)
-            np.add.at(change, starts + lengths + length - 1, -1)
+        change = np.zeros(ends[-1] + 1, np.int64)
+        starts, lengths = (np.frombuffer(b"".join(told[c].to_pylist()), "<u4").astype(np.int64) for c in ("starts", "lengths"))
+        change += np.bincount(starts, minlength=len(change))
+        change -= np.bincount(starts + lengths + length - 1, minlength=len(change))
         kept = np.cumsum(change)[:-1] == 0
         found = []
         before = group.rows["text"]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from taktline.llm.repeats import lowest_in_windows, remove_repeats, second_name
 from taktline.llm.text import PrefixHash, blocks, mix
 
-_SEED = 16
+_SEED = 24
 
 
 class SuffixWindows:
