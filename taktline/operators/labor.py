@@ -90,22 +90,27 @@ def order_exceptions(day_rows: DataFrame, order_rows: DataFrame, start, end,
 
     Only centers with day-level postings in the range count (a semi-join on
     the distinct centers, which adaptive execution broadcasts when small).
-    ``severe`` is below threshold - gap, with the bound computed in decimal.
+    ``severe`` is below threshold - gap. Both comparisons multiply instead of
+    dividing, so a posting exactly at a bound is not below it.
     """
     t = Decimal(str(threshold))
-    severe_bound = float(t - Decimal(str(severe_gap)))
+
+    def below(bound: Decimal):
+        margin = F.lit(bound) * F.col("act_hours") - F.col("std_hours")
+        return F.when(F.col("act_hours") > 0, margin > 0).otherwise(margin < 0)
+
     ratio = F.col("std_hours").cast("double") / F.col("act_hours").cast("double")
     orders = (order_rows.filter(_in_range("post_date", start, end))
               .filter(F.col("std_hours").isNotNull() & F.col("act_hours").isNotNull()
                       & (F.col("act_hours") != 0))
               .withColumn("achievement", ratio)
-              .filter(F.col("achievement") < float(t)))
+              .filter(below(t)))
     kept = orders.join(centers_in_range(day_rows, start, end), CENTER_KEY, "left_semi")
     return kept.select(
         *CENTER_KEY, "post_date",
         F.date_format("post_date", "yyyy/MM/dd").alias("post_date_text"),
         "work_order", "std_hours", "act_hours", "achievement",
-        (F.col("achievement") < severe_bound).alias("severe"), "page_id")
+        below(t - Decimal(str(severe_gap))).alias("severe"), "page_id")
 
 
 def monthly_labor_trend(day_rows: DataFrame, daily: DataFrame) -> DataFrame:

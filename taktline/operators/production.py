@@ -19,15 +19,12 @@ ALL_RUN_COLUMNS = ["plant", "dept", "work_date", "upload_id", "row_id", "row_no"
                    "input_hours", "actual_uph", "reasons", "order_class", "problem"]
 
 
-def all_runs(workbooks: DataFrame, run_rows: DataFrame, assy_rows: DataFrame,
-             spread_text: bool = True) -> DataFrame:
+def all_runs(workbooks: DataFrame, run_rows: DataFrame, assy_rows: DataFrame) -> DataFrame:
     """Cleaned runs of SMT, EOL and ASSY in one table.
 
-    ASSY runs report their setup and repair notes as ``reasons``. Callers
-    that read neither ``reasons`` nor ``problem`` pass ``spread_text=False``
-    (see :func:`smt_eol_runs`).
+    ASSY runs report their setup and repair notes as ``reasons``.
     """
-    smt_eol = smt_eol_runs(workbooks, run_rows, spread_text).select(
+    smt_eol = smt_eol_runs(workbooks, run_rows).select(
         "plant", "dept", "work_date", "upload_id", F.col("row_no").alias("row_id"),
         "row_no", F.lit(None).cast("int").alias("block_id"), "shift", "line",
         "work_order", "model", "actual_qty", "input_hours", "actual_uph",
@@ -116,10 +113,11 @@ def shift_output_summary(runs: DataFrame) -> DataFrame:
 
 
 def approx_distinct_work_orders(runs: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct work orders per plant, dept and month (HyperLogLog++)."""
-    return (runs.filter(F.col("work_order") != "")
-            .groupBy("plant", "dept", month_start(F.col("work_date")).alias("month"))
-            .agg(F.approx_count_distinct("work_order", rsd).alias("n_orders")))
+    """Estimated distinct work orders per plant, dept and month (HyperLogLog++);
+    blank orders count as none."""
+    named = F.when(F.col("work_order") != "", F.col("work_order"))
+    return (runs.groupBy("plant", "dept", month_start(F.col("work_date")).alias("month"))
+            .agg(F.approx_count_distinct(named, rsd).alias("n_orders")))
 
 
 def approx_uph_quantiles(runs: DataFrame, accuracy: int = 10000) -> DataFrame:

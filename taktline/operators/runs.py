@@ -19,7 +19,6 @@ from taktline.functions.reasons import display_reasons, has_reason, reason_entri
 from taktline.functions.text import (adaptive_round, normalize_clock, order_class,
                                      work_order_text)
 from taktline.profiles import FORMULA_LINE, LINE_HEADER, SHIFT_HEADER
-from taktline.sources.tables import spread
 from taktline.sources.uploads import current_upload_ids
 
 RUN_COLUMNS = ["plant", "dept", "work_date", "upload_id", "row_no", "shift", "line",
@@ -72,14 +71,10 @@ def drop_reason(any_line_header: bool = False) -> Column:
             .otherwise(F.lit("kept")))
 
 
-def clean_runs(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+def clean_runs(rows: DataFrame) -> DataFrame:
     """Kept SMT/EOL day-sheet rows as cleaned runs, each by its department's
-    rules. ``source`` is the raw day-sheet table ``rows`` came from; when
-    given, reason parsing is spread over all cores if that table has few
-    splits."""
+    rules."""
     kept = rows.filter(drop_reason() == "kept").filter(F.col("work_date").isNotNull())
-    if source is not None:
-        kept = spread(kept, source)
     text = F.col("reason_text")
     cleaned = kept.select(
         "plant", "dept", "work_date", "upload_id", "row_no", "shift", "line",
@@ -100,19 +95,12 @@ def clean_runs(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
 def load_runs(workbooks: DataFrame, run_rows: DataFrame, dept: str) -> DataFrame:
     """Cleaned SMT or EOL runs of the current uploads."""
     rows = current_sheet_rows(workbooks, run_rows, (dept,))
-    return clean_runs(rows, run_rows).select(*RUN_COLUMNS)
+    return clean_runs(rows).select(*RUN_COLUMNS)
 
 
-def smt_eol_runs(workbooks: DataFrame, run_rows: DataFrame,
-                 spread_text: bool = True) -> DataFrame:
-    """Cleaned SMT and EOL runs together, in one pass over the sheet rows.
-
-    ``spread_text=False`` is for callers that do not read the parsed reason
-    columns: the rows are then not spread over cores for text parsing (the
-    result is the same; unread columns are never computed).
-    """
-    source = run_rows if spread_text else None
-    return clean_runs(current_sheet_rows(workbooks, run_rows), source).select(*RUN_COLUMNS)
+def smt_eol_runs(workbooks: DataFrame, run_rows: DataFrame) -> DataFrame:
+    """Cleaned SMT and EOL runs together, in one pass over the sheet rows."""
+    return clean_runs(current_sheet_rows(workbooks, run_rows)).select(*RUN_COLUMNS)
 
 
 def run_row_quality(workbooks: DataFrame, run_rows: DataFrame) -> DataFrame:
@@ -129,7 +117,7 @@ def run_row_quality(workbooks: DataFrame, run_rows: DataFrame) -> DataFrame:
 def downtime_reasons(workbooks: DataFrame, run_rows: DataFrame) -> DataFrame:
     """One row per cleaned SMT/EOL run and reason heading carrying text
     (full reading: up to the next heading, line breaks as spaces)."""
-    runs = clean_runs(current_sheet_rows(workbooks, run_rows), run_rows)
+    runs = clean_runs(current_sheet_rows(workbooks, run_rows))
     entries = _by_dept(lambda d: reason_entries(F.col("reason_text"), d))
     return (runs.select("plant", "dept", "work_date", "upload_id", "row_no",
                         F.explode(entries).alias("r"))
@@ -139,6 +127,6 @@ def downtime_reasons(workbooks: DataFrame, run_rows: DataFrame) -> DataFrame:
 
 def below_target_runs(workbooks: DataFrame, run_rows: DataFrame) -> DataFrame:
     """SMT/EOL runs whose displayed (rounded) efficiency is below 1."""
-    return (smt_eol_runs(workbooks, run_rows, spread_text=False).filter(F.col("below_target"))
+    return (smt_eol_runs(workbooks, run_rows).filter(F.col("below_target"))
             .select("plant", "dept", "work_date", "upload_id", "row_no", "line",
                     "work_order", "efficiency"))

@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taktline.functions.text import strip_text
-from taktline.sources.tables import spread
 
 QUERY_KEY = ["kind", "plant", "query_dept", "query_center", "query_date"]
 
@@ -83,7 +82,7 @@ def page_rows(pages: DataFrame) -> DataFrame:
 
 
 def _field(name: str) -> Column:
-    return F.try_element_at(F.col("cells"), F.array_position(F.col("headers"), F.lit(name)).cast("int"))
+    return F.try_element_at(F.col("cells"), F.nullif(F.array_position(F.col("headers"), F.lit(name)).cast("int"), F.lit(0)))
 
 
 
@@ -98,7 +97,7 @@ def _strict_hours(text: Column) -> Column:
 
 def labor_day_rows(pages: DataFrame) -> DataFrame:
     """Typed day-level labor rows of each query's latest usable page."""
-    return day_rows_of(spread(latest_usable_pages(pages.filter(F.col("kind") == "day")), pages))
+    return day_rows_of(latest_usable_pages(pages.filter(F.col("kind") == "day")))
 
 
 def day_rows_of(pages: DataFrame, *keep: str) -> DataFrame:
@@ -118,7 +117,7 @@ def day_rows_of(pages: DataFrame, *keep: str) -> DataFrame:
 
 def labor_order_rows(pages: DataFrame) -> DataFrame:
     """Typed work-order postings of each query's latest usable page."""
-    return order_rows_of(spread(latest_usable_pages(pages.filter(F.col("kind") == "order")), pages))
+    return order_rows_of(latest_usable_pages(pages.filter(F.col("kind") == "order")))
 
 
 def order_rows_of(pages: DataFrame, *keep: str) -> DataFrame:

@@ -97,26 +97,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(base, name)), name)
 
 
-SPREAD_MAX_BYTES = 1 << 30
-
-
-def spread(df: DataFrame, source: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """Spread ``df`` over the cluster's cores before CPU-heavy per-row work
-    (text parsing) when its raw ``source`` table is small (under
-    ``max_bytes`` by the planner's estimate) yet arrived in fewer splits
-    than there are cores, e.g. one Parquet row group. Shuffling such an
-    input is cheap; larger inputs already come in many splits and are never
-    reshuffled for this. The checks read plan metadata only; no job runs.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if source.rdd.getNumPartitions() >= cores:
-        return df
-    size = int(str(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size > max_bytes:
-        return df
-    return df.repartition(cores)
-
-
 class Tables:
     """Lazy accessors for the raw tables of one data folder."""
 

@@ -26,7 +26,7 @@ from taktline.operators.summary import daily_rows_of, summary_rows_of
 from taktline.session import shared_dir
 from taktline.sources import labor_pages
 from taktline.sources.sinks import write_partitioned
-from taktline.sources.tables import conform, read_table, spread, table_path
+from taktline.sources.tables import conform, read_table, table_path
 from taktline.sources.upsert import read_if_exists, upsert_by_key
 from taktline.sources.uploads import MONTH_KEY
 
@@ -40,18 +40,17 @@ LABOR_PARTITIONS = ["dept", "month", "plant"]
 
 # Version of the stream tables' layout; a job resumes only from state
 # written with the same layout.
-STATE_LAYOUT = "v3"
+STATE_LAYOUT = "v4"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of raw table ``name`` arriving in ``folder``."""
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform(reader.parquet(folder), name)
+                 max_files_per_trigger: int = 1000) -> DataFrame:
+    """Stream the files of raw table ``name`` in ``folder``: files named after
+    the table, or the part files of folders named so."""
+    path = f"{folder.rstrip('/')}/{name}*.parquet"
+    reader = (spark.readStream.schema(spark.read.parquet(path).schema)
+              .option("maxFilesPerTrigger", max_files_per_trigger))
+    return conform(reader.parquet(path), name)
 
 
 def _cached(apply):
@@ -128,7 +127,7 @@ def run_labor_page_ingest(spark: SparkSession, pages: DataFrame, root: str) -> N
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_partitioned(labor_pages.skipped_pages(batch).withColumn("batch_id", F.lit(batch_id)),
                           f"{root}/skipped_pages", ["batch_id"])
-        chosen = (spread(labor_pages.latest_usable_pages(batch), batch)
+        chosen = (labor_pages.latest_usable_pages(batch)
                   .withColumns({"_key": _query_key(),
                                 "_version": F.struct("fetched_at", "page_id"),
                                 "dept": F.col("query_dept"),
@@ -188,20 +187,25 @@ def run_state_distribution(spark: SparkSession, events: DataFrame, root: str,
     _run(totals.writeStream.outputMode("update").foreachBatch(_cached(apply)), f"{root}/_checkpoint")
 
 
-def run_machine_state_ingest(spark: SparkSession, events: DataFrame, root: str,
-                             dedup_window: str = "1 day") -> None:
+def run_machine_state_ingest(spark: SparkSession, events: DataFrame, root: str) -> None:
     """Land the event feed in ``<root>/events`` partitioned by plant and day,
-    one row per event id. Repeated deliveries carry the same arrival time,
-    so de-duplicating within an arrival-time watermark removes them across
-    micro-batches while keeping the state bounded."""
-    unique = (stations.normalize_events(events)
-              .withWatermark("arrival_ts", dedup_window)
-              .dropDuplicatesWithinWatermark(["event_id"]))
-    # One writer per (plant, day) so each micro-batch adds one file per
-    # partition it touches.
-    _run(unique.repartition("plant", "day").writeStream.format("parquet")
-         .partitionBy("plant", "day")
-         .option("path", f"{root}/events"), f"{root}/_checkpoint")
+    one row per event id, however late or often an event arrives.
+
+    Each micro-batch appends only events that the days it touches do not hold
+    yet, so a replayed batch adds nothing.
+    """
+    path = f"{root}/events"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new = stations.normalize_events(batch).dropDuplicates(["event_id"])
+        landed = read_if_exists(spark, path)
+        if landed is not None:
+            touched = new.select("plant", "day").distinct()
+            held = landed.join(touched, ["plant", "day"], "left_semi").select("event_id")
+            new = new.join(held, "event_id", "left_anti")
+        new.hint("rebalance", "plant", "day").write.mode("append").partitionBy("plant", "day").parquet(path)
+
+    _run(events.writeStream.foreachBatch(_cached(apply)), f"{root}/_checkpoint")
 
 
 # Station runs -------------------------------------------------------------

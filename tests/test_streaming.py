@@ -112,13 +112,14 @@ def test_machine_state_ingest_keeps_each_event_once(spark, sf001, scratch):
     os.makedirs(source)
     schema, chunks = _event_chunks(sf001)
     root = os.path.join(scratch, "state")
-    for part, chunk in enumerate(chunks):
+    for part, chunk in enumerate(reversed([*chunks, chunks[0]])):
         _write_part(source, "machine_states", chunk, part, schema)
         stream_jobs.run_machine_state_ingest(
             spark, stream_jobs.table_stream(spark, source, "machine_states"), root)
     landed = spark.read.parquet(f"{root}/events")
     want = stations.unique_events(read_table(spark, sf001, "machine_states"))
-    assert landed.count() == want.count() == landed.select("event_id").distinct().count()
+    assert landed.count() == want.count()
+    assert landed.select(*want.columns).exceptAll(want).isEmpty()
 
 
 @pytest.mark.parametrize("lateness", [None, "3650 days"])
