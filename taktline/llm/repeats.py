@@ -54,6 +54,18 @@ def _packed(values: np.ndarray, kind: str) -> bytes:
     return values.astype(kind).tobytes()
 
 
+def _pack_places(places: np.ndarray) -> bytes:
+    """Ascending places as differences, lowest bytes first, so that the mostly
+    empty high bytes lie together and compress away in the shuffle."""
+    steps = np.diff(places, prepend=0).astype("<u4")
+    return steps.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _places(packed: bytes) -> np.ndarray:
+    steps = np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+    return np.cumsum(steps, dtype=np.int64)
+
+
 class _Group:
     """One group's texts in a fixed order, without the later copies of a text."""
 
@@ -137,7 +149,7 @@ def _covered(messages: pa.Table) -> pa.Table:
             continue
         names.append(np.frombuffer(row["names"], "<u8"))
         docs.append(np.frombuffer(row["docs"], "<i8"))
-        starts.append(np.frombuffer(row["starts"], "<u4"))
+        starts.append(_places(row["starts"]))
         owner.append(np.full(len(names[-1]), row["group"]))
     if names:
         name, doc, group, start = (np.concatenate(x) for x in (names, docs, owner, starts))
@@ -145,10 +157,10 @@ def _covered(messages: pa.Table) -> pa.Table:
         least = np.full(which.max() + 1, np.iinfo(np.int64).max)
         np.minimum.at(least, which, doc)
         later = np.flatnonzero(least[which] < doc)
-        later = later[np.argsort(group[later], kind="stable")]
+        later = later[np.lexsort((start[later], group[later]))]
         for number, part in _split(group[later]):
             own = start[later[part]]
-            rows.append((number, _packed(own, "<u4"), _packed(np.ones(len(own)), "<u4")))
+            rows.append((number, _pack_places(own), _packed(np.ones(len(own)), "<u4")))
     return _table(rows, _COVERED)
 
 
@@ -212,21 +224,22 @@ def remove_repeats(docs: DataFrame, make: Maker, length: int, group_bytes: int =
         least = doc[order[new]][np.cumsum(new) - 1] if len(order) else doc
         later = np.sort(starts[order[doc[order] > least]])
         jumps = np.flatnonzero(np.concatenate(([True], np.diff(later) != 1))) if len(later) else np.empty(0, int)
-        rows = [(group.number, group.number, None, None, _packed(later[jumps], "<u4"),
+        rows = [(group.number, group.number, None, None, _pack_places(later[jumps]),
                  _packed(np.diff(np.append(jumps, len(later))), "<u4"))]
         first = order[doc[order] == least]
         target = second[first] % np.uint64(groups)
-        place = np.argsort(target, kind="stable")
+        place = np.lexsort((starts[first], target))
         first, target = first[place], target[place]
         rows += [(b, group.number, _packed(names[first[part]], "<u8"), _packed(doc[first[part]], "<i8"),
-                  _packed(starts[first[part]], "<u4"), None) for b, part in _split(target)]
+                  _pack_places(starts[first[part]]), None) for b, part in _split(target)]
         return _table(rows, _NAMES)
 
     def cut(texts: pa.Table, told: pa.Table) -> pa.Table:
         group = _Group(texts, make, length)
         ends = group.windows.ends
         change = np.zeros(ends[-1] + 1, np.int64)
-        starts, lengths = (np.frombuffer(b"".join(told[c].to_pylist()), "<u4").astype(np.int64) for c in ("starts", "lengths"))
+        starts = np.concatenate([np.empty(0, np.int64), *map(_places, told["starts"].to_pylist())])
+        lengths = np.frombuffer(b"".join(told["lengths"].to_pylist()), "<u4").astype(np.int64)
         change += np.bincount(starts, minlength=len(change))
         change -= np.bincount(starts + lengths + length - 1, minlength=len(change))
         kept = np.cumsum(change)[:-1] == 0
