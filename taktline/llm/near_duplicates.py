@@ -72,7 +72,8 @@ def _alike(a: Column, b: Column, size_a: Column, size_b: Column, percent: int, l
 
 
 def _rare_lists(values: DataFrame, needed: Column) -> DataFrame:
-    """Which nodes hold which of their rarest values: value, node, size.
+    """Which nodes hold which of their rarest values: value, node, size, and
+    ``rest``, how many of the node's shared values are at least as common.
 
     ``values`` has a row for each value of each set (node, size, first). Two
     sets that share ``needed`` values still share one when each leaves out its
@@ -84,7 +85,13 @@ def _rare_lists(values: DataFrame, needed: Column) -> DataFrame:
     return stored(values.join(common, "value")
                   .withColumns({"place": F.row_number().over(own.orderBy("owners", "value")),
                                 "shared": F.count("*").over(own)})
-                  .filter(F.col("place") <= F.col("shared") - needed + 1).select("value", "node", "size").distinct())
+                  .filter(F.col("place") <= F.col("shared") - needed + 1)
+                  .groupBy("value", "node", "size").agg(F.max(F.col("shared") - F.col("place") + 1).alias("rest")))
+
+
+def _enough(rest: Column, size: Column, other: Column, percent: int) -> Column:
+    """Whether ``rest`` common values suffice to link sets of these two sizes."""
+    return rest * (100 + percent) >= (size + other) * percent
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -104,9 +111,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ones, and lists of the documents per remaining value yield the pairs to
     compare. The members of a list are compared with its first member. Sets in
     lists that then still hold several groups are listed anew by all their
-    values, which excludes far more, and compared with ever more first members,
-    leaving out whatever is already in one group, until each list lies within
-    one group or all its pairs are settled.
+    values, which excludes far more: the rarest value that two sets share also
+    bounds how many they can share, and must leave enough for a link. They are
+    compared with ever more first members, leaving out whatever is already in
+    one group, until each list lies within one group or all its pairs are
+    settled.
     """
     rows = stored(_sets(docs, words, SKETCH))
     same = ["size", "first", "second"]
@@ -115,7 +124,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     least = _least_shared(percent / 100)
     small = F.greatest(F.lit(1), F.floor(F.col("size") * ((2 * percent - 100) / percent)))
     lists = _rare_lists(classes.select("node", "size", "first", F.explode("hashes").alias("value")),
-                        F.when(F.col("size") > SKETCH, least).otherwise(small))
+                        F.when(F.col("size") > SKETCH, least).otherwise(small)).withColumn("rest", F.col("size"))
     members = lists.select(F.col("node").alias("doc_id")).distinct()
     sets = stored(_sets(docs.join(members, "doc_id", "left_semi"), words)
                   .select(F.col("doc_id").alias("node"), "size", "first", "hashes"))
@@ -128,16 +137,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     def mixed(lists: DataFrame) -> DataFrame:
         known = lists.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-        several = known.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-        return stored(known.join(several.select("value"), "value", "left_semi"))
+        several = (known.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                                              F.min("size").alias("smallest")).filter("low < high"))
+        partner = F.greatest("smallest", F.ceil(F.col("size") * percent / 100))
+        return stored(known.join(several.select("value", "smallest"), "value")
+                      .filter(_enough(F.col("rest"), F.col("size"), partner, percent)).drop("smallest"))
 
     heads = 1
     while not (lists := mixed(lists)).isEmpty():
         place = F.row_number().over(Window.partitionBy("value").orderBy("node", "size"))
         first = (lists.withColumn("place", place).filter(F.col("place") <= heads)
                  .select("value", F.col("node").alias("head"), F.col("size").alias("head_size"),
-                         F.col("group").alias("head_group")))
-        near = (F.least("size", "head_size") * 100 >= F.greatest("size", "head_size") * percent)
+                         F.col("rest").alias("head_rest"), F.col("group").alias("head_group")))
+        near = _enough(F.least("rest", "head_rest"), F.col("size"), F.col("head_size"), percent)
         pairs = (lists.join(first, "value").filter((F.col("head") < F.col("node")) & near
                                                    & (F.col("head_group") != F.col("group")))
                  .select("head", "head_size", "node", "size").distinct())
@@ -147,7 +159,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                  .select(F.col("node").alias("a"), F.col("head").alias("b")))
         groups = connected_components(links.unionAll(groups.select("node", "group")))
         settled = first.groupBy("value").agg(F.max("head").alias("last"))
-        lists = lists.join(settled, "value").filter(F.col("node") > F.col("last")).select("value", "node", "size")
+        lists = lists.join(settled, "value").filter(F.col("node") > F.col("last")).select("value", "node", "size", "rest")
         if heads == 1:
             open_sets = sets.join(mixed(lists).select("node").distinct(), "node", "left_semi")
             lists = _rare_lists(open_sets.select("node", "size", "first", F.explode("hashes").alias("value")),
