@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taktline.functions.dates import sheet_date
-from taktline.functions.text import (integer_text, normalize_clock, order_class,
+from taktline.functions.text import (adaptive_round, integer_text, normalize_clock, order_class,
                                      work_order_text)
 from taktline.profiles import LINE_HEADER, SHIFT_HEADER
 from taktline.sources.uploads import current_upload_ids
@@ -99,7 +99,8 @@ def load_runs_assy(workbooks: DataFrame, assy_rows: DataFrame) -> DataFrame:
         "head.shift", "head.line", order.alias("work_order"), "head.model",
         normalize_clock(F.col("head.start_time")).alias("start_time"),
         normalize_clock(F.col("head.end_time")).alias("end_time"),
-        "head.actual_qty", "head.input_hours", "head.actual_uph", "head.line_off",
+        *[adaptive_round(F.col(f"head.{c}")).alias(c)
+          for c in ("actual_qty", "input_hours", "actual_uph", "line_off")],
         *[f"{k}_notes" for k in NOTE_KINDS],
         order_class(order).alias("order_class"), problem.alias("problem"))
 

@@ -1,36 +1,36 @@
 """Next-week daily output forecast per plant and department.
 
-A weekday-seasonal average: the forecast for a day is the mean output of
-the same weekday over the department's last ``history_weeks`` weeks, with
-non-workdays counted as 0 output, so a weekday that is usually off
-forecasts low. This matches how output behaves on a shift calendar (the
-weekday decides whether lines run) and needs only one aggregation.
+A weekday-seasonal average: the forecast for a day is the weighted mean
+output of the same weekday over the department's whole history, where a
+week's weight halves every ``half_life_weeks``. Non-workdays count as 0
+output, so a weekday that is usually off forecasts low. This matches how
+output behaves on a shift calendar (the weekday decides whether lines run),
+follows recent levels and needs only one aggregation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def forecast_daily_output(daily: DataFrame, horizon_days: int = 7,
-                          history_weeks: int = 8) -> DataFrame:
+                          half_life_weeks: float = 4.0) -> DataFrame:
     """Forecast rows ``(plant, dept, forecast_date, weekday, forecast_qty,
     n_history)`` for the ``horizon_days`` days after each department's last
     daily row."""
-    dept = Window.partitionBy("plant", "dept")
-    rows = daily.select(
-        "plant", "dept", "work_date",
+    last = daily.groupBy("plant", "dept").agg(F.max("work_date").alias("_last"))
+    age = F.floor(F.date_diff("_last", "work_date") / 7)
+    history = daily.join(last, ["plant", "dept"]).select(
+        "plant", "dept", "_last", F.dayofweek("work_date").alias("weekday"),
+        F.pow(F.lit(0.5), age / half_life_weeks).alias("_weight"),
         F.when(F.col("is_workday"), F.coalesce("actual_qty", F.lit(0.0)))
         .otherwise(F.lit(0.0)).alias("qty"))
-    rows = rows.withColumn("_last", F.max("work_date").over(dept))
-    history = rows.filter(F.col("work_date") > F.date_sub("_last", 7 * history_weeks))
-    by_weekday = (history.groupBy("plant", "dept", "_last",
-                                  F.dayofweek("work_date").alias("weekday"))
-                  .agg(F.avg("qty").alias("forecast_qty"),
+    by_weekday = (history.groupBy("plant", "dept", "_last", "weekday")
+                  .agg(F.try_divide(F.sum(F.col("qty") * F.col("_weight")), F.sum("_weight"))
+                       .alias("forecast_qty"),
                        F.count(F.lit(1)).alias("n_history")))
-    horizon = (by_weekday.select("plant", "dept", "_last").distinct()
-               .select("plant", "dept", F.explode(F.sequence(
+    horizon = (last.select("plant", "dept", F.explode(F.sequence(
                    F.date_add("_last", 1), F.date_add("_last", horizon_days)))
                    .alias("forecast_date"))
                .withColumn("weekday", F.dayofweek("forecast_date")))

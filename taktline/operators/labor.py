@@ -27,10 +27,13 @@ def _in_range(col: str, start, end) -> Column:
 
 
 def labor_by_center(day_rows: DataFrame) -> DataFrame:
-    """Standard and actual man-hours per plant, dept, date and work center
-    (over all order types and pages) with their achievement."""
-    sums = (day_rows.filter(F.col("work_center") != "")
-            .groupBy("plant", "dept", "post_date", "work_center")
+    """Standard and actual man-hours per plant, dept, date and named work
+    center (over all order types and pages) with their achievement."""
+    return _center_days(day_rows.filter(F.col("work_center") != ""))
+
+
+def _center_days(day_rows: DataFrame) -> DataFrame:
+    sums = (day_rows.groupBy("plant", "dept", "post_date", "work_center")
             .agg(F.sum("std_hours").alias("std_hours"), F.sum("act_hours").alias("act_hours")))
     return sums.select(
         "plant", "dept", "post_date", "work_center",
@@ -63,8 +66,8 @@ def center_day_grid(day_rows: DataFrame, start, end) -> DataFrame:
 
 
 def center_daily_achievement(day_rows: DataFrame) -> DataFrame:
-    """Achievement per plant, dept, work center and post date."""
-    return labor_by_center(day_rows).select(*CENTER_KEY, "post_date", "achievement")
+    """Achievement per plant, dept, work center (blank ones too) and post date."""
+    return _center_days(day_rows).select(*CENTER_KEY, "post_date", "achievement")
 
 
 def labor_range_trend(day_rows: DataFrame, start, end) -> DataFrame:
@@ -188,3 +191,25 @@ def labor_order_outliers(order_rows: DataFrame, min_postings: int = 20,
         "z", (F.col("achievement") - F.col("mean")) / F.col("sd"))
     return scored.filter(F.abs("z") > z_limit).select(
         *CENTER_KEY, "post_date", "work_order", "page_id", "achievement", "mean", "sd", "z")
+
+
+def labor_page_reconcile(day_rows: DataFrame, order_rows: DataFrame) -> DataFrame:
+    """Each work center's daily man-hours beside the sum of its work-order
+    postings, so missing or incomplete order pages can be fetched again."""
+    key = [*CENTER_KEY, "post_date"]
+
+    def side(sums: DataFrame, name: str) -> DataFrame:
+        return sums.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"_{c}") for c in key],
+                           *[F.col(c).alias(f"{name}_{c}") for c in key],
+                           *[F.col(c).alias(f"{name}_{c}") for c in ("std_hours", "act_hours")])
+
+    both = side(labor_by_center(day_rows), "day").join(
+        side(labor_by_center(order_rows), "order"), [f"_{c}" for c in key], "full_outer")
+    unequal = F.lit(False)
+    for hours in ("std_hours", "act_hours"):
+        unequal |= F.coalesce(f"day_{hours}", F.lit(0)) != F.coalesce(f"order_{hours}", F.lit(0))
+    status = (F.when(F.col("order_plant").isNull(), "no_orders").when(F.col("day_plant").isNull(), "no_day")
+              .when(unequal, "differs").otherwise("equal"))
+    return both.select(*[F.coalesce(f"day_{c}", f"order_{c}").alias(c) for c in key],
+                       "day_std_hours", "day_act_hours", "order_std_hours", "order_act_hours",
+                       status.alias("status"))

@@ -158,7 +158,7 @@ def reason_pareto(reasons: DataFrame, top: int = 3) -> DataFrame:
     """Most reported downtime categories per department-month."""
     counts = (reasons.groupBy("plant", "dept", month_start(F.col("work_date")).alias("month"),
                               "category")
-              .agg(F.count_distinct("upload_id", "row_no").alias("n_runs")))
+              .agg(F.count_distinct("upload_id", "work_date", "row_no").alias("n_runs")))
     rank = Window.partitionBy("plant", "dept", "month").orderBy(
         F.col("n_runs").desc(), F.col("category"))
     return (counts.withColumn("rank", F.row_number().over(rank).cast("int"))

@@ -85,7 +85,32 @@ def _minutes() -> list[Column]:
 
 def state_distribution_daily(events: DataFrame) -> DataFrame:
     """Minutes and event count per plant, station, day and state."""
-    return unique_events(events).groupBy(*STATE_KEY, "day", "state").agg(*_minutes())
+    return state_minutes(unique_events(events))
+
+
+def state_minutes(events: DataFrame) -> DataFrame:
+    """Daily minutes of events that are normalized and unique already."""
+    return events.groupBy(*STATE_KEY, "day", "state").agg(*_minutes())
+
+
+def station_days(runs: DataFrame, events: DataFrame) -> DataFrame:
+    """Each station's days within their Monday-to-Sunday week: target, output
+    and efficiency of its runs beside the time it ran, was held or was idle."""
+    def minutes(state: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("state") == state, F.col("minutes"))), F.lit(0.0))
+
+    states = state_distribution_daily(events).groupBy(*STATE_KEY, "day").agg(
+        (minutes("RUN") / 60).alias("run_hours"), minutes("HOLD_M").alias("hold_min"),
+        minutes("IDLE").alias("idle_min"))
+    days = station_daily(runs).withColumnRenamed("run_date", "day").join(
+        states, [*STATE_KEY, "day"], "full_outer")
+    monday = week_monday(F.col("day"))
+    return days.select(
+        *STATE_KEY, "day", monday.alias("week_start"),
+        F.concat_ws(" ~ ", monday.cast("string"), F.date_add(monday, 6).cast("string")).alias("week_label"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("target_qty", "output")],
+        "efficiency", (F.col("efficiency") < 1).alias("below_target"),
+        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("run_hours", "hold_min", "idle_min")])
 
 
 def state_distribution_weekly(events: DataFrame) -> DataFrame:

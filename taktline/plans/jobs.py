@@ -356,6 +356,12 @@ def worst_centers_monthly(spark: SparkSession, base: str, top: int = 3) -> DataF
     return labor.worst_centers_monthly(_day_rows(Tables(spark, base)), top)
 
 
+def labor_page_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    """Daily man-hours per work center against its work-order postings."""
+    t = Tables(spark, base)
+    return labor.labor_page_reconcile(_day_rows(t), labor_pages.labor_order_rows(t.labor_pages))
+
+
 def labor_vs_production(spark: SparkSession, base: str) -> DataFrame:
     """Labor achievement beside production efficiency per department-month."""
     t = Tables(spark, base)
@@ -377,6 +383,12 @@ def station_daily(spark: SparkSession, base: str) -> DataFrame:
     return stations.station_daily(Tables(spark, base).station_runs)
 
 
+def station_days(spark: SparkSession, base: str) -> DataFrame:
+    """Each station's days within their week: output, and time run, held, idle."""
+    t = Tables(spark, base)
+    return stations.station_days(t.station_runs, t.machine_states)
+
+
 def station_state_oee(spark: SparkSession, base: str) -> DataFrame:
     """Run performance beside running share per machine and day."""
     t = Tables(spark, base)

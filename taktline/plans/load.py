@@ -18,22 +18,14 @@ from taktline.sources import labor_pages, sinks, uploads
 from taktline.sources.tables import Tables
 
 
-def _recent_months(workbooks: DataFrame, since: dt.datetime | None) -> DataFrame | None:
+def _reloaded(workbooks: DataFrame, since: dt.datetime | None) -> DataFrame:
+    """The uploads to load: with ``since``, those of department-months (all
+    plants together, as they share a partition) with a newer current upload."""
     if since is None:
-        return None
-    return (uploads.current_uploads(workbooks).filter(F.col("uploaded_at") > F.lit(since))
-            .select("plant", "dept", "year", "month"))
-
-
-def _only(df: DataFrame, months: DataFrame | None, date_col: str) -> DataFrame:
-    if months is None:
-        return df
-    keyed = df.withColumns({"_y": F.year(date_col), "_m": F.month(date_col)})
-    wanted = months.select("plant", "dept", F.col("year").alias("_y"), F.col("month").alias("_m"))
-    # Whole department-months are rewritten, so every plant of a touched
-    # month is recomputed.
-    touched = wanted.select("dept", "_y", "_m").distinct()
-    return keyed.join(touched, ["dept", "_y", "_m"], "left_semi").drop("_y", "_m")
+        return workbooks
+    months = (uploads.current_uploads(workbooks).filter(F.col("uploaded_at") > F.lit(since))
+              .select("dept", "year", "month").distinct())
+    return workbooks.join(months, ["dept", "year", "month"], "left_semi")
 
 
 def _fresh_months(rows: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -47,26 +39,21 @@ def load_tables(spark: SparkSession, base: str, out: str,
                 since: dt.datetime | None = None) -> None:
     """Write the derived tables of ``base`` under ``out``."""
     t = Tables(spark, base)
-    wb = t.workbooks
-    months = _recent_months(wb, since)
+    wb = _reloaded(t.workbooks, since)
+    whole = since is None
 
-    current = uploads.current_uploads(wb)
-    if months is not None:
-        current = current.join(months.select("dept", "year", "month").distinct(),
-                               ["dept", "year", "month"], "left_semi")
-    sinks.write_current_uploads(current, f"{out}/current_uploads")
-    sinks.write_partitioned(uploads.rejected_uploads(wb), f"{out}/rejected_uploads", ["format"])
+    sinks.write_current_uploads(uploads.current_uploads(wb), f"{out}/current_uploads", whole)
+    sinks.write_partitioned(uploads.rejected_uploads(t.workbooks), f"{out}/rejected_uploads",
+                            ["format"], whole=True)
 
-    daily = summary.daily_summary(wb, t.summary_rows)
-    sinks.write_daily_table(_only(daily, months, "work_date"), f"{out}/daily_summary")
-    sinks.write_partitioned(summary.invalid_summary_days(wb, t.summary_rows),
-                            f"{out}/invalid_summary_days", ["dept"])
+    sinks.write_daily_table(summary.daily_summary(wb, t.summary_rows), f"{out}/daily_summary", whole)
+    sinks.write_partitioned(summary.invalid_summary_days(t.workbooks, t.summary_rows),
+                            f"{out}/invalid_summary_days", ["dept"], whole=True)
 
     cleaned = runs.smt_eol_runs(wb, t.run_rows).unionByName(
         assy.load_runs_assy(wb, t.assy_rows), allowMissingColumns=True)
-    sinks.write_runs_table(_only(cleaned, months, "work_date"), f"{out}/runs")
-    reasons = runs.downtime_reasons(wb, t.run_rows)
-    sinks.write_reasons_table(_only(reasons, months, "work_date"), f"{out}/downtime_reasons")
+    sinks.write_runs_table(cleaned, f"{out}/runs", whole)
+    sinks.write_reasons_table(runs.downtime_reasons(wb, t.run_rows), f"{out}/downtime_reasons", whole)
 
     pages = t.labor_pages
     if since is not None:
@@ -77,6 +64,7 @@ def load_tables(spark: SparkSession, base: str, out: str,
     if since is not None:
         day_rows = _fresh_months(day_rows, fresh)
         order_rows = _fresh_months(order_rows, fresh)
-    sinks.write_labor_table(day_rows, f"{out}/labor_day")
-    sinks.write_labor_table(order_rows, f"{out}/labor_order")
-    sinks.write_partitioned(labor_pages.skipped_pages(pages), f"{out}/skipped_pages", ["kind"])
+    sinks.write_labor_table(day_rows, f"{out}/labor_day", whole)
+    sinks.write_labor_table(order_rows, f"{out}/labor_order", whole)
+    sinks.write_partitioned(labor_pages.skipped_pages(pages), f"{out}/skipped_pages", ["kind"],
+                            whole=True)

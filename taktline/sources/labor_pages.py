@@ -49,17 +49,19 @@ def is_usable(pages: DataFrame) -> Column:
 
 
 def latest_usable_pages(pages: DataFrame) -> DataFrame:
-    """The latest usable page of every query (ties to the larger page_id)."""
+    """The latest usable page of every query (ties to the larger page_id),
+    parsed. Pages are parsed where they are read, so the choice shuffles cell
+    texts instead of HTML."""
     latest = Window.partitionBy(*QUERY_KEY).orderBy(
         F.col("fetched_at").desc(), F.col("page_id").desc())
-    return (pages.filter(is_usable(pages))
+    return (parsed_pages(pages.filter(is_usable(pages)))
             .withColumn("_rank", F.row_number().over(latest))
             .filter("_rank = 1").drop("_rank"))
 
 
-def page_rows(pages: DataFrame) -> DataFrame:
-    """One row per kept table row: page metadata, ``headers`` and ``cells``
-    (both without the last column) and the row's position ``row_no``."""
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Pages with their table's ``headers`` and ``rows`` (arrays of cell
+    texts) in place of ``html``."""
     table = F.regexp_extract(F.col("html"), _TABLE, 1)
     headers = F.transform(F.regexp_extract_all(table, F.lit(_HEADER), F.lit(1)), _cell_text)
     rows = F.filter(
@@ -68,10 +70,17 @@ def page_rows(pages: DataFrame) -> DataFrame:
                                           _cell_text)),
         lambda cells: F.size(cells) > 0)
     carried = [c for c in pages.columns if c != "html"]
-    parsed = pages.select(*carried, headers.alias("headers"), rows.alias("rows"))
+    return pages.select(*carried, headers.alias("headers"), rows.alias("rows"))
+
+
+def page_rows(pages: DataFrame) -> DataFrame:
+    """One row per kept table row of parsed pages: page metadata, ``headers``
+    and ``cells`` (both without the last column) and the row's position
+    ``row_no``."""
+    carried = [c for c in pages.columns if c not in ("headers", "rows")]
     without_total = F.when(F.size("rows") > 0,
                            F.slice("rows", 1, F.size("rows") - 1)).otherwise(F.col("rows"))
-    exploded = parsed.select(
+    exploded = pages.select(
         *carried,
         F.when(F.size("headers") > 0, F.slice("headers", 1, F.size("headers") - 1))
         .otherwise(F.col("headers")).alias("headers"),
@@ -85,8 +94,6 @@ def _field(name: str) -> Column:
     return F.try_element_at(F.col("cells"), F.nullif(F.array_position(F.col("headers"), F.lit(name)).cast("int"), F.lit(0)))
 
 
-
-
 def _strict_hours(text: Column) -> Column:
     """Man-hours that must parse: a bad value stops the job naming the page."""
     value = text.try_cast(HOURS)

@@ -1,4 +1,4 @@
 SELECT plant, dept, year, month, upload_id, uploaded_at,
        CAST(date_diff('day', last_day(make_date(year, month, 1)), CAST(uploaded_at AS DATE)) AS INTEGER) AS days_late
 FROM cur
-WHERE uploaded_at > CAST(last_day(make_date(year, month, 1)) + INTERVAL 31 DAY AS TIMESTAMPTZ)
+WHERE date_diff('day', last_day(make_date(year, month, 1)), CAST(uploaded_at AS DATE)) > 31

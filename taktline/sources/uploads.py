@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taktline.functions.dates import utc_date, utc_midnight
+from taktline.functions.dates import utc_date
 
 MONTH_KEY = ["plant", "dept", "year", "month"]
 
@@ -62,11 +62,10 @@ def rejected_uploads(workbooks: DataFrame) -> DataFrame:
 
 def late_upload_audit(workbooks: DataFrame, grace_days: int = 31) -> DataFrame:
     """Department-months whose current workbook arrived more than
-    ``grace_days`` after the month's last day (UTC)."""
+    ``grace_days`` after the month's last day, counted in UTC dates."""
     cur = current_uploads(workbooks)
     month_end = F.last_day(F.make_date("year", "month", F.lit(1)))
-    cutoff = utc_midnight(F.date_add(month_end, grace_days))
-    return (cur.filter(F.col("uploaded_at") > cutoff)
-            .select("plant", "dept", "year", "month", "upload_id", "uploaded_at",
-                    F.datediff(utc_date(F.col("uploaded_at")), month_end)
-                    .cast("int").alias("days_late")))
+    return (cur.select("plant", "dept", "year", "month", "upload_id", "uploaded_at",
+                       F.datediff(utc_date(F.col("uploaded_at")), month_end)
+                       .cast("int").alias("days_late"))
+            .filter(F.col("days_late") > grace_days))

@@ -29,6 +29,12 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def read_upserted(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of a table kept by ``upsert_by_key``; None before its first write."""
+    table = read_if_exists(spark, path)
+    return None if table is None else table.filter("_held").drop("_held")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point SparkContext checkpoints at the shared folder when unset."""
     sc = spark.sparkContext
@@ -43,8 +49,13 @@ def upsert_by_key(spark: SparkSession, path: str, keys: DataFrame, rows: DataFra
     ``keys`` holds one row per key with ``version`` and the partition
     columns; ``rows`` holds the new rows of those keys (with ``key``,
     ``version`` and the partition columns). A key whose new version has no
-    rows is removed.
+    rows leaves one marker row, which ``read_upserted`` hides: it keeps the
+    version, and its partition is rewritten even when nothing else is left.
     """
+    shared = [version, *partition_cols]
+    rows = (keys.select(key, *shared)
+            .join(rows.drop(*shared).withColumn("_held", F.lit(True)), key, "left")
+            .withColumn("_held", F.coalesce("_held", F.lit(False))))
     current = read_if_exists(spark, path)
     if current is None:
         write_partitioned(rows, path, partition_cols)

@@ -102,7 +102,7 @@ center_day AS (
   SELECT plant, dept, post_date, work_center, sum(std_hours) AS std_hours,
          sum(act_hours) AS act_hours,
          CAST(sum(std_hours) AS DOUBLE) / nullif(CAST(sum(act_hours) AS DOUBLE), 0) AS achievement
-  FROM labor_day WHERE work_center <> '' GROUP BY ALL)"""
+  FROM labor_day GROUP BY ALL)"""
 
 RUN_ROWS = r"""
 sheet_row AS (
@@ -168,7 +168,15 @@ assy_run AS (
   SELECT h.plant, 'ASSY' AS dept, h.work_date, h.upload_id, CAST(h.block_id AS INTEGER) AS block_id,
     h.shift, h.line,
     coalesce(regexp_replace(regexp_replace(h.work_order, '[''"]', '', 'g'), '^([+-]?\d+)\.\d*$', '\1'), '') AS work_order,
-    h.model, h.start_time, h.end_time, h.actual_qty, h.input_hours, h.actual_uph, h.line_off,
+    h.model, h.start_time, h.end_time,
+    CASE WHEN h.actual_qty < 2 THEN round_even(CAST(h.actual_qty AS DECIMAL(38,12)), 4)::DOUBLE
+         ELSE round_even(CAST(h.actual_qty AS DECIMAL(38,12)), 2)::DOUBLE END AS actual_qty,
+    CASE WHEN h.input_hours < 2 THEN round_even(CAST(h.input_hours AS DECIMAL(38,12)), 4)::DOUBLE
+         ELSE round_even(CAST(h.input_hours AS DECIMAL(38,12)), 2)::DOUBLE END AS input_hours,
+    CASE WHEN h.actual_uph < 2 THEN round_even(CAST(h.actual_uph AS DECIMAL(38,12)), 4)::DOUBLE
+         ELSE round_even(CAST(h.actual_uph AS DECIMAL(38,12)), 2)::DOUBLE END AS actual_uph,
+    CASE WHEN h.line_off < 2 THEN round_even(CAST(h.line_off AS DECIMAL(38,12)), 4)::DOUBLE
+         ELSE round_even(CAST(h.line_off AS DECIMAL(38,12)), 2)::DOUBLE END AS line_off,
     n.setup_notes, n.repair_notes, n.staff_notes, n.equipment_notes
   FROM assy_body h JOIN assy_notes n USING (upload_id, sheet, block_id)
   WHERE h.pos = 1 AND h.actual_qty IS NOT NULL AND h.actual_qty <> 0 AND h.work_date IS NOT NULL),

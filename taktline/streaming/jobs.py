@@ -27,7 +27,7 @@ from taktline.session import shared_dir
 from taktline.sources import labor_pages
 from taktline.sources.sinks import write_partitioned
 from taktline.sources.tables import conform, read_table, table_path
-from taktline.sources.upsert import read_if_exists, upsert_by_key
+from taktline.sources.upsert import read_if_exists, read_upserted, upsert_by_key
 from taktline.sources.uploads import MONTH_KEY
 
 # The daily table is partitioned by department-month; a plant's month is
@@ -40,7 +40,7 @@ LABOR_PARTITIONS = ["dept", "month", "plant"]
 
 # Version of the stream tables' layout; a job resumes only from state
 # written with the same layout.
-STATE_LAYOUT = "v4"
+STATE_LAYOUT = "v5"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str,
@@ -105,8 +105,8 @@ def run_workbook_refresh(spark: SparkSession, uploads: DataFrame, summary_rows:
 def refreshed_daily(spark: SparkSession, root: str) -> DataFrame:
     """The daily table kept by :func:`run_workbook_refresh`: rows of the
     current upload of each department-month."""
-    daily = spark.read.parquet(f"{root}/daily")
-    current = spark.read.parquet(f"{root}/uploads").select("upload_id")
+    daily = read_upserted(spark, f"{root}/daily")
+    current = read_upserted(spark, f"{root}/uploads").select("upload_id")
     return daily.join(current, "upload_id", "left_semi")
 
 
@@ -146,64 +146,52 @@ def run_labor_page_ingest(spark: SparkSession, pages: DataFrame, root: str) -> N
 # Machine state events -----------------------------------------------------
 
 def late_events(events: DataFrame, hours: int = 24):
-    """True when an event arrived more than ``hours`` after it ended. An
-    event without a duration has no known end and is never counted late."""
-    ended = stations._plus_minutes(F.col("start_ts"), F.col("duration_min"))
-    return F.coalesce(F.col("arrival_ts") > ended + F.expr(f"interval {hours} hours"),
-                      F.lit(False))
+    """True when an event arrived more than ``hours`` after it ended; one
+    without a duration ended when it started."""
+    ended = stations._plus_minutes(F.col("start_ts"), F.coalesce("duration_min", F.lit(0.0)))
+    return F.col("arrival_ts") > ended + F.expr(f"interval {hours} hours")
+
+
+def _land_events(spark: SparkSession, events: DataFrame, path: str, by: list[str]) -> None:
+    """Append the events that the partitions they belong to do not hold yet,
+    so a replayed batch adds nothing."""
+    new = events.dropDuplicates(["event_id"])
+    landed = read_if_exists(spark, path)
+    if landed is not None:
+        held = landed.join(new.select(*by).distinct(), by, "left_semi").select("event_id")
+        new = new.join(held, "event_id", "left_anti")
+    new.hint("rebalance", *by).write.mode("append").partitionBy(*by).parquet(path)
 
 
 def run_state_distribution(spark: SparkSession, events: DataFrame, root: str,
-                           late_hours: int = 24, watermark: str = "3 days") -> None:
+                           late_hours: int = 24) -> None:
     """Daily state minutes per plant, station and state from the event stream.
 
     Late events (arrived more than ``late_hours`` after they ended) go to
-    ``<root>/quarantine``. On-time events are de-duplicated by event id and
-    summed in event-time daily windows; ``watermark`` bounds how long a
-    day's state is kept and must exceed ``late_hours`` plus the longest
-    event. Updated day totals are upserted into ``<root>/daily``.
+    ``<root>/quarantine``. All others land once in ``<root>/events``, however
+    long ago they started, and the days they touch are summed anew into
+    ``<root>/daily``.
     """
-    normalized = stations.normalize_events(events)
-    late = late_events(normalized, late_hours)
-    _run(normalized.filter(late).writeStream.format("parquet")
-         .option("path", f"{root}/quarantine"), f"{root}/_checkpoint_quarantine")
-
-    on_time = (normalized.filter(~late)
-               .withWatermark("start_ts", watermark)
-               .dropDuplicatesWithinWatermark(["event_id"]))
-    totals = (on_time.groupBy(F.window("start_ts", "1 day"), "plant", "station", "state")
-              .agg(F.sum("duration_min").alias("minutes"), F.count(F.lit(1)).alias("n_events")))
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "plant", "station", utc_date(F.col("window.start")).alias("day"), "state",
-            "minutes", "n_events").withColumns({
-                "_key": F.concat_ws("|", "plant", "station", F.col("day").cast("string"), "state"),
-                "_version": F.lit(batch_id).cast("long"),
-                "month": F.trunc("day", "month")})
-        upsert_by_key(spark, f"{root}/daily", rows.select("_key", "_version", "month"),
-                      rows, "_key", "_version", ["month"])
+        normalized = stations.normalize_events(batch)
+        late = late_events(normalized, late_hours)
+        write_partitioned(normalized.filter(late).withColumn("batch_id", F.lit(batch_id)),
+                          f"{root}/quarantine", ["batch_id"])
+        on_time = normalized.filter(~late)
+        _land_events(spark, on_time, f"{root}/events", ["day"])
+        landed = read_if_exists(spark, f"{root}/events")
+        if landed is not None:
+            touched = landed.join(on_time.select("day").distinct(), "day", "left_semi")
+            write_partitioned(stations.state_minutes(touched), f"{root}/daily", ["day"])
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(_cached(apply)), f"{root}/_checkpoint")
+    _run(events.writeStream.foreachBatch(_cached(apply)), f"{root}/_checkpoint")
 
 
 def run_machine_state_ingest(spark: SparkSession, events: DataFrame, root: str) -> None:
     """Land the event feed in ``<root>/events`` partitioned by plant and day,
-    one row per event id, however late or often an event arrives.
-
-    Each micro-batch appends only events that the days it touches do not hold
-    yet, so a replayed batch adds nothing.
-    """
-    path = f"{root}/events"
-
+    one row per event id, however late or often an event arrives."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new = stations.normalize_events(batch).dropDuplicates(["event_id"])
-        landed = read_if_exists(spark, path)
-        if landed is not None:
-            touched = new.select("plant", "day").distinct()
-            held = landed.join(touched, ["plant", "day"], "left_semi").select("event_id")
-            new = new.join(held, "event_id", "left_anti")
-        new.hint("rebalance", "plant", "day").write.mode("append").partitionBy("plant", "day").parquet(path)
+        _land_events(spark, stations.normalize_events(batch), f"{root}/events", ["plant", "day"])
 
     _run(events.writeStream.foreachBatch(_cached(apply)), f"{root}/_checkpoint")
 
@@ -266,7 +254,7 @@ def stream_labor_page_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Labor-day table kept current by streaming page fetches."""
     root = state_root(spark, "labor_page_ingest", base)
     run_labor_page_ingest(spark, table_stream(spark, base, "labor_pages"), root)
-    day = read_if_exists(spark, f"{root}/labor_day")
+    day = read_upserted(spark, f"{root}/labor_day")
     if day is None:
         return labor_pages.labor_day_rows(read_table(spark, base, "labor_pages")).limit(0)
     return day.select("plant", "dept", "post_date", "work_center", "order_type",
@@ -279,7 +267,7 @@ def stream_state_distribution(spark: SparkSession, base: str) -> DataFrame:
     run_state_distribution(spark, table_stream(spark, base, "machine_states"), root)
     return spark.read.parquet(f"{root}/daily").select(
         "plant", "station", "day", "state",
-        F.coalesce("minutes", F.lit(0.0)).alias("minutes"), "n_events")
+        "minutes", "n_events")
 
 
 def machine_state_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -295,7 +283,7 @@ def stream_station_performance(spark: SparkSession, base: str) -> DataFrame:
     """Running output over target per day, machine and work order."""
     root = state_root(spark, "station_performance", base)
     run_station_performance(spark, table_stream(spark, base, "station_runs"), root)
-    running = spark.read.parquet(f"{root}/running")
+    running = read_upserted(spark, f"{root}/running")
     target = F.coalesce("target_qty", F.lit(0)).cast("long")
     output = F.coalesce("output", F.lit(0)).cast("long")
     return running.select(

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from taktline.operators import stations, summary
 from taktline.sources.tables import read_table
+from taktline.sources.sinks import write_partitioned
+from taktline.sources.upsert import read_upserted, upsert_by_key
 from taktline.streaming import jobs as stream_jobs
 from tests.frames import compare, spark_result
 
@@ -65,12 +67,12 @@ def test_labor_ingest_equals_batch(spark, sf001, scratch):
             spark, stream_jobs.table_stream(spark, source, "labor_pages"), root)
     cols = ["plant", "dept", "post_date", "work_center", "order_type", "std_hours",
             "act_hours", "page_id"]
-    got = spark.read.parquet(f"{root}/labor_day").select(cols)
+    got = read_upserted(spark, f"{root}/labor_day").select(cols)
     want = labor_pages.labor_day_rows(read_table(spark, sf001, "labor_pages"))
     assert compare(spark_result(got), spark_result(want.select(cols)), cols) is None
     ocols = ["plant", "dept", "work_center", "post_date", "work_order", "item_no", "op_seq",
              "std_hours", "act_hours", "page_id"]
-    got_o = spark.read.parquet(f"{root}/labor_order").select(ocols)
+    got_o = read_upserted(spark, f"{root}/labor_order").select(ocols)
     want_o = labor_pages.labor_order_rows(read_table(spark, sf001, "labor_pages"))
     assert compare(spark_result(got_o), spark_result(want_o.select(ocols)), ocols) is None
     skipped = spark.read.parquet(f"{root}/skipped_pages")
@@ -134,10 +136,28 @@ def test_station_performance_stream_equals_batch(spark, sf001, scratch, lateness
         _write_part(source, "station_runs", chunk, part, runs.schema)
         stream_jobs.run_station_performance(
             spark, stream_jobs.table_stream(spark, source, "station_runs"), root, lateness)
-    got = spark.read.parquet(f"{root}/running").select(
+    got = read_upserted(spark, f"{root}/running").select(
         "plant", "run_date", "machine", "work_order",
         F.coalesce("target_qty", F.lit(0)).alias("target_qty"),
         F.coalesce("output", F.lit(0)).alias("output"))
     want = stations.running_performance(read_table(spark, sf001, "station_runs"))
     cols = ["plant", "run_date", "machine", "work_order", "target_qty", "output"]
     assert compare(spark_result(got), spark_result(want.select(cols)), cols) is None
+
+
+def test_newer_version_without_rows_empties_its_partition(spark, scratch):
+    path = os.path.join(scratch, "table")
+    row = "key string, version int, part string, value int"
+    old = spark.createDataFrame([("a", 1, "p", 5)], row)
+    newer = spark.createDataFrame([("a", 2, "p", None)], row)
+    for keys, rows, left in ((old, old, 1), (newer, old.limit(0), 0), (old, old, 0)):
+        upsert_by_key(spark, path, keys.drop("value"), rows, "key", "version", ["part"])
+        assert read_upserted(spark, path).count() == left
+
+
+def test_whole_write_leaves_no_stale_partition(spark, scratch):
+    path = os.path.join(scratch, "table")
+    rows = spark.createDataFrame([("SMT", 1), ("EOL", 2)], "dept string, n int")
+    write_partitioned(rows, path, ["dept"], whole=True)
+    write_partitioned(rows.filter("n = 1"), path, ["dept"], whole=True)
+    assert [r.dept for r in spark.read.parquet(path).collect()] == ["SMT"]
