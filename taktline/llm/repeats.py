@@ -54,15 +54,15 @@ def _packed(values: np.ndarray, kind: str) -> bytes:
     return values.astype(kind).tobytes()
 
 
-def _pack_places(places: np.ndarray) -> bytes:
-    """Ascending places as differences, lowest bytes first, so that the mostly
-    empty high bytes lie together and compress away in the shuffle."""
-    steps = np.diff(places, prepend=0).astype("<u4")
-    return steps.view(np.uint8).reshape(-1, 4).T.tobytes()
+def _pack_rising(values: np.ndarray, kind: str = "<u4") -> bytes:
+    """Ascending numbers as differences, lowest bytes first, so that the mostly
+    empty high bytes lie together and shrink to nothing when compressed."""
+    steps = np.diff(values, prepend=0).astype(kind)
+    return steps.view(np.uint8).reshape(-1, steps.itemsize).T.tobytes()
 
 
-def _places(packed: bytes) -> np.ndarray:
-    steps = np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+def _rising(packed: bytes, kind: str = "<u4") -> np.ndarray:
+    steps = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
     return np.cumsum(steps, dtype=np.int64)
 
 
@@ -148,8 +148,8 @@ def _covered(messages: pa.Table) -> pa.Table:
             rows.append((row["group"], row["starts"], row["lengths"]))
             continue
         names.append(np.frombuffer(row["names"], "<u8"))
-        docs.append(np.frombuffer(row["docs"], "<i8"))
-        starts.append(_places(row["starts"]))
+        docs.append(_rising(row["docs"], "<i8"))
+        starts.append(_rising(row["starts"]))
         owner.append(np.full(len(names[-1]), row["group"]))
     if names:
         name, doc, group, start = (np.concatenate(x) for x in (names, docs, owner, starts))
@@ -160,7 +160,7 @@ def _covered(messages: pa.Table) -> pa.Table:
         later = later[np.lexsort((start[later], group[later]))]
         for number, part in _split(group[later]):
             own = start[later[part]]
-            rows.append((number, _pack_places(own), _packed(np.ones(len(own)), "<u4")))
+            rows.append((number, _pack_rising(own), _packed(np.ones(len(own)), "<u4")))
     return _table(rows, _COVERED)
 
 
@@ -224,21 +224,21 @@ def remove_repeats(docs: DataFrame, make: Maker, length: int, group_bytes: int =
         least = doc[order[new]][np.cumsum(new) - 1] if len(order) else doc
         later = np.sort(starts[order[doc[order] > least]])
         jumps = np.flatnonzero(np.concatenate(([True], np.diff(later) != 1))) if len(later) else np.empty(0, int)
-        rows = [(group.number, group.number, None, None, _pack_places(later[jumps]),
+        rows = [(group.number, group.number, None, None, _pack_rising(later[jumps]),
                  _packed(np.diff(np.append(jumps, len(later))), "<u4"))]
         first = order[doc[order] == least]
         target = second[first] % np.uint64(groups)
         place = np.lexsort((starts[first], target))
         first, target = first[place], target[place]
-        rows += [(b, group.number, _packed(names[first[part]], "<u8"), _packed(doc[first[part]], "<i8"),
-                  _pack_places(starts[first[part]]), None) for b, part in _split(target)]
+        rows += [(b, group.number, _packed(names[first[part]], "<u8"), _pack_rising(doc[first[part]], "<i8"),
+                  _pack_rising(starts[first[part]]), None) for b, part in _split(target)]
         return _table(rows, _NAMES)
 
     def cut(texts: pa.Table, told: pa.Table) -> pa.Table:
         group = _Group(texts, make, length)
         ends = group.windows.ends
         change = np.zeros(ends[-1] + 1, np.int64)
-        starts = np.concatenate([np.empty(0, np.int64), *map(_places, told["starts"].to_pylist())])
+        starts = np.concatenate([np.empty(0, np.int64), *map(_rising, told["starts"].to_pylist())])
         lengths = np.frombuffer(b"".join(told["lengths"].to_pylist()), "<u4").astype(np.int64)
         change += np.bincount(starts, minlength=len(change))
         change -= np.bincount(starts + lengths + length - 1, minlength=len(change))

@@ -32,13 +32,18 @@ class SuffixWindows:
 
     def _common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many bytes the suffixes at ``a`` and ``b`` have in common, up to
-        the window's length, by binary search over prefix hashes."""
-        low, high = np.zeros(len(a), np.int64), np.full(len(a), self._length)
+        the window's length, by binary search over prefix hashes. Most pairs
+        that are compared agree throughout, which one comparison tells."""
+        common = np.full(len(a), self._length)
+        differ = np.flatnonzero(self._whole[a] != self._whole[b])
+        a, b = a[differ], b[differ]
+        low, high = np.zeros(len(a), np.int64), np.full(len(a), self._length - 1)
         while (low < high).any():
             middle = (low + high + 1) // 2
             same = self._hash.span(a, a + middle) == self._hash.span(b, b + middle)
             low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-        return low
+        common[differ] = low
+        return common
 
     def _before(self, a: np.ndarray, b: np.ndarray, equal: bool) -> np.ndarray:
         """Whether suffix ``a`` sorts before suffix ``b``, or is as good when ``equal``."""
@@ -47,15 +52,13 @@ class SuffixWindows:
         return np.where(common == self._length, equal, self._data[a + last] < self._data[b + last])
 
     def _sorted(self, starts: np.ndarray) -> np.ndarray:
-        """The suffixes in order: by their first eight bytes, then by merging
+        """The suffixes in order: by their first sixteen bytes, then by merging
         ever longer sorted runs of those that these do not tell apart."""
-        head = np.zeros(len(starts), np.uint64)
-        for i in range(min(8, self._length)):
-            head = (head << np.uint64(8)) | self._data[starts + i]
-        order = np.argsort(head, kind="stable")
-        starts, head = starts[order], head[order]
-        first = np.flatnonzero(np.concatenate(([True], head[1:] != head[:-1])))
-        size = np.diff(np.append(first, len(head)))
+        heads = np.stack([self._eights[starts + i] for i in range(0, self._length - 7, 8)[:2]])
+        order = np.lexsort(heads[::-1])
+        starts, heads = starts[order], heads[:, order]
+        first = np.flatnonzero(np.concatenate(([True], (heads[:, 1:] != heads[:, :-1]).any(axis=0))))
+        size = np.diff(np.append(first, len(starts)))
         width = 1
         while len(first := first[size > width]):
             size = size[size > width]
@@ -85,18 +88,21 @@ class SuffixWindows:
         share the hashes of the first of them."""
         if not len(starts):
             return np.empty(0, np.uint64), np.empty(0, np.uint64)
-        self._hash = PrefixHash.of_bytes(self._data)
+        # Every eight consecutive bytes as one number that sorts as they do.
+        data = np.ascontiguousarray(self._data)
+        self._eights = np.ndarray(len(data) - 7, ">u8", data, strides=(1,))
+        self._hash = PrefixHash.of_bytes(data)
+        places = np.arange(len(self._data) - self._length + 1)
+        self._whole = self._hash.span(places, places + self._length)
         ordered = self._sorted(np.asarray(starts).copy())
         same = np.concatenate(([False], self._common(ordered[1:], ordered[:-1]) == self._length))
         check = np.flatnonzero(same)
-        for i in range(self._length):
-            same[check] &= self._data[ordered[check] + i] == self._data[ordered[check - 1] + i]
+        for i in (*range(0, self._length - 7, 8), self._length - 8):
+            same[check] &= self._eights[ordered[check] + i] == self._eights[ordered[check - 1] + i]
         first = np.flatnonzero(~same)
         head = ordered[first]
-        one = mix(self._hash.span(head, head + self._length))
-        other = np.zeros(len(head), np.uint64)
-        for i in range(self._length):
-            other = other * np.uint64(0xD6E8FEB86659FD93) + self._data[head + i] + np.uint64(1)
+        one = mix(self._whole[head])
+        other = PrefixHash(mix(self._data.astype(np.uint64))).span(head, head + self._length)
         lengths = np.diff(np.append(first, len(ordered)))
         place = np.searchsorted(starts, ordered)
         names = [np.empty(len(starts), np.uint64) for _ in range(2)]
@@ -110,8 +116,11 @@ class SuffixWindows:
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     """Remove from ``docs`` (doc_id, text) the bytes of every string of
-    ``length`` bytes that also starts in a document with a smaller doc_id.
+    ``length`` bytes, eight at least, that also starts in a document with a
+    smaller doc_id.
 
     The columns are those of ``remove_repeats``, with bytes as units.
     """
+    if length < 8:
+        raise ValueError("strings of under eight bytes are too short to compare")
     return remove_repeats(docs, SuffixWindows, length)
