@@ -128,14 +128,14 @@ def _mark_places(marks: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray
 
 def _common_marks(messages: pa.Table) -> pa.Table:
     """Which marks of a bucket several groups hold, told to each of them."""
-    held = [np.frombuffer(x, "<u4") for x in messages["marks"].to_pylist()]
+    held = [_rising(x) for x in messages["marks"].to_pylist()]
     marks, counts = np.unique(np.concatenate(held), return_counts=True)
     common = marks[counts > 1]
     rows = []
     for group, own in zip(messages["group"].to_pylist(), held, strict=True):
         told = own[np.isin(own, common)]
         if len(told):
-            rows.append((messages["bucket"][0].as_py(), group, _packed(told, "<u4")))
+            rows.append((messages["bucket"][0].as_py(), group, _pack_rising(told)))
     return _table(rows, _MARKS)
 
 
@@ -201,7 +201,7 @@ def remove_repeats(docs: DataFrame, make: Maker, length: int, group_bytes: int =
         marks, _ = group.shared(marks, owner)
         bucket, rest = _mark_places(marks[marks > 0], groups)
         order = np.lexsort((rest, bucket))
-        return _table([(b, group.number, _packed(np.unique(rest[order[part]]), "<u4"))
+        return _table([(b, group.number, _pack_rising(np.unique(rest[order[part]])))
                        for b, part in _split(bucket[order])], _MARKS)
 
     def compare(texts: pa.Table, told: pa.Table) -> pa.Table:
@@ -211,7 +211,7 @@ def remove_repeats(docs: DataFrame, make: Maker, length: int, group_bytes: int =
         marked, start, size, text = group.runs()
         marks, several = group.shared(marked, text)
         bucket, rest = _mark_places(marks, groups)
-        known = [(np.uint64(b) << np.uint64(32)) | np.frombuffer(m, "<u4").astype(np.uint64)
+        known = [(np.uint64(b) << np.uint64(32)) | _rising(m).astype(np.uint64)
                  for b, m in zip(told["bucket"].to_pylist(), told["marks"].to_pylist(), strict=True)]
         shared = several | (marks == 0) | np.isin((bucket << np.uint64(32)) | rest, np.concatenate([np.empty(0, np.uint64), *known]))
         chosen = np.isin(marked, marks[shared])
