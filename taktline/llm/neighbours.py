@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by shifted space-filling curves."""
+"""Nearest neighbours by inner product, found by comparing blocks of vectors."""
 
 from __future__ import annotations
 
@@ -6,170 +6,111 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
-    """Positions along a Hilbert curve of points on a grid.
-
-    ``cells`` holds one row per point with its coordinates from 0 to
-    2**bits - 1. Points that follow each other on the curve are close in
-    space. (Transposed form after J. Skilling, 2004.)
-    """
-    x = cells.astype(np.uint64).T.copy()
-    one = np.uint64(1)
-    for bit in range(bits - 1, 0, -1):
-        high = np.uint64(1 << bit)
-        low = high - one
-        for i in range(len(x)):
-            flip = (x[i] & high) != 0
-            swap = np.where(flip, 0, (x[0] ^ x[i]) & low).astype(np.uint64)
-            x[0] = np.where(flip, x[0] ^ low, x[0] ^ swap)
-            x[i] ^= swap
-    for i in range(1, len(x)):
-        x[i] ^= x[i - 1]
-    turn = np.zeros(x.shape[1], np.uint64)
-    for bit in range(bits - 1, 0, -1):
-        turn ^= np.where(x[-1] & np.uint64(1 << bit), np.uint64((1 << bit) - 1), np.uint64(0))
-    x ^= turn
-    key = np.zeros(x.shape[1], np.uint64)
-    for bit in range(bits - 1, -1, -1):
-        for row in x:
-            key = (key << one) | ((row >> np.uint64(bit)) & one)
-    return key
-
-
-CURVES, WINDOW, DIMENSIONS, BITS, SAMPLE = 16, 2048, 12, 5, 10_000
-_ROWS = 1 << 16
-
-
-class Curves:
-    """Several Hilbert orderings of vectors, each of another projection and shift.
-
-    Vectors are first lifted onto a sphere by one more coordinate, which makes
-    the largest inner product the shortest distance. ``sample`` fixes the
-    grid's place and scale.
-    """
-
-    def __init__(self, sample: np.ndarray, radius: float, count: int = CURVES):
-        draw = np.random.RandomState(7)
-        self.radius = radius
-        lifted = self._lift(sample, False)
-        size = lifted.shape[1]
-        self._axes, self._low, self._scale = [], [], []
-        for _ in range(count):
-            axes = np.linalg.qr(draw.standard_normal((size, min(size, DIMENSIONS))))[0]
-            places = lifted @ axes
-            spread = places.std(axis=0) + 1e-9 * radius
-            self._axes.append(axes)
-            self._low.append(places.mean(axis=0) - (4 + 4 * draw.random_sample(axes.shape[1])) * spread)
-            self._scale.append((1 << BITS) / (12 * spread))
-
-    def _lift(self, vectors: np.ndarray, sought: bool) -> np.ndarray:
-        squares = (vectors ** 2).sum(axis=1)
-        if sought:
-            return np.column_stack((vectors * (self.radius / np.sqrt(squares))[:, None], np.zeros(len(vectors))))
-        return np.column_stack((vectors, np.sqrt(np.maximum(self.radius ** 2 - squares, 0))))
-
-    def keys(self, vectors: np.ndarray, sought: bool) -> list[np.ndarray]:
-        """The vectors' places on every curve; queries are ``sought``."""
-        lifted = self._lift(vectors, sought)
-        return [hilbert_keys(np.clip((lifted @ a - low) * scale, 0, (1 << BITS) - 1), BITS).astype(np.int64)
-                for a, low, scale in zip(self._axes, self._low, self._scale, strict=True)]
+_HELD = 1 << 22  # numbers in the queries that one task holds
+_PARTS, _PART_ROWS = 64, 1 << 18
+_PAIRS = 1 << 16
 
 
 def _matrix(column: pa.Array, size: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, size)
 
 
-def _window_hits(rows: pa.Table, size: int, k: int, window: int) -> Iterator[pa.RecordBatch]:
-    """The best candidates of each query among its own and both neighbouring
-    windows of one curve's order."""
-    sought = rows["sought"].to_numpy()
-    ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"].combine_chunks(), size)
-    place = np.cumsum(~sought)[sought]
-    queries, query_ids = vectors[sought], ids[sought]
-    vectors, ids = vectors[~sought], ids[~sought]
-    for start in range(0, len(ids) + 1, window):
-        own = np.flatnonzero((place >= start) & (place < start + window))
-        near = slice(max(0, start - window), start + 2 * window)
-        found = ids[near]
-        for part in np.array_split(own, len(own) // 512 + 1):
-            if not len(part) or not len(found):
-                continue
-            scores = queries[part] @ vectors[near].T
-            least = np.partition(scores, -min(k, len(found)), axis=1)[:, -min(k, len(found))]
-            a, b = np.nonzero(scores >= (least - 1e-9 * np.abs(least) - 1e-12)[:, None])
-            exact = (queries[part][a] * vectors[near][b]).sum(axis=1)
-            yield pa.record_batch({"class_id": query_ids[part][a], "vec_id": found[b], "score": exact})
-
-
-def nearest_neighbours(vectors: DataFrame, wanted: Column, k: int = 20, curves: int = CURVES,
-                       window: int = WINDOW) -> DataFrame:
+class _Best:
+    """The ``k`` best of all vectors seen so far for each of a block of queries."""
+
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int):
+        self._ids, self._queries = ids, queries
+        self._lengths = np.sqrt((queries ** 2).sum(axis=1))
+        self._scores = np.full((len(ids), k), -np.inf)
+        self._found = np.zeros((len(ids), k), np.int64)
+
+    def see(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        k = self._scores.shape[1]
+        # Matrix products round differently from sums over one pair, which decide.
+        slack = 1e-11 * self._lengths * np.sqrt((vectors ** 2).sum(axis=1).max())
+        for start in range(0, len(self._ids), 512):
+            part = slice(start, start + 512)
+            queries, best, found = self._queries[part], self._scores[part], self._found[part]
+            scores = queries @ vectors.T
+            least = best[:, -1]
+            if len(ids) > k and np.isinf(least).any():
+                least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k])
+            a, b = np.nonzero(scores >= (least - slack[part])[:, None])
+            exact = [(queries[a[i:i + _PAIRS]] * vectors[b[i:i + _PAIRS]]).sum(axis=1) for i in range(0, len(a), _PAIRS)]
+            row = np.concatenate((np.repeat(np.arange(len(queries)), k), a))
+            score, name = np.concatenate((best.ravel(), *exact)), np.concatenate((found.ravel(), ids[b]))
+            order = np.lexsort((name, -score, row))
+            row = row[order]
+            order = order[np.arange(len(row)) - np.searchsorted(row, np.arange(len(queries)))[row] < k]
+            best[:], found[:] = score[order].reshape(-1, k), name[order].reshape(-1, k)
+
+    def rows(self) -> pa.RecordBatch:
+        a, b = np.nonzero(self._scores > -np.inf)
+        return pa.record_batch({"class_id": self._ids[a], "vec_id": self._found[a, b], "score": self._scores[a, b]})
+
+
+def nearest_neighbours(vectors: DataFrame, wanted: Column, k: int = 20) -> DataFrame:
     """The ``k`` vectors with the largest inner product for every row of
     ``vectors`` (vec_id, embedding) that meets ``wanted``.
 
-    Returns query_id, rank, vec_id and score, ties to the smaller vec_id. A
-    query's candidates are all rows of other ids within a window around it on
-    any of the curves, so the result is approximate once the table is much
-    larger than a window. Vectors that are null, empty, all zero or hold null
+    Returns query_id, rank, vec_id and score, ties to the smaller vec_id. Every
+    query is compared with every row of another id, so none is missed however
+    large or crowded the table is; the work grows with queries times rows and
+    is dealt out in blocks of both. Vectors that are null, empty, all zero or hold null
     or non-finite components take no part, nor do those of another length
     than most. Repeated rows count once. Of equal vectors only the ``k`` + 1
     smallest ids can ever be returned, so only those are searched, and equal
     queries are searched once.
     """
-    spark = vectors.sparkSession
     fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = (vectors.filter(fine & F.exists("embedding", lambda x: x != 0))
               .select(F.col("vec_id").cast("long"), "embedding", wanted.alias("wanted"))
               .filter(F.col("vec_id").isNotNull()).distinct())
     length = F.size("embedding")
-    known = usable.groupBy(length.alias("size")).count().orderBy(F.desc("count"), "size").first()
-    schema = "query_id long, rank int, vec_id long, score double"
+    known = (usable.groupBy(length.alias("size")).agg(F.count("*").alias("count"), F.count_if("wanted"))
+             .orderBy(F.desc("count"), "size").first())
     if not known:
-        return spark.createDataFrame([], schema)
-    size, total = known
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    size, total, sought = known
     usable = usable.filter(length == size)
-    squares = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
-    radius = float(np.sqrt(usable.agg(F.max(squares)).first()[0]))
-    share = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, total // SAMPLE))) == 0
-    sample = usable.filter(share).select("embedding").toArrow()["embedding"].combine_chunks()
-    if not len(sample):
-        sample = usable.select("embedding").limit(1).toArrow()["embedding"].combine_chunks()
-    order = spark.sparkContext.broadcast(Curves(_matrix(sample, size), radius, curves))
+    groups, parts = 1 + sought * size // _HELD, max(_PARTS, total // _PART_ROWS)
 
     copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     candidates = usable.withColumn("copy", copy).filter(F.col("copy") <= k + 1)
     queries = usable.filter("wanted")
     classes = queries.groupBy("embedding").agg(F.min("vec_id").alias("class_id"))
-    rows = (candidates.select("vec_id", "embedding", F.lit(False).alias("sought"))
-            .unionAll(classes.select("class_id", "embedding", F.lit(True))))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for sought in (False, True):
-                own = batch.filter(pc.equal(batch.column("sought"), sought))
-                if own.num_rows:
-                    keys = order.value.keys(_matrix(own.column("embedding"), size), sought)
-                    for curve, key in enumerate(keys):
-                        yield pa.record_batch([pa.array(np.full(len(key), curve, np.int32)), pa.array(key), *own.columns],
-                                              names=["curve", "key", *own.schema.names])
+    group, part = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (groups, parts))
+    own_part = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts))
+    own_group = F.pmod(F.xxhash64("class_id"), F.lit(groups))
+    rows = (candidates.select("vec_id", "embedding", F.lit(False).alias("sought"), own_part.alias("part"), group.alias("group"))
+            .unionAll(classes.select("class_id", "embedding", F.lit(True), part.alias("part"), own_group.alias("group")))
+            .select((F.col("group") * parts + F.col("part")).alias("block"), "sought", "vec_id", "embedding"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if b.num_rows]
-        if held:
-            rows = pa.Table.from_batches(held)
-            for curve in np.unique(rows["curve"].to_numpy()):
-                yield from _window_hits(rows.filter(pc.equal(rows["curve"], int(curve))), size, k + 1, window)
-
-    kind = dict(usable.dtypes)["embedding"]
-    tasks = 1 + int(total) * curves // _ROWS
-    hits = (rows.mapInArrow(place, f"curve int, key long, vec_id long, embedding {kind}, sought boolean")
-            .repartitionByRange(tasks, "curve", "key").sortWithinPartitions("curve", "key", "sought", "vec_id")
-            .mapInArrow(search, "class_id long, vec_id long, score double")
-            .groupBy("class_id", "vec_id").agg(F.max("score").alias("score")))
+        block, asked, best = None, [], None
+        for batch in batches:
+            kind = batch.column("block").to_numpy() * 2 + ~batch.column("sought").to_numpy(zero_copy_only=False)
+            edges = np.flatnonzero(np.diff(kind, prepend=-1, append=-1))
+            for start, stop in zip(edges[:-1], edges[1:], strict=True):
+                own = batch.slice(start, stop - start)
+                ids, places = own.column("vec_id").to_numpy(), _matrix(own.column("embedding"), size)
+                if kind[start] // 2 != block:
+                    if best:
+                        yield best.rows()
+                    block, asked, best = kind[start] // 2, [], None
+                if kind[start] % 2 == 0:
+                    asked.append((ids, places))
+                elif asked:
+                    best = best or _Best(*map(np.concatenate, zip(*asked, strict=True)), k + 1)
+                    best.see(ids, places)
+        if best:
+            yield best.rows()
+
+    hits = (rows.repartitionByRange(groups * parts, "block").sortWithinPartitions("block", F.desc("sought"))
+            .mapInArrow(search, "class_id long, vec_id long, score double"))
     best = Window.partitionBy("class_id").orderBy(F.desc("score"), "vec_id")
     hits = hits.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k + 1)
     named = queries.join(classes, "embedding").select("class_id", F.col("vec_id").alias("query_id"))

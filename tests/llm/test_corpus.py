@@ -9,6 +9,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -123,6 +124,21 @@ def test_neighbours_equal_brute_force_within_one_window(spark):
     assert len(found) == 15
 
 
+def found_share(spark, vectors: np.ndarray) -> float:
+    """The share of the true 20 nearest that the search finds for every hundredth vector."""
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(table, F.col("vec_id") % 100 == 0).collect()}
+    scores = vectors[::100] @ vectors.T
+    scores[np.arange(len(scores)), np.arange(0, len(vectors), 100)] = -np.inf
+    nearest = np.argsort(-scores, axis=1)[:, :20]
+    return np.mean([(100 * q, v) in found for q, row in enumerate(nearest) for v in row.tolist()])
+
+
+def test_neighbours_in_a_large_table(spark):
+    vectors = np.random.default_rng(4).standard_normal((60_000, 64))
+    assert found_share(spark, vectors / np.linalg.norm(vectors, axis=1)[:, None]) == 1
+
+
 def test_shards_hold_sequences_at_their_slots(spark, rows, scratch):
     got = sorted(shards.write_token_shards(frame(spark, rows), tokenizer_file(), scratch, 64, per_shard=10).collect(),
                  key=lambda r: r.slot)
