@@ -139,6 +139,12 @@ def test_neighbours_in_a_large_table(spark):
     assert found_share(spark, vectors / np.linalg.norm(vectors, axis=1)[:, None]) == 1
 
 
+def test_neighbours_among_nearly_equal_vectors(spark):
+    draw = np.random.default_rng(5)
+    vectors = draw.standard_normal((1, 64)) + 1e-4 * draw.standard_normal((12_000, 64))
+    assert found_share(spark, vectors) == 1
+
+
 def test_shards_hold_sequences_at_their_slots(spark, rows, scratch):
     got = sorted(shards.write_token_shards(frame(spark, rows), tokenizer_file(), scratch, 64, per_shard=10).collect(),
                  key=lambda r: r.slot)
