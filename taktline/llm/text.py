@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pandas as pd
@@ -154,12 +154,21 @@ def _run_kinds() -> tuple[np.ndarray, np.ndarray]:
 _KINDS, _OTHER = _run_kinds()
 
 
-def runs_in_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+def _places(data: bytes, sought: bytes) -> Iterator[int]:
+    place = data.find(sought)
+    while place >= 0:
+        yield place
+        place = data.find(sought, place + 1)
+
+
+def runs_in_words(data: np.ndarray, offsets: np.ndarray, kept: Collection[bytes] = ()) -> tuple[np.ndarray, ...]:
     """Hash, start, stop, text number and plainness of the parts of words.
 
     Words made of ASCII and Latin-1 letters and ASCII punctuation are split
     into runs of letters and runs of punctuation, which are plain. A word
-    with digits, apostrophes or any other character stays whole.
+    with digits, apostrophes or any other character stays whole, and so does
+    one that holds any of the ``kept`` ASCII strings in upper or lower case.
+    Hashes ignore the case of A-Z, but not in words with a kept string.
     """
     found: list[tuple[np.ndarray, ...]] = []
     for i, j in blocks(offsets):
@@ -170,11 +179,17 @@ def runs_in_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ..
         word_start, word_stop = _edges(np.minimum(kinds, 1), own)
         odd = _OTHER[part]
         odd[1:] |= (part[:-1] == 0xC3) & ((part[1:] == 0x97) | (part[1:] == 0xB7))
+        folded = _LOWER[part]
+        content = folded.tobytes() if kept else b""
+        places = np.array([p for k in kept for p in _places(content, k.lower())], np.int64)
+        odd[places] = True
+        cased = np.unique(np.searchsorted(word_start, places, "right") - 1)
+        exact = spread(word_start[cased], (word_stop - word_start)[cased])
+        folded[exact] = part[exact]
         before = np.concatenate(([0], np.cumsum(odd)))
         whole = np.flatnonzero(before[word_stop] > before[word_start])
         kinds[spread(word_start[whole], (word_stop - word_start)[whole])] = 3
         start, stop = _edges(kinds, own)
-        folded = _LOWER[part]
         value = mix(PrefixHash.of_bytes(folded).span(start, stop) + (stop - start).astype(np.uint64))
         owner = _owners(own, start) + i
         found.append((value, start + offsets[i], stop + offsets[i], owner, kinds[start] < 3))

@@ -38,6 +38,8 @@ class ColumnEncoder:
     and of punctuation in them, each for itself. For those, a worker encodes
     each distinct run once and remembers its ids. Runs of plain Latin letters
     need no normalisation but lower case, so they skip the tokenizer's own.
+    Words that hold one of the tokenizer's added tokens, which have ids of
+    their own wherever they stand, are encoded whole.
     Other tokenizers encode the texts whole. Which kind a file holds is found
     by encoding a sample in either way.
     """
@@ -50,7 +52,10 @@ class ColumnEncoder:
         whole, _ = _ids(self._full, ["  Some wörds,\t(Été) \r\n\n12 can't!! \x0b\x0cÀB"])
         parts = [_ids(self._plain, ["Some", "wörds", ",", "(", "Été", ")"])[0],
                  _ids(self._full, ["12", "can't!!"])[0], _ids(self._plain, ["ÀB"])[0]]
-        self.by_word = np.array_equal(whole, np.concatenate(parts))
+        added = [t.content for t in self._full.get_added_tokens_decoder().values() if t.content]
+        self._added = [t.encode() for t in added]
+        self.by_word = (np.array_equal(whole, np.concatenate(parts))
+                        and all(t.isascii() and len(t.split()) == 1 and t == t.strip() for t in added))
         self._forget()
 
     def _forget(self) -> None:
@@ -78,7 +83,7 @@ class ColumnEncoder:
             texts = [raw[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             ids, counts = _ids(self._full, texts)
             return ids, np.concatenate(([0], np.cumsum(counts)))
-        value, start, stop, owner, plain = runs_in_words(data, offsets)
+        value, start, stop, owner, plain = runs_in_words(data, offsets, self._added)
         first, which = distinct(value)
         value, plain = value[first], plain[first]
         if len(self._known) > _KEPT:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -21,6 +22,8 @@ from taktline.llm.near_duplicates import near_duplicates
 from taktline.llm.neighbours import nearest_neighbours
 from taktline.llm.recompression import remove_repeated_words
 from taktline.llm.suffixes import remove_repeated_bytes
+from taktline.llm.text import text_bytes
+from taktline.llm.tokens import ColumnEncoder
 from tests.llm import brute_force
 
 DOCS = "doc_id long, text string, lang string, size int"
@@ -154,6 +157,15 @@ def test_shards_hold_sequences_at_their_slots(spark, rows, scratch):
     assert len(list(shards.read_slots(scratch, len(got) - 13))) == 13
 
 
+def test_added_tokens_inside_texts():
+    words = ["<|endoftext|>", "a<|endoftext|>b,", "<|ENDOFTEXT|>", "(<|startoftext|>)<|endoftext|>", "endoftext", "<|", "|>", "Été"]
+    rows = [" ".join(words), *words, *reversed(words), "x<|endof", "text|>", ""]
+    ids, ends = ColumnEncoder(tokenizer_file()).encode(*text_bytes(pa.array(rows)))
+    whole = Tokenizer.from_file(tokenizer_file())
+    assert [ids[a:b].tolist() for a, b in itertools.pairwise(ends)] == [
+        whole.encode(t, add_special_tokens=False).ids for t in rows]
+
+
 def test_held_out_accuracy(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     docs, labels = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("documents", "labels"))
