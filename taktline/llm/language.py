@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.llm.storage import stored
 from taktline.llm.text import distinct, hashed_words, mix, text_bytes
 
 UNDETERMINED = "und"
 ORDER = 4
-MAX_GRAMS = 2_000_000
+_BLOCK = 1 << 16
 _EDGE = 32  # stands for everything between words
 
 
@@ -120,14 +119,19 @@ class LanguageModels:
     def _calibrate(self, language: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> None:
         """The cross-entropy up to which a text counts as a language: what the
         nearest text has that is not of this language."""
-        surprise, n = self.surprise(grams), len(self.names)
-        cross = np.array([[np.average(surprise[language == a, b], weights=counts[language == a])
-                           for b in range(n)] for a in range(n)])
-        own = np.diag(cross).copy()
+        n = len(self.names)
+        cross, self.spread = np.empty((n, n)), np.empty(n)
+        for k in range(n):
+            places = np.flatnonzero(language == k)
+            total, own = np.zeros(n), []
+            for part in np.array_split(places, len(places) // _BLOCK + 1):
+                surprise = self.surprise(grams[part])
+                total += counts[part] @ surprise
+                own.append(surprise[:, k])
+            cross[k] = total / counts[places].sum()
+            self.spread[k] = np.sqrt(np.average((np.concatenate(own) - cross[k, k]) ** 2, weights=counts[places]))
         strange = self.surprise(np.zeros((1, self.order), np.uint32))
         self.limit = np.where(np.eye(n, dtype=bool), strange, cross).min(axis=0)
-        self.spread = np.array([np.sqrt(np.average((surprise[language == k, k] - own[k]) ** 2,
-                                                   weights=counts[language == k])) for k in range(n)])
 
     def judge(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Language number (-1 without letters), score and acceptance of each text.
@@ -179,27 +183,21 @@ def count_grams(texts: DataFrame, order: int = ORDER) -> DataFrame:
     return known.mapInArrow(count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def learn_languages(texts: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) -> LanguageModels | None:
+def learn_languages(texts: DataFrame, order: int = ORDER) -> LanguageModels | None:
     """Models of every language in ``texts`` (text, lang), counted over all rows.
 
-    A model that would hold more than ``max_grams`` sequences drops the
-    rarest, so its size has a bound however large the corpus. None without
-    any usable row.
+    Every character sequence counts, so no language loses any to a larger one;
+    the models grow with the number of distinct sequences. None without any
+    usable row.
     """
-    grams = stored(count_grams(texts, order))
-    size = F.floor(F.log2("n")).cast("int")
-    kept, least = 0, 0
-    for power, rows in sorted(grams.groupBy(size).count().collect(), reverse=True):
-        if kept + rows > max_grams:
-            least = 2 ** (power + 1)
-            break
-        kept += rows
-    table = grams.filter(F.col("n") >= least).toArrow()
+    table = count_grams(texts, order).toArrow()
     if not len(table):
         return None
-    names = sorted(set(table["lang"].to_pylist()))
-    language = np.array([names.index(x) for x in table["lang"].to_pylist()])
-    codes = np.frombuffer("".join(table["gram"].to_pylist()).encode("utf-32-le"), np.uint32)
+    spoken = table["lang"].combine_chunks().dictionary_encode()
+    found = spoken.dictionary.to_pylist()
+    names = sorted(found)
+    language = np.array([names.index(x) for x in found])[spoken.indices.to_numpy()]
+    codes = np.frombuffer(text_bytes(table["gram"])[0].tobytes().decode().encode("utf-32-le"), np.uint32)
     return LanguageModels(names, language, codes.reshape(-1, order), table["n"].to_numpy())
 
 

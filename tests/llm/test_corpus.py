@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from taktline.llm import archive, packing, shards
 from taktline.llm.contamination import find_items
 from taktline.llm.jobs import document_languages, document_quality, tokenizer_file
+from taktline.llm.language import identify_language, learn_languages
 from taktline.llm.near_duplicates import near_duplicates
 from taktline.llm.neighbours import nearest_neighbours
 from taktline.llm.recompression import remove_repeated_words
@@ -166,6 +167,16 @@ def test_added_tokens_inside_texts():
         whole.encode(t, add_special_tokens=False).ids for t in rows]
 
 
+def test_small_language_beside_a_large_one(spark):
+    letters = np.random.default_rng(6).integers(0x4E00, 0x9FA5, (220, 10_000)).astype(np.uint32)
+    small = "the quick brown fox jumps over a lazy dog"
+    rows = [(i, x.tobytes().decode("utf-32-le"), "large") for i, x in enumerate(letters)] + [(220, small, "small")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    models = learn_languages(docs)
+    assert models.names == ["large", "small"]
+    assert identify_language(docs.filter("doc_id = 220"), models).first().lang_pred == "small"
+
+
 def test_held_out_accuracy(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     docs, labels = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("documents", "labels"))
