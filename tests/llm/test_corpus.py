@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from taktline.llm import archive, packing, shards
+from taktline.llm import archive, neighbours, packing, shards
 from taktline.llm.contamination import find_items
 from taktline.llm.jobs import document_languages, document_quality, tokenizer_file
 from taktline.llm.language import identify_language, learn_languages
@@ -143,6 +143,11 @@ def test_neighbours_in_a_large_table(spark):
     assert found_share(spark, vectors / np.linalg.norm(vectors, axis=1)[:, None]) == 1
 
 
+def test_neighbours_across_blocks_of_queries(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_HELD", 512)
+    assert found_share(spark, np.random.default_rng(7).standard_normal((3000, 64))) == 1
+
+
 def test_neighbours_among_nearly_equal_vectors(spark):
     draw = np.random.default_rng(5)
     vectors = draw.standard_normal((1, 64)) + 1e-4 * draw.standard_normal((12_000, 64))
