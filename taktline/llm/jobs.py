@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from taktline.llm.archive import read_archives, write_archives
 from taktline.llm.contamination import find_items
+from taktline.llm.infill import fill_in_middle, original_text
 from taktline.llm.language import identify_language, learn_languages
 from taktline.llm.near_duplicates import near_duplicates
 from taktline.llm.neighbours import nearest_neighbours
@@ -109,3 +110,11 @@ def without_repeated_bytes(spark: SparkSession, base: str) -> DataFrame:
     earlier document holds."""
     return remove_repeated_bytes(_documents(spark, base)).select(
         "doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256")
+
+
+def infilled_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with digests of the
+    rearranged text and of the text rebuilt from it."""
+    return fill_in_middle(_documents(spark, base)).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(original_text(F.col("form"), F.col("output")), 256).alias("restored_sha256"))

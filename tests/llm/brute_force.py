@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable
 
@@ -44,3 +45,62 @@ def removed(rows: list[tuple[int, str | None]], units: Callable, length: int) ->
                 gone[i:i + length] = [True] * length
         out.append(gone)
     return out
+
+
+def infilled(doc: int, text: str | None) -> tuple:
+    """Lines, form, prefix and middle lengths and rearranged text of a document."""
+    text = text or ""
+    lines = re.findall(r"[^\n]*\n|[^\n]+", text)
+    digest = hashlib.sha256(f"7:{doc}".encode()).hexdigest()
+    one, two, _, order = (int(digest[i:i + 8], 16) for i in range(0, 32, 8))
+    if not text or any(mark in text for mark in ("<P>", "<S>", "<M>")):
+        return len(lines), "plain", None, None, text
+    a, b = sorted((one % (len(lines) + 1), two % (len(lines) + 1)))
+    prefix, middle, suffix = ("".join(x) for x in (lines[:a], lines[a:b], lines[b:]))
+    if order % 100 < 50:
+        return len(lines), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(lines), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
+
+
+def repair(rows: list[tuple[int | None, str, str]]) -> tuple:
+    """Counts, cost, edits and repaired transcript of a conversation whose
+    (turn, role, text) rows are in order, by trying all edits."""
+    faults, seen = [], set()
+    for _, role, text in rows:
+        visible = re.findall(r"[^\x20\x09-\x0D]", text)
+        faults.append("blank" if not visible else "duplicate" if (role, text) in seen
+                      else "truncated" if visible[-1] not in ".!?" else "")
+        seen.add((role, text))
+    # Cheapest way to every list of role initials, told apart by their grammar alone.
+    follows = {("", "s"): "s", ("", "u"): "u", ("s", "u"): "u", ("u", "a"): "a", ("a", "u"): "u"}
+    names = {"u": "user", "a": "assistant"}
+    ways: dict[str, tuple] = {"": (0, "", ())}
+
+    def offer(into: dict, state: str | None, way: tuple) -> None:
+        if state is not None and (state not in into or way[:2] < into[state][:2]):
+            into[state] = way
+
+    def insert() -> None:
+        for _ in range(3):
+            for state, (cost, edits, out) in list(ways.items()):
+                for role, name in names.items():
+                    offer(ways, follows.get((state, role)), (cost + 5, edits + "I", (*out, f"{name}:")))
+
+    for (_, role, text), fault in zip(rows, faults, strict=True):
+        insert()
+        new: dict[str, tuple] = {}
+        for state, (cost, edits, out) in ways.items():
+            offer(new, state, (cost + 2, edits + "D", out))
+            if fault in ("blank", "duplicate"):
+                continue
+            cost += 5 * (fault == "truncated")
+            offer(new, follows.get((state, role[:1])), (cost, edits + "K", (*out, f"{role}:{text}")))
+            for initial, name in names.items():
+                offer(new, follows.get((state, initial)), (cost + 1, edits + "R", (*out, f"{name}:{text}")))
+        ways = new
+    insert()
+    cost, edits, out = min((w for state, w in ways.items() if state in ("", "a")), key=lambda w: w[:2])
+    turns = {turn for turn, _, _ in rows if turn is not None}
+    pairs = [a[1][:1] + b[1][:1] for a, b in zip(rows, rows[1:])]
+    return (max(turns) - min(turns) + 1 - len(turns) if turns else 0, *map(faults.count, ("blank", "duplicate", "truncated")),
+            sum(p not in ("su", "ua", "au") for p in pairs), cost, edits, hashlib.sha256("\n".join(out).encode()).hexdigest())
