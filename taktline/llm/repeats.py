@@ -100,9 +100,11 @@ class _Group:
     def shared(self, marks: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Distinct marks of runs, and which of them several documents hold."""
         docs = self.docs[owner]
+        if not len(marks):
+            return marks, np.empty(0, bool)
         order = np.lexsort((docs, marks))
         marks, docs = marks[order], docs[order]
-        first = np.flatnonzero(np.concatenate(([True], marks[1:] != marks[:-1]))) if len(marks) else np.empty(0, int)
+        first = np.flatnonzero(np.concatenate(([True], marks[1:] != marks[:-1])))
         last = np.append(first[1:], len(marks)) - 1
         return marks[first], docs[first] != docs[last]
 

@@ -76,6 +76,13 @@ def test_repeats_equal_brute_force(spark, rows, remove, units, join):
     assert got[0].size == 1
 
 
+@pytest.mark.parametrize("remove", [remove_repeated_words, remove_repeated_bytes])
+@pytest.mark.parametrize("long", [0, 1])
+def test_texts_shorter_than_a_window_stay(spark, remove, long):
+    rows = [(i, f"short {i}") for i in range(3000)] + [(3000 + i, "long text " * 40) for i in range(long)]
+    assert remove(frame(spark, rows)).filter("n_removed > 0").isEmpty()
+
+
 def test_packing_holds_every_token_once(spark, rows):
     encoder = Tokenizer.from_file(tokenizer_file())
     got = packing.best_fit_packing(frame(spark, rows), tokenizer_file(), capacity=100).collect()
