@@ -53,7 +53,7 @@ def test_approx_uph_quantiles_rank_error(spark, sf001):
 def test_reason_pareto_matches_counts(spark, sf001):
     reasons = jobs.downtime_reasons(spark, sf001).toPandas()
     reasons["month"] = pd.to_datetime(reasons.work_date).dt.to_period("M").dt.to_timestamp().dt.date
-    counts = (reasons.drop_duplicates(["plant", "dept", "month", "category", "upload_id", "row_no"])
+    counts = (reasons.drop_duplicates(["plant", "dept", "work_date", "category", "upload_id", "row_no"])
               .groupby(["plant", "dept", "month", "category"]).size().rename("n_runs").reset_index())
     counts = counts.sort_values(["plant", "dept", "month", "n_runs", "category"],
                                 ascending=[True, True, True, False, True])
