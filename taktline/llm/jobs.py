@@ -15,6 +15,7 @@ from taktline.llm.language import identify_language, learn_languages
 from taktline.llm.near_duplicates import near_duplicates
 from taktline.llm.neighbours import nearest_neighbours
 from taktline.llm.packing import best_fit_packing
+from taktline.llm.private_data import KINDS, find_private_data, learn_judge, listed, number_of
 from taktline.llm.quality import learn_quality, score_quality
 from taktline.llm.recompression import remove_repeated_words
 from taktline.llm.shards import write_token_shards
@@ -118,3 +119,13 @@ def infilled_documents(spark: SparkSession, base: str) -> DataFrame:
     return fill_in_middle(_documents(spark, base)).select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
         F.sha2(original_text(F.col("form"), F.col("output")), 256).alias("restored_sha256"))
+
+
+def private_data(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data in every document: how many spans of each kind the rules
+    confirm, their digest, and all spans found."""
+    docs = _documents(spark, base)
+    found = find_private_data(docs, learn_judge(docs))
+    return found.select(
+        "doc_id", *(number_of(F.col("base"), kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

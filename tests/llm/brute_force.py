@@ -104,3 +104,21 @@ def repair(rows: list[tuple[int | None, str, str]]) -> tuple:
     pairs = [a[1][:1] + b[1][:1] for a, b in zip(rows, rows[1:])]
     return (max(turns) - min(turns) + 1 - len(turns) if turns else 0, *map(faults.count, ("blank", "duplicate", "truncated")),
             sum(p not in ("su", "ua", "au") for p in pairs), cost, edits, hashlib.sha256("\n".join(out).encode()).hexdigest())
+
+
+def _luhn(digits: str) -> bool:
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(v - 9 * (v > 9) for v in doubled) % 10 == 0
+
+
+def private_data(text: str | None) -> list[str]:
+    """Spans of personal data that follow the strict rules."""
+    found = []
+    for kind, pattern, check in (
+            ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m, d: True),
+            ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m, d: all(int(x) <= 255 for x in m.split("."))),
+            ("card", r"[0-9]([\x20-]?[0-9])+", lambda m, d: 13 <= len(d) <= 19 and _luhn(d)),
+            ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m, d: 9 <= len(d) <= 15)):
+        found += [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text or "")
+                  if check(m[0], re.sub("[^0-9]", "", m[0]))]
+    return found
