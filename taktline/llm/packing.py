@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktline.llm.storage import stored
-from taktline.llm.text import blocks, text_bytes
+from taktline.llm.text import ENCODED, blocks, text_bytes
 from taktline.llm.tokens import load_encoder
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -31,7 +31,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
         encoder = load_encoder(tokenizer)
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
-            for i, j in blocks(offsets, 32 << 20):
+            for i, j in blocks(offsets, ENCODED):
                 ids, ends = encoder.encode(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
                 rows: list[tuple[int, int, int, int, int]] = []
                 names = batch.column("doc_id").slice(i, j - i).to_pylist()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktline.llm.storage import stored
-from taktline.llm.text import blocks, mix, text_bytes
+from taktline.llm.text import ENCODED, blocks, mix, text_bytes
 from taktline.llm.tokens import load_encoder
 
 PER_SHARD = 1 << 16
@@ -65,7 +65,7 @@ def write_token_shards(docs: DataFrame, tokenizer: str, folder: str, stride: int
     def sequences(batch: pa.RecordBatch) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
         encoder = load_encoder(tokenizer)
         data, offsets = text_bytes(batch.column("text"))
-        for i, j in blocks(offsets, 32 << 20):
+        for i, j in blocks(offsets, ENCODED):
             ids, ends = encoder.encode(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
             yield batch.column("doc_id").slice(i, j - i).to_pylist(), ids, ends
 

@@ -10,6 +10,8 @@ import pyarrow as pa
 
 # Bytes looked at together; bounds the memory of byte-level arrays.
 BLOCK = 4 << 20
+# Bytes tokenised together; every one costs about a hundred bytes of memory.
+ENCODED = 2 << 20
 
 _SPACES = np.zeros(256, bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
