@@ -140,7 +140,7 @@ def write_token_shards(docs: DataFrame, tokenizer: str, folder: str, stride: int
 
     shards = max(1, -(-total // per_shard))
     placed = rows.mapInArrow(place, "doc_id long, piece int, length long, slot long, ids binary")
-    return stored(placed.repartitionByRange(shards, F.floor(F.col("slot") / per_shard)).sortWithinPartitions("slot")
+    return stored(placed.repartitionById(shards, F.floor(F.col("slot") / per_shard).cast("int")).sortWithinPartitions("slot")
                   .mapInArrow(write, "doc_id long, piece int, length long, ids_crc32 long, slot long, "
                                      "shard long, byte_offset long"))
 
