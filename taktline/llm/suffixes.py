@@ -49,7 +49,7 @@ class SuffixWindows:
         """Whether suffix ``a`` sorts before suffix ``b``, or is as good when ``equal``."""
         common = self._common(a, b)
         last = np.minimum(common, self._length - 1)
-        return np.where(common == self._length, equal, self._data[a + last] < self._data[b + last])
+        return np.where(common == self._length, equal, self._held[a + last] < self._held[b + last])
 
     def _sorted(self, starts: np.ndarray) -> np.ndarray:
         """The suffixes in order: by their first sixteen bytes, then by merging
@@ -88,13 +88,19 @@ class SuffixWindows:
         share the hashes of the first of them."""
         if not len(starts):
             return np.empty(0, np.uint64), np.empty(0, np.uint64)
+        # Only stretches that hold these windows are looked at, end to end.
+        gaps = np.flatnonzero(np.diff(starts) > self._length) + 1
+        begin, end = starts[np.append(0, gaps)], starts[np.append(gaps, len(starts)) - 1] + self._length
+        self._held = np.concatenate([self._data[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)])
+        sizes = end - begin
+        windows = np.diff(np.concatenate(([0], gaps, [len(starts)])))
+        starts = starts - np.repeat(begin - np.cumsum(sizes) + sizes, windows)
         # Every eight consecutive bytes as one number that sorts as they do.
-        data = np.ascontiguousarray(self._data)
-        self._eights = np.ndarray(len(data) - 7, ">u8", data, strides=(1,))
-        self._hash = PrefixHash.of_bytes(data)
-        places = np.arange(len(self._data) - self._length + 1)
+        self._eights = np.ndarray(len(self._held) - 7, ">u8", self._held, strides=(1,))
+        self._hash = PrefixHash.of_bytes(self._held)
+        places = np.arange(len(self._held) - self._length + 1)
         self._whole = self._hash.span(places, places + self._length)
-        ordered = self._sorted(np.asarray(starts).copy())
+        ordered = self._sorted(starts.copy())
         same = np.concatenate(([False], self._common(ordered[1:], ordered[:-1]) == self._length))
         check = np.flatnonzero(same)
         for i in (*range(0, self._length - 7, 8), self._length - 8):
@@ -102,7 +108,7 @@ class SuffixWindows:
         first = np.flatnonzero(~same)
         head = ordered[first]
         one = mix(self._whole[head])
-        other = PrefixHash(mix(self._data.astype(np.uint64))).span(head, head + self._length)
+        other = PrefixHash(mix(self._held.astype(np.uint64))).span(head, head + self._length)
         lengths = np.diff(np.append(first, len(ordered)))
         place = np.searchsorted(starts, ordered)
         names = [np.empty(len(starts), np.uint64) for _ in range(2)]
