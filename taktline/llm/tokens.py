@@ -69,11 +69,13 @@ class ColumnEncoder:
             own = np.flatnonzero(chosen)
             ids, counts = _ids(tokenizer, [texts[i] for i in own])
             begins = np.cumsum(counts) - counts + len(self._stock)
-            known = np.concatenate((self._known, values[own]))
-            order = np.argsort(known)
-            self._known = known[order]
-            self._begin = np.concatenate((self._begin, begins))[order]
-            self._count = np.concatenate((self._count, counts))[order]
+            # Few are new in a block, so they are put between those known, which
+            # stay in order without sorting them again.
+            order = np.argsort(values[own])
+            places = np.searchsorted(self._known, values[own][order])
+            self._known = np.insert(self._known, places, values[own][order])
+            self._begin = np.insert(self._begin, places, begins[order])
+            self._count = np.insert(self._count, places, counts[order])
             self._stock = np.concatenate((self._stock, ids))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
