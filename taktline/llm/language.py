@@ -16,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.llm.text import distinct, hashed_words, mix, text_bytes
+from taktline.llm.text import blocks, distinct, hashed_words, mix, text_bytes
 
 UNDETERMINED = "und"
 ORDER = 4
 _BLOCK = 1 << 16
+# Bytes of text whose words are held at once.
+_TEXTS = 8 << 20
 _EDGE = 32  # stands for everything between words
 
 
@@ -140,6 +142,10 @@ class LanguageModels:
         square root of the length since neighbouring characters depend on each
         other.
         """
+        parts = [self._judge(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]) for i, j in blocks(offsets, _TEXTS)]
+        return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+
+    def _judge(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         texts = len(offsets) - 1
         value, start, stop, owner = hashed_words(data, offsets)
         first, which = distinct(value)
@@ -164,20 +170,25 @@ def count_grams(texts: DataFrame, order: int = ORDER) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
-            value, start, stop, owner = hashed_words(data, offsets)
-            raw, spoken = data.tobytes(), batch.column("lang").dictionary_encode()
-            language = spoken.indices.to_numpy()[owner]
-            for k, name in enumerate(spoken.dictionary.to_pylist()):
-                own = np.flatnonzero(language == k)
-                first, which = distinct(value[own])
-                words = [raw[a:b].decode() for a, b in zip(start[own[first]], stop[own[first]], strict=True)]
-                grams, word = _grams(words, order)
-                seen, event = distinct(_keys(grams))
-                n = np.bincount(event, np.bincount(which, minlength=len(words))[word], len(seen))
-                joined = grams[seen].tobytes().decode("utf-32-le")
-                yield pa.record_batch({"lang": pa.array([name] * len(seen), pa.string()),
-                                       "gram": pa.array([joined[i:i + order] for i in range(0, len(joined), order)], pa.string()),
-                                       "n": pa.array(n.astype(np.int64))})
+            spoken = batch.column("lang").dictionary_encode()
+            for i, j in blocks(offsets, _TEXTS):
+                part = data[offsets[i]:offsets[j]]
+                value, start, stop, owner = hashed_words(part, offsets[i:j + 1] - offsets[i])
+                raw, language = part.tobytes(), spoken.indices.to_numpy()[i:j][owner]
+                for k, name in enumerate(spoken.dictionary.to_pylist()):
+                    own = np.flatnonzero(language == k)
+                    if not len(own):
+                        continue
+                    first, which = distinct(value[own])
+                    words = [raw[a:b].decode() for a, b in zip(start[own[first]], stop[own[first]], strict=True)]
+                    grams, word = _grams(words, order)
+                    seen, event = distinct(_keys(grams))
+                    n = np.bincount(event, np.bincount(which, minlength=len(words))[word], len(seen))
+                    joined = grams[seen].tobytes().decode("utf-32-le")
+                    yield pa.record_batch({"lang": pa.array([name] * len(seen), pa.string()),
+                                           "gram": pa.array([joined[i:i + order] for i in range(0, len(joined), order)],
+                                                            pa.string()),
+                                           "n": pa.array(n.astype(np.int64))})
 
     known = texts.select("text", "lang").dropna()
     return known.mapInArrow(count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
