@@ -88,8 +88,14 @@ def assy_block_notes(workbooks: DataFrame, assy_rows: DataFrame) -> DataFrame:
 
 
 def load_runs_assy(workbooks: DataFrame, assy_rows: DataFrame) -> DataFrame:
-    """Cleaned ASSY runs: one per block whose output is neither null nor 0."""
-    blocks = collapse_blocks(label_blocks(current_assy_rows(workbooks, assy_rows)))
+    """Cleaned ASSY runs of the current uploads."""
+    return clean_assy_runs(current_assy_rows(workbooks, assy_rows)).select(*ASSY_COLUMNS)
+
+
+def clean_assy_runs(rows: DataFrame) -> DataFrame:
+    """Dated sheet rows as cleaned runs, one per block whose output is neither
+    null nor 0, with the sheet's own clock texts."""
+    blocks = collapse_blocks(label_blocks(rows))
     qty = F.col("head.actual_qty")
     kept = blocks.filter(qty.isNotNull() & (qty != 0) & F.col("work_date").isNotNull())
     order = work_order_text(F.col("head.work_order"), "ASSY")
@@ -102,7 +108,8 @@ def load_runs_assy(workbooks: DataFrame, assy_rows: DataFrame) -> DataFrame:
         *[adaptive_round(F.col(f"head.{c}")).alias(c)
           for c in ("actual_qty", "input_hours", "actual_uph", "line_off")],
         *[f"{k}_notes" for k in NOTE_KINDS],
-        order_class(order).alias("order_class"), problem.alias("problem"))
+        order_class(order).alias("order_class"), problem.alias("problem"),
+        F.col("head.start_time").alias("start_clock"), F.col("head.end_time").alias("end_clock"))
 
 
 def assy_layout_check(workbooks: DataFrame, assy_rows: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def drop_reason(any_line_header: bool = False) -> Column:
 
 def clean_runs(rows: DataFrame) -> DataFrame:
     """Kept SMT/EOL day-sheet rows as cleaned runs, each by its department's
-    rules."""
+    rules, with the sheet's own reason and clock texts."""
     kept = rows.filter(drop_reason() == "kept").filter(F.col("work_date").isNotNull())
     text = F.col("reason_text")
     cleaned = kept.select(
@@ -82,6 +82,7 @@ def clean_runs(rows: DataFrame) -> DataFrame:
         "model",
         normalize_clock(F.col("start_time")).alias("start_time"),
         normalize_clock(F.col("end_time")).alias("end_time"),
+        F.col("start_time").alias("start_clock"), F.col("end_time").alias("end_clock"),
         *[adaptive_round(F.col(c)).alias(c) for c in ROUNDED],
         _by_dept(lambda d: display_reasons(text, d)).alias("reasons"),
         _by_dept(lambda d: has_reason(text, d)).alias("problem"),
@@ -89,7 +90,8 @@ def clean_runs(rows: DataFrame) -> DataFrame:
     return cleaned.select(
         *RUN_COLUMNS[:15], "reasons",
         order_class(F.col("work_order")).alias("order_class"),
-        (F.col("efficiency") < 1).alias("below_target"), "problem", "reason_text")
+        (F.col("efficiency") < 1).alias("below_target"), "problem", "reason_text",
+        "start_clock", "end_clock")
 
 
 def load_runs(workbooks: DataFrame, run_rows: DataFrame, dept: str) -> DataFrame:

@@ -11,8 +11,8 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taktline.operators import (assy, forecast, labor, production, revisions, runs, stations,
-                                summary)
+from taktline.operators import (assy, forecast, handovers, labor, production, regression, revisions,
+                                runs, stations, summary)
 from taktline.plans.formatting import format_weekly_kpis
 from taktline.sources import labor_pages, uploads
 from taktline.sources.tables import Tables
@@ -75,6 +75,11 @@ def week_ranges(spark: SparkSession, base: str) -> DataFrame:
     return summary.week_ranges(_daily(Tables(spark, base))).drop("month")
 
 
+def loss_efficiency_effects(spark: SparkSession, base: str) -> DataFrame:
+    """How strongly each kind of lost time lowers a department's efficiency."""
+    return regression.loss_efficiency_effects(_daily(Tables(spark, base)))
+
+
 def weekly_time_budget(spark: SparkSession, base: str) -> DataFrame:
     """Loss categories summed over each working week range."""
     return summary.weekly_time_budget(_daily(Tables(spark, base)))
@@ -263,6 +268,13 @@ def export_report(spark: SparkSession, base: str) -> DataFrame:
     return production.export_rows(_all_runs(Tables(spark, base)))
 
 
+def shift_handover_losses(spark: SparkSession, base: str) -> DataFrame:
+    """Minutes each line stands still around every shift change."""
+    t = Tables(spark, base)
+    return handovers.shift_handover_losses(handovers.timed_runs(t.workbooks, t.run_rows, t.assy_rows),
+                                           handovers.shift_changes(t.shift_calendar))
+
+
 # Labor ------------------------------------------------------------------
 
 def extract_labor_day_rows(spark: SparkSession, base: str) -> DataFrame:

@@ -21,7 +21,8 @@ SUMMARY_MEASURES = tuple(_MEASURES)
 
 def _fields(spec: str) -> list[T.StructField]:
     types = {"bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(),
-             "double": T.DoubleType(), "timestamp": T.TimestampType(), "date": T.DateType()}
+             "double": T.DoubleType(), "timestamp": T.TimestampType(), "date": T.DateType(),
+             "binary": T.BinaryType()}
     out = []
     for part in spec.split(","):
         name, typ = part.split()
@@ -59,6 +60,12 @@ SCHEMAS: dict[str, T.StructType] = {
     "machine_states": T.StructType(_fields(
         "event_id bigint, plant string, station string, machine string, state string, "
         "work_order string, start_ts timestamp, duration_min double, arrival_ts timestamp")),
+    "shift_calendar": T.StructType(_fields(
+        "shift_id bigint, plant string, dept string, shift string, start_ts timestamp, "
+        "end_ts timestamp, handover_min double")),
+    "workbook_files": T.StructType(_fields(
+        "file_id bigint, plant string, dept string, year int, month int, file_name string, "
+        "received_at timestamp, content binary")),
 }
 
 

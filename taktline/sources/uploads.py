@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taktline.functions.dates import utc_date
@@ -42,11 +42,14 @@ def current_upload_ids(workbooks: DataFrame, dept: str | None = None) -> DataFra
             .filter("_rank = 1").select("upload_id", *MONTH_KEY))
 
 
+def file_extension(name: Column) -> Column:
+    """The lower-cased text after a file name's last dot, or an empty text."""
+    return F.when(F.instr(name, ".") > 0, F.lower(F.substring_index(name, ".", -1))).otherwise(F.lit(""))
+
+
 def upload_format_check(workbooks: DataFrame) -> DataFrame:
     """Reader format per upload from its file extension; unknown ones rejected."""
-    name = F.col("file_name")
-    ext = F.when(F.instr(name, ".") > 0,
-                 F.lower(F.substring_index(name, ".", -1))).otherwise(F.lit(""))
+    ext = file_extension(F.col("file_name"))
     fmt = F.lit(None).cast("string")
     for key, value in READER_FORMATS.items():
         fmt = F.when(ext == key, F.lit(value)).otherwise(fmt)
