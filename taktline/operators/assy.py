@@ -19,9 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taktline.functions.dates import sheet_date
 from taktline.functions.text import (adaptive_round, integer_text, normalize_clock, order_class,
                                      work_order_text)
+from taktline.operators.runs import sheet_rows_of
 from taktline.profiles import LINE_HEADER, SHIFT_HEADER
 from taktline.sources.uploads import current_upload_ids
 
@@ -37,9 +37,7 @@ ASSY_COLUMNS = ["plant", "dept", "work_date", "upload_id", "block_id", "shift",
 
 
 def current_assy_rows(workbooks: DataFrame, assy_rows: DataFrame) -> DataFrame:
-    current = current_upload_ids(workbooks, "ASSY")
-    return (assy_rows.join(current, "upload_id")
-            .withColumn("work_date", sheet_date(F.col("year"), F.col("month"), F.col("sheet"))))
+    return sheet_rows_of(current_upload_ids(workbooks, "ASSY"), assy_rows)
 
 
 def label_blocks(rows: DataFrame) -> DataFrame:

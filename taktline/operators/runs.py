@@ -35,8 +35,12 @@ def current_sheet_rows(workbooks: DataFrame, run_rows: DataFrame,
                        depts: tuple[str, ...] = SHEET_DEPTS) -> DataFrame:
     """Day-sheet rows of the current uploads of ``depts`` with plant, dept
     and ``work_date`` (the sheet's day in the workbook's month)."""
-    current = current_upload_ids(workbooks).filter(F.col("dept").isin(*depts))
-    return (run_rows.join(current, "upload_id")
+    return sheet_rows_of(current_upload_ids(workbooks).filter(F.col("dept").isin(*depts)), run_rows)
+
+
+def sheet_rows_of(uploads: DataFrame, run_rows: DataFrame) -> DataFrame:
+    """Day-sheet rows of ``uploads`` (upload_id, plant, dept, year, month), dated."""
+    return (run_rows.join(uploads, "upload_id")
             .withColumn("work_date", sheet_date(F.col("year"), F.col("month"), F.col("sheet"))))
 
 

@@ -137,17 +137,18 @@ def test_load_tables_writes_and_reloads_only_recent_months(spark, sf001, scratch
     import datetime as dt
 
     from taktline.plans.load import load_tables
+    from taktline.sources.loads import read_months
     out = os.path.join(scratch, "tables")
     load_tables(spark, sf001, out)
-    daily = spark.read.parquet(f"{out}/daily_summary")
+    daily = read_months(spark, f"{out}/daily_summary")
     assert daily.count() == jobs.load_daily_summary(spark, sf001).count()
-    runs = spark.read.parquet(f"{out}/runs")
+    runs = read_months(spark, f"{out}/runs")
     assert runs.count() == jobs.export_report(spark, sf001).count()
-    assert spark.read.parquet(f"{out}/labor_day").count() == \
+    assert read_months(spark, f"{out}/labor_day").count() == \
         jobs.extract_labor_day_rows(spark, sf001).count()
     before = {tuple(r) for r in daily.collect()}
     # Reloading with a cut-off rewrites only the months uploaded after it,
     # and leaves the table's content the same.
     load_tables(spark, sf001, out, since=dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc))
-    after = {tuple(r) for r in spark.read.parquet(f"{out}/daily_summary").collect()}
+    after = {tuple(r) for r in read_months(spark, f"{out}/daily_summary").collect()}
     assert after == before
