@@ -20,9 +20,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from taktline.functions.dates import utc_date
 from taktline.operators import stations
-from taktline.operators.summary import daily_rows_of, summary_rows_of
+from taktline.operators.summary import daily_rows_of, daily_summary, summary_rows_of
 from taktline.session import shared_dir
 from taktline.sources import labor_pages
 from taktline.sources.sinks import write_partitioned
@@ -40,7 +39,7 @@ LABOR_PARTITIONS = ["dept", "month", "plant"]
 
 # Version of the stream tables' layout; a job resumes only from state
 # written with the same layout.
-STATE_LAYOUT = "v5"
+STATE_LAYOUT = "v6"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str,
@@ -102,12 +101,11 @@ def run_workbook_refresh(spark: SparkSession, uploads: DataFrame, summary_rows:
     _run(uploads.writeStream.foreachBatch(_cached(apply)), f"{root}/_checkpoint")
 
 
-def refreshed_daily(spark: SparkSession, root: str) -> DataFrame:
+def refreshed_daily(spark: SparkSession, root: str) -> DataFrame | None:
     """The daily table kept by :func:`run_workbook_refresh`: rows of the
-    current upload of each department-month."""
-    daily = read_upserted(spark, f"{root}/daily")
-    current = read_upserted(spark, f"{root}/uploads").select("upload_id")
-    return daily.join(current, "upload_id", "left_semi")
+    current upload of each department-month. None before the first upload."""
+    daily, uploads = (read_upserted(spark, f"{root}/{name}") for name in ("daily", "uploads"))
+    return None if daily is None else daily.join(uploads.select("upload_id"), "upload_id", "left_semi")
 
 
 # Labor page ingest --------------------------------------------------------
@@ -164,27 +162,43 @@ def _land_events(spark: SparkSession, events: DataFrame, path: str, by: list[str
 
 
 def run_state_distribution(spark: SparkSession, events: DataFrame, root: str,
-                           late_hours: int = 24) -> None:
+                           late_hours: int = 24, disorder: str = "1 day") -> None:
     """Daily state minutes per plant, station and state from the event stream.
 
     Late events (arrived more than ``late_hours`` after they ended) go to
-    ``<root>/quarantine``. All others land once in ``<root>/events``, however
-    long ago they started, and the days they touch are summed anew into
-    ``<root>/daily``.
+    ``<root>/quarantine``. All others count, however long ago they started:
+    the watermark follows their arrival, which may be out of order by up to
+    ``disorder``. State holds the events and sums of the last arrival days only.
+    Each micro-batch writes the sums that it changed to ``<root>/sums``, one
+    folder per batch; see :func:`state_distribution`.
     """
+    events = stations.normalize_events(events)
+    late = late_events(events, late_hours)
+    _run(events.filter(late).writeStream.format("parquet").option("path", f"{root}/quarantine"),
+         f"{root}/_quarantine_checkpoint")
+    # Copies of an event are identical, so they share their time of arrival.
+    sums = (events.filter(~late).withWatermark("arrival_ts", disorder)
+            .dropDuplicates(["event_id", "arrival_ts"])
+            .groupBy(F.window("arrival_ts", "1 day").alias("arrived"), *stations.STATE_KEY, "day", "state")
+            .agg(F.sum("duration_min").alias("minutes"), F.count(F.lit(1)).alias("n_events")))
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        normalized = stations.normalize_events(batch)
-        late = late_events(normalized, late_hours)
-        write_partitioned(normalized.filter(late).withColumn("batch_id", F.lit(batch_id)),
-                          f"{root}/quarantine", ["batch_id"])
-        on_time = normalized.filter(~late)
-        _land_events(spark, on_time, f"{root}/events", ["day"])
-        landed = read_if_exists(spark, f"{root}/events")
-        if landed is not None:
-            touched = landed.join(on_time.select("day").distinct(), "day", "left_semi")
-            write_partitioned(stations.state_minutes(touched), f"{root}/daily", ["day"])
+        write_partitioned(batch.withColumns({"arrived": F.col("arrived.start"), "batch_id": F.lit(batch_id)}),
+                          f"{root}/sums", ["batch_id"])
 
-    _run(events.writeStream.foreachBatch(_cached(apply)), f"{root}/_checkpoint")
+    _run(sums.writeStream.outputMode("update").foreachBatch(apply), f"{root}/_checkpoint")
+
+
+def state_distribution(spark: SparkSession, root: str) -> DataFrame | None:
+    """The daily minutes kept by :func:`run_state_distribution`: the latest sums
+    of each arrival day, added up. None before the first event."""
+    sums = read_if_exists(spark, f"{root}/sums")
+    if sums is None:
+        return None
+    key = [*stations.STATE_KEY, "day", "state"]
+    latest = sums.groupBy("arrived", *key).agg(F.max_by(F.struct("minutes", "n_events"), "batch_id").alias("last"))
+    return latest.groupBy(*key).agg(F.coalesce(F.sum("last.minutes"), F.lit(0.0)).alias("minutes"),
+                                    F.sum("last.n_events").alias("n_events"))
 
 
 def run_machine_state_ingest(spark: SparkSession, events: DataFrame, root: str) -> None:
@@ -245,9 +259,11 @@ def stream_workbook_refresh(spark: SparkSession, base: str) -> DataFrame:
     root = state_root(spark, "workbook_refresh", base)
     run_workbook_refresh(spark, table_stream(spark, base, "workbooks"),
                          read_table(spark, base, "summary_rows"), root)
-    return refreshed_daily(spark, root).select(
-        "plant", "dept", "work_date", "upload_id", "is_workday", "planned_hours",
-        "actual_qty", "target_qty")
+    daily = refreshed_daily(spark, root)
+    if daily is None:
+        daily = daily_summary(read_table(spark, base, "workbooks"), read_table(spark, base, "summary_rows")).limit(0)
+    return daily.select("plant", "dept", "work_date", "upload_id", "is_workday", "planned_hours",
+                        "actual_qty", "target_qty")
 
 
 def stream_labor_page_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -265,16 +281,20 @@ def stream_state_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Daily state minutes maintained from the machine event stream."""
     root = state_root(spark, "state_distribution", base)
     run_state_distribution(spark, table_stream(spark, base, "machine_states"), root)
-    return spark.read.parquet(f"{root}/daily").select(
-        "plant", "station", "day", "state",
-        "minutes", "n_events")
+    daily = state_distribution(spark, root)
+    if daily is None:
+        daily = stations.state_distribution_daily(read_table(spark, base, "machine_states")).limit(0)
+    return daily.select("plant", "station", "day", "state", "minutes", "n_events")
 
 
 def machine_state_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Clean machine event table landed from the event stream."""
     root = state_root(spark, "machine_state_ingest", base)
     run_machine_state_ingest(spark, table_stream(spark, base, "machine_states"), root)
-    return spark.read.parquet(f"{root}/events").select(
+    landed = read_if_exists(spark, f"{root}/events")
+    if landed is None:
+        landed = stations.unique_events(read_table(spark, base, "machine_states")).limit(0)
+    return landed.select(
         "event_id", "plant", "station", "machine", "state", "work_order", "start_ts",
         "duration_min", "arrival_ts", F.col("day").cast("date").alias("day"))
 
@@ -284,6 +304,8 @@ def stream_station_performance(spark: SparkSession, base: str) -> DataFrame:
     root = state_root(spark, "station_performance", base)
     run_station_performance(spark, table_stream(spark, base, "station_runs"), root)
     running = read_upserted(spark, f"{root}/running")
+    if running is None:
+        running = stations.running_performance(read_table(spark, base, "station_runs")).limit(0)
     target = F.coalesce("target_qty", F.lit(0)).cast("long")
     output = F.coalesce("output", F.lit(0)).cast("long")
     return running.select(

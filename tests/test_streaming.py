@@ -100,15 +100,39 @@ def test_state_distribution_stream_equals_batch_over_on_time_events(spark, sf001
     on_time = events.filter(~stream_jobs.late_events(events))
     want = stations.state_distribution_daily(on_time)
     cols = ["plant", "station", "day", "state", "minutes", "n_events"]
-    got = spark.read.parquet(f"{root}/daily").select(
-        "plant", "station", F.col("day").cast("date"), "state",
-        F.coalesce("minutes", F.lit(0.0)).alias("minutes"), "n_events")
+    got = stream_jobs.state_distribution(spark, root).select(cols)
     assert compare(spark_result(got), spark_result(want.select(cols)), cols) is None
     late = events.filter(stream_jobs.late_events(events)).select("event_id").distinct().count()
     quarantined = spark.read.parquet(f"{root}/quarantine").select("event_id").distinct().count()
     assert late == quarantined > 0
 
 
+@pytest.mark.parametrize("job, table", [
+    ("stream_workbook_refresh", "workbooks"), ("stream_station_performance", "station_runs"),
+    ("stream_state_distribution", "machine_states"), ("machine_state_ingest", "machine_states"),
+    ("stream_labor_page_ingest", "labor_pages")])
+def test_empty_feeds_give_empty_tables(spark, sf001, scratch, job, table):
+    for name in {table, "summary_rows"}:
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    result = getattr(stream_jobs, job)(spark, scratch)
+    assert result.isEmpty() and "plant" in result.columns
+
+
+def test_old_events_count_if_they_arrive_on_time(spark, scratch):
+    """A stop that lasted three months ends, and is reported, after many newer events."""
+    rows = [(1, "2023-05-01 08:00:00", 60.0, "2023-05-01 09:00:00"), (2, "2023-05-02 08:00:00", 60.0, "2023-05-02 09:00:00"),
+            (3, "2023-02-01 00:00:00", 130_000.0, "2023-05-02 10:00:00"), (4, "2023-02-01 00:00:00", 5.0, "2023-05-02 10:00:00")]
+    for part, (event, start, minutes, arrival) in enumerate([*rows, rows[2]]):
+        frame = pd.DataFrame({"event_id": [event], "plant": "P", "station": "SMT", "machine": "M", "state": "pm ", "work_order": "",
+                              "start_ts": pd.Timestamp(start, tz="UTC"), "duration_min": minutes,
+                              "arrival_ts": pd.Timestamp(arrival, tz="UTC")})
+        _write_part(scratch, "machine_states", frame, part, None)
+        stream_jobs.run_state_distribution(spark, stream_jobs.table_stream(spark, scratch, "machine_states"), f"{scratch}/state")
+    got = {(str(r.day), r.state): (r.minutes, r.n_events) for r in stream_jobs.state_distribution(spark, f"{scratch}/state").collect()}
+    assert got == {("2023-05-01", "PM"): (60.0, 1), ("2023-05-02", "PM"): (60.0, 1), ("2023-02-01", "PM"): (130_000.0, 1)}
+    assert [r.event_id for r in spark.read.parquet(f"{scratch}/state/quarantine").collect()] == [4]
+
+
 def test_machine_state_ingest_keeps_each_event_once(spark, sf001, scratch):
     source = os.path.join(scratch, "source")
     os.makedirs(source)
