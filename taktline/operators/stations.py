@@ -224,29 +224,31 @@ def machine_state_intervals(events: DataFrame) -> DataFrame:
                     "end_ts", "n_events",
                     F.coalesce(F.col("minutes"), F.lit(0.0)).alias("minutes")))
 
-STATIONS = ("SMT", "ICT", "ATE", "OPT")
+# Each department's stations, the one it shows by default first.
+STATIONS = {"SMT": ("SMT", "ICT"), "EOL": ("ATE", "OPT")}
 
 
-def select_station(df: DataFrame, station: str) -> DataFrame:
-    """Rows of one station type; an unknown name falls back to SMT."""
-    return df.filter(F.col("station") == (station if station in STATIONS else "SMT"))
+def select_station(df: DataFrame, station: str, dept: str = "SMT") -> DataFrame:
+    """Rows of one station type; an unknown name means the department's first."""
+    known = any(station in stations for stations in STATIONS.values())
+    return df.filter(F.col("station") == (station if known else STATIONS[dept][0]))
 
 
 def station_report(runs: DataFrame, events: DataFrame, station: str, grain: str,
-                   as_of) -> dict[str, DataFrame]:
+                   as_of, dept: str = "SMT") -> dict[str, DataFrame]:
     """The station page for ``grain`` ('day', 'week' or 'month') of the
     default period before ``as_of``: state minutes, plus per-run
     performance for a day or daily efficiency for a week."""
     period = default_periods(as_of)[grain]
     lo, hi = period
-    states = (default_period_states(select_station(events, station), as_of)
+    states = (default_period_states(select_station(events, station, dept), as_of)
               .filter(F.col("period") == grain).drop("period"))
     out = {"states": states}
     in_period = F.col("run_date").between(F.lit(lo), F.lit(hi))
     if grain == "day":
-        out["runs"] = station_performance(select_station(runs, station).filter(in_period))
+        out["runs"] = station_performance(select_station(runs, station, dept).filter(in_period))
     elif grain == "week":
-        out["days"] = station_daily(select_station(runs, station).filter(in_period))
+        out["days"] = station_daily(select_station(runs, station, dept).filter(in_period))
     return out
 
 

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from taktline.operators import versions
-from taktline.plans import jobs
+from taktline.operators.stations import select_station
+from taktline.plans import history, jobs
 from taktline.plans.load import load_tables
 from taktline.sources import loads
 from taktline.sources.loads import read_months, replace_months
@@ -81,3 +82,17 @@ def test_versions_in_any_order_and_number_of_loads(spark, sf001, scratch):
     valid = versions.runs_valid_at(spark, parts, dt.datetime(2032, 1, 1, tzinfo=dt.timezone.utc))
     assert compare(spark_result(valid.select(columns)), spark_result(present.select(columns)), columns) is None
     assert versions.runs_valid_at(spark, parts, dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)).isEmpty()
+
+
+def test_export_writes_the_rows_it_returns(spark, sf001, scratch):
+    rows = history.export_runs(spark, sf001, f"{scratch}/export")
+    written = spark.read.option("header", True).csv(f"{scratch}/export")
+    assert written.count() == rows.count() > 0
+    assert set(written.columns) == set(rows.columns)
+    assert any(name.startswith("dept=") for name in os.listdir(f"{scratch}/export"))
+
+
+def test_unknown_station_means_the_departments_first(spark):
+    rows = spark.createDataFrame([("SMT",), ("ICT",), ("ATE",), ("OPT",)], "station string")
+    for station, dept, want in (("x", "SMT", "SMT"), ("x", "EOL", "ATE"), ("OPT", "EOL", "OPT")):
+        assert [r.station for r in select_station(rows, station, dept).collect()] == [want]
