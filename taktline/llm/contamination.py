@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktline.llm.shingles import shingle_sequence
-from taktline.llm.text import distinct, mix, spread, text_bytes
+from taktline.llm.text import distinct, in_blocks, mix, spread, text_bytes
 
 HASHES = 32
 SHARED_SHINGLES = 1_000_000
@@ -93,7 +93,7 @@ def find_items(docs: DataFrame, items: DataFrame, words: int = 5, containment: f
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = sent.value
-            for batch in batches:
+            for batch in in_blocks(batches):
                 shingles, ends = shingle_sequence(*text_bytes(batch.column("text")), words)
                 rows = []
                 if len(shingles) and index.classes:

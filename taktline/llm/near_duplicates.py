@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from taktline.llm.components import connected_components
 from taktline.llm.shingles import shingle_sequence
 from taktline.llm.storage import stored
-from taktline.llm.text import mix, spread, text_bytes
+from taktline.llm.text import in_blocks, mix, spread, text_bytes
 
 SKETCH = 64
 # Chance that the sketches of two linked documents share fewer values than expected.
@@ -26,7 +26,7 @@ def _sets(docs: DataFrame, words: int, most: int | None = None) -> DataFrame:
     that identify the set, and the hashes in ascending order, or the ``most``
     smallest of them."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_blocks(batches):
             values, ends = shingle_sequence(*text_bytes(batch.column("text")), words, short=True)
             values = values >> np.uint64(1)
             owner = np.repeat(np.arange(batch.num_rows), np.diff(ends))

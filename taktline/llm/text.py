@@ -84,6 +84,15 @@ def blocks(offsets: np.ndarray, size: int = BLOCK) -> Iterator[tuple[int, int]]:
         i = j
 
 
+def in_blocks(batches: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``size`` bytes of text, which bounds
+    what is held of their words."""
+    for batch in batches:
+        _, offsets = text_bytes(batch.column("text"))
+        for i, j in blocks(offsets, size):
+            yield batch.slice(i, j - i)
+
+
 def _edges(kind: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and stops of maximal runs of one kind above 0 within a text."""
     change = np.ones(len(kind) + 1, bool)
