@@ -13,6 +13,7 @@ from taktline.functions.dates import month_start
 from taktline.functions.text import matches_all_words, order_class, strip_text
 from taktline.operators.assy import load_runs_assy
 from taktline.operators.runs import smt_eol_runs
+from taktline.sources.upsert import ensure_checkpoint_dir
 
 ALL_RUN_COLUMNS = ["plant", "dept", "work_date", "upload_id", "row_id", "row_no",
                    "block_id", "shift", "line", "work_order", "model", "actual_qty",
@@ -74,17 +75,21 @@ def run_search(runs: DataFrame, search: str) -> DataFrame:
 def sorted_run_page(runs: DataFrame, page: int, size: int) -> DataFrame:
     """One page of runs sorted by output (descending) then key.
 
-    Only the first (page + 1) * size rows are ever ordered globally: Spark
-    keeps a bounded top-k per partition, then numbers that short list.
+    The sort keys are dealt out by ranges of their order and stored. The
+    ranges' row counts then tell which of them hold the page, so only those
+    are sorted, however far back the page lies.
     """
-    order = [F.col("actual_qty").desc_nulls_last(), "plant", "dept", "work_date",
-             "upload_id", "row_id"]
-    top = runs.select("plant", "dept", "work_date", "upload_id", "row_id", "actual_qty") \
-        .orderBy(*order).limit((page + 1) * size)
-    numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)) - 1)
-    return (numbered.filter(F.col("position") >= page * size)
-            .select(F.col("position").cast("long").alias("position"), "plant", "dept",
-                    "work_date", "upload_id", "row_id", "actual_qty"))
+    key = ["plant", "dept", "work_date", "upload_id", "row_id"]
+    order = [F.col("actual_qty").desc_nulls_last(), *key]
+    ensure_checkpoint_dir(runs.sparkSession)
+    rows = (runs.select(*key, "actual_qty").repartitionByRange(*order)
+            .withColumn("part", F.spark_partition_id()).checkpoint())
+    before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
+    parts = (rows.groupBy("part").count().withColumn("before", before)
+             .filter((F.col("before") < (page + 1) * size) & (F.col("before") + F.col("count") > page * size)))
+    position = F.col("before") + F.row_number().over(Window.partitionBy("part").orderBy(*order)) - 1
+    return (rows.join(parts, "part").select(position.alias("position"), *key, "actual_qty")
+            .filter((F.col("position") >= page * size) & (F.col("position") < (page + 1) * size)))
 
 
 def model_monthly_output(runs: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taktline.operators import (assy, forecast, handovers, labor, production, regression, revisions,
-                                runs, stations, summary)
+from taktline.operators import (assy, department_days, forecast, handovers, labor, machines, production,
+                                regression, revisions, runs, stations, summary)
 from taktline.plans.formatting import format_weekly_kpis
 from taktline.sources import labor_pages, uploads
 from taktline.sources.tables import Tables
@@ -275,6 +275,27 @@ def shift_handover_losses(spark: SparkSession, base: str) -> DataFrame:
                                            handovers.shift_changes(t.shift_calendar))
 
 
+# Departments by day -------------------------------------------------------
+
+def department_day_report(spark: SparkSession, base: str) -> DataFrame:
+    """Production, losses, runs and labor of each department and day."""
+    t = Tables(spark, base)
+    return department_days.department_day_report(_daily(t), _all_runs(t), labor.labor_by_center(_day_rows(t)))
+
+
+def month_close_check(spark: SparkSession, base: str) -> DataFrame:
+    """What each department still lacks before a month can be reported."""
+    t = Tables(spark, base)
+    return department_days.month_close_check(t.workbooks, _daily(t), _all_runs(t), _day_rows(t))
+
+
+def explained_losses(spark: SparkSession, base: str) -> DataFrame:
+    """Lost minutes of each workday beside those the run sheets explain."""
+    t = Tables(spark, base)
+    return department_days.explained_losses(_daily(t), runs.downtime_reasons(t.workbooks, t.run_rows),
+                                            t.workbooks, t.assy_rows)
+
+
 # Labor ------------------------------------------------------------------
 
 def extract_labor_day_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -432,6 +453,17 @@ def machine_state_intervals(spark: SparkSession, base: str) -> DataFrame:
     return stations.machine_state_intervals(Tables(spark, base).machine_states)
 
 
+def machine_reliability(spark: SparkSession, base: str) -> DataFrame:
+    """Stops per machine, month and cause: how many, how long, how far apart."""
+    return machines.machine_reliability(Tables(spark, base).machine_states)
+
+
+def sheet_vs_machine_output(spark: SparkSession, base: str) -> DataFrame:
+    """Output entered in day sheets beside what the machines reported."""
+    t = Tables(spark, base)
+    return machines.sheet_vs_machine_output(runs.smt_eol_runs(t.workbooks, t.run_rows), t.station_runs, t.machine_states)
+
+
 def station_report(spark: SparkSession, base: str, station: str = "SMT", grain: str = "day",
                    as_of="2024-07-01") -> dict[str, DataFrame]:
     """One station's report for yesterday, yesterday's week or month to date."""

@@ -19,8 +19,8 @@ REPORTS = sorted(
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                 "MapInPandas", "PythonUDF")
 PAIRING_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
-# The report page is ordered globally by design, but only after a bounded
-# top-k: the single-partition step sees at most one page worth of rows.
+# A report page adds up the row counts of all ranges of the sorted runs: the
+# single-partition step sees one row per range.
 BOUNDED_SINGLE_PARTITION = {"sorted_run_page"}
 
 
@@ -31,6 +31,7 @@ def test_plan_shape(spark, sf001, name):
     for node in PYTHON_NODES + PAIRING_NODES:
         assert node not in plan, f"{name} plans {node}"
     if name in BOUNDED_SINGLE_PARTITION:
-        assert "TakeOrderedAndProject" in plan
+        below = plan[plan.index("SinglePartition"):].splitlines()[1]
+        assert "HashAggregate(keys=[part" in below, f"{name} moves more than counts to one partition"
     else:
         assert "SinglePartition" not in plan, f"{name} moves all rows to one partition"

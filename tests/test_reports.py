@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from taktline.operators import production, summary
@@ -152,3 +153,20 @@ def test_load_tables_writes_and_reloads_only_recent_months(spark, sf001, scratch
     load_tables(spark, sf001, out, since=dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc))
     after = {tuple(r) for r in read_months(spark, f"{out}/daily_summary").collect()}
     assert after == before
+
+
+@pytest.mark.parametrize("merge", ["true", "false"])
+def test_run_pages_follow_each_other(spark, sf001, merge):
+    """Pages in front, at the end and beyond it, within and across stored ranges."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merge)
+    try:
+        every = jobs.runs_by_order_class(spark, sf001).agg({"n_runs": "sum"}).first()[0]
+        size = every // 3 + 1
+        pages = [jobs.sorted_run_page(spark, sf001, page, size).orderBy("position").collect() for page in range(4)]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    rows = [r for page in pages for r in page]
+    assert [len(p) for p in pages] == [size, size, every - 2 * size, 0]
+    assert [r.position for r in rows] == list(range(every))
+    keys = [(-r.actual_qty, r.plant, r.dept, r.work_date, r.upload_id, r.row_id) for r in rows]
+    assert keys == sorted(keys) and len(set(keys)) == every
