@@ -139,7 +139,8 @@ def _parse(record: bytes) -> dict:
 def read_archives(packages: DataFrame) -> DataFrame:
     """The records of ``packages`` (path), one row each: page_id, url,
     payload_bytes, payload_digest, record_type, refers_to, payload (null for
-    revisits). Tasks share large packages by ranges of records."""
+    revisits). Ranges of records are dealt out to tasks by their length, so
+    tasks share large packages."""
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (x for batch in batches for x in batch.column("path").to_pylist()):
             store, place = pyarrow.fs.FileSystem.from_uri(path)
@@ -171,7 +172,10 @@ def read_archives(packages: DataFrame) -> DataFrame:
                     found, held = [], 0
             yield pa.RecordBatch.from_pylist(found, schema)
 
-    places = packages.select("path").mapInArrow(locate, "path string, start long, length long")
-    return (places.repartition("path", F.floor(F.col("start") / _RANGE)).sortWithinPartitions("path", "start")
+    places = stored(packages.select("path").mapInArrow(locate, "path string, start long, length long"))
+    total = places.agg(F.sum("length")).first()[0] or 0
+    tasks = max(places.sparkSession.sparkContext.defaultParallelism, 1 + total // _RANGE)
+    part = F.floor(F.col("start") / (1 + total // (4 * tasks)))
+    return (places.repartition(tasks, "path", part).sortWithinPartitions("path", "start")
             .mapInArrow(fetch, "page_id long, url string, payload_bytes long, payload_digest string, "
                                "record_type string, refers_to long, payload binary"))

@@ -120,6 +120,15 @@ def test_archives_give_pages_back(spark, scratch):
         assert got[i].payload is None if i == 1 else bytes(got[i].payload) == payload
 
 
+def test_archive_records_are_fetched_by_several_tasks(spark, scratch):
+    pages = spark.range(400).select(F.col("id").alias("page_id"), F.lit("u").alias("url"),
+                                    F.repeat(F.sha2(F.col("id").cast("string"), 256), 20).alias("html"))
+    got = archive.read_archives(archive.write_archives(pages.coalesce(1), scratch))
+    shares = got.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in shares) == 400
+    assert max(r["count"] for r in shares) < 250
+
+
 def test_neighbours_equal_brute_force_within_one_window(spark):
     draw = np.random.default_rng(3)
     vectors = [(i, v.tolist()) for i, v in enumerate(draw.standard_normal((300, 8)))]
