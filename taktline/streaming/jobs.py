@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taktline.operators import stations
@@ -72,6 +72,34 @@ def _run(writer, checkpoint: str) -> None:
 
 # Workbook refresh ---------------------------------------------------------
 
+# Uploads whose summary rows share a folder of the clustered copy. Upload ids
+# count up, so the uploads of one micro-batch lie in few folders.
+UPLOADS_PER_SPAN = 1000
+
+
+def _span(upload_id: Column) -> Column:
+    return F.floor(upload_id / UPLOADS_PER_SPAN).cast("long")
+
+
+def run_summary_clustering(spark: SparkSession, summary_rows: DataFrame, root: str) -> DataFrame:
+    """Copy newly arrived summary rows to ``<root>/summary_rows``, in folders
+    by ranges of uploads, and return the copy with its column ``span``."""
+    path = f"{root}/summary_rows"
+    rows = summary_rows.withColumn("span", _span(F.col("upload_id")))
+    _run(rows.repartition("span").writeStream.format("parquet").partitionBy("span").option("path", path),
+         f"{root}/_summary_checkpoint")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def summary_rows_near(summary_rows: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Only the folders of a clustered copy that hold rows of ``uploads``; a
+    table without folders is returned whole."""
+    if "span" not in summary_rows.columns:
+        return summary_rows
+    spans = uploads.select(_span(F.col("upload_id")).alias("span")).distinct().collect()  # one number per folder
+    return summary_rows.filter(F.col("span").isin([r.span for r in spans])).drop("span")
+
+
 def run_workbook_refresh(spark: SparkSession, uploads: DataFrame, summary_rows: DataFrame,
                          root: str) -> None:
     """Keep ``<root>/daily`` current as workbook uploads arrive.
@@ -79,7 +107,8 @@ def run_workbook_refresh(spark: SparkSession, uploads: DataFrame, summary_rows:
     Per micro-batch, the newest upload of each department-month in the
     batch replaces that month's rows unless the table already holds a newer
     upload (an older upload changes nothing). ``<root>/uploads`` records the
-    current upload per month.
+    current upload per month. Of ``summary_rows`` as returned by
+    :func:`run_summary_clustering`, a micro-batch reads only its uploads' folders.
     """
     daily_path, uploads_path = f"{root}/daily", f"{root}/uploads"
 
@@ -92,7 +121,7 @@ def run_workbook_refresh(spark: SparkSession, uploads: DataFrame, summary_rows:
                         F.struct("uploaded_at", "upload_id").alias("_version"),
                         F.concat_ws("|", *MONTH_KEY).alias("_key")))
         keys = best.select("_key", "_version", *PARTITIONS, "upload_id", "uploaded_at")
-        dated = summary_rows_of(best.select("upload_id", *MONTH_KEY), summary_rows)
+        dated = summary_rows_of(best.select("upload_id", *MONTH_KEY), summary_rows_near(summary_rows, best))
         rows = (daily_rows_of(dated)
                 .join(best.select("upload_id", "_key", "_version", "year", "month"), "upload_id"))
         upsert_by_key(spark, daily_path, keys, rows, "_key", "_version", PARTITIONS)
@@ -257,8 +286,8 @@ def state_root(spark: SparkSession, job: str, source: str) -> str:
 def stream_workbook_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Daily table kept current by streaming workbook uploads."""
     root = state_root(spark, "workbook_refresh", base)
-    run_workbook_refresh(spark, table_stream(spark, base, "workbooks"),
-                         read_table(spark, base, "summary_rows"), root)
+    summary_rows = run_summary_clustering(spark, table_stream(spark, base, "summary_rows"), root)
+    run_workbook_refresh(spark, table_stream(spark, base, "workbooks"), summary_rows, root)
     daily = refreshed_daily(spark, root)
     if daily is None:
         daily = daily_summary(read_table(spark, base, "workbooks"), read_table(spark, base, "summary_rows")).limit(0)

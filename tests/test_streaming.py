@@ -53,6 +53,31 @@ def test_workbook_refresh_equals_batch_across_restarts(spark, sf001, scratch):
     assert again.count() == want.count()
 
 
+def test_refresh_reads_only_its_uploads(spark, sf001, scratch, monkeypatch):
+    """Uploads and their sheets arrive in two parts; the second refresh opens
+    none of the folders that hold only earlier uploads."""
+    monkeypatch.setattr(stream_jobs, "UPLOADS_PER_SPAN", 20)
+    tables = {name: pq.read_table(f"{sf001}/{name}.parquet") for name in ("workbooks", "summary_rows")}
+    cut = 20 * int(tables["workbooks"].to_pandas().upload_id.median() // 20)
+    source, root = os.path.join(scratch, "source"), os.path.join(scratch, "state")
+    os.makedirs(source)
+    for part in range(2):
+        for name, table in tables.items():
+            frame = table.to_pandas()
+            _write_part(source, name, frame[(frame.upload_id >= cut) == bool(part)], part, table.schema)
+        rows = stream_jobs.run_summary_clustering(spark, stream_jobs.table_stream(spark, source, "summary_rows"), root)
+        uploads = stream_jobs.table_stream(spark, source, "workbooks")
+        if part:
+            near = stream_jobs.summary_rows_near(rows, spark.read.parquet(f"{source}/workbooks-1.parquet"))
+            assert "PartitionFilters: [span" in near._jdf.queryExecution().executedPlan().toString()
+            assert near.count() == len(frame[frame.upload_id >= cut])
+        stream_jobs.run_workbook_refresh(spark, uploads, rows, root)
+    cols = ["plant", "dept", "work_date", "upload_id", "planned_hours", "actual_qty"]
+    want = summary.daily_summary(*(read_table(spark, sf001, name) for name in tables)).select(cols)
+    got = stream_jobs.refreshed_daily(spark, root).select(cols)
+    assert compare(spark_result(got), spark_result(want), cols) is None
+
+
 def test_labor_ingest_equals_batch(spark, sf001, scratch):
     from taktline.sources import labor_pages
     source = os.path.join(scratch, "source")
