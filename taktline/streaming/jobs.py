@@ -275,6 +275,65 @@ def run_station_performance(spark: SparkSession, runs: DataFrame, root: str,
     _run(sums.writeStream.outputMode("update").foreachBatch(_cached(apply)), f"{root}/_checkpoint")
 
 
+# Machine board ------------------------------------------------------------
+
+def machine_days(events: DataFrame) -> DataFrame:
+    """What the board needs of each machine's day: its last event, the latest
+    one with a work order, minutes run, and since when the last state holds."""
+    key = F.struct("start_ts", "event_id")
+    day = ["plant", "machine", "day"]
+    whole = Window.partitionBy(*day)
+    events = (events.withColumn("last", F.max_by("state", key).over(whole))
+              .withColumn("other", F.max(F.when(F.col("state") != F.col("last"), key)).over(whole)))
+    return events.groupBy(*day).agg(
+        F.max(F.struct("start_ts", "event_id", "station", "state")).alias("latest"),
+        F.max(F.when(F.col("work_order").isNotNull(), F.struct("start_ts", "event_id", "work_order"))).alias("order"),
+        F.coalesce(F.sum(F.when(F.col("state") == "RUN", F.col("duration_min"))), F.lit(0.0)).alias("run_min"),
+        F.min(F.when(F.col("other").isNull() | (key > F.col("other")), F.col("start_ts"))).alias("since_ts"),
+        F.max("other").isNull().alias("unchanged"))
+
+
+def board_of(days: DataFrame) -> DataFrame:
+    """One row per machine from its days; a state that fills whole days holds
+    since the day in which it began."""
+    along = Window.partitionBy("plant", "machine").orderBy("day")
+    continues = F.col("unchanged") & (F.lag("latest.state").over(along) == F.col("latest.state"))
+    began = F.when(~F.coalesce(continues, F.lit(False)), F.col("since_ts"))
+    since = F.last("began", ignorenulls=True).over(along)
+    return (days.withColumn("began", began).withColumn("since", since)
+            .groupBy("plant", "machine")
+            .agg(F.max_by(F.struct("latest", "since", "run_min"), "day").alias("now"), F.max("order").alias("order"))
+            .select("plant", "machine", "now.latest.station", "now.latest.state", F.col("now.since").alias("since_ts"),
+                    F.col("now.latest.start_ts").alias("last_start_ts"), "order.work_order", "now.run_min"))
+
+
+def run_machine_board(spark: SparkSession, events: DataFrame, root: str) -> None:
+    """Keep ``<root>/board`` current as machine events arrive.
+
+    Events are landed once each. The days that a micro-batch touches are
+    summed up again from them, and the board rows of its machines follow from
+    those machines' days, so late events count wherever they belong.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        fresh = stations.normalize_events(batch).withColumn("month", F.trunc("day", "month"))
+        _land_events(spark, fresh, f"{root}/events", ["plant", "month"])
+        version = F.lit(batch_id).cast("long").alias("_version")
+        landed = read_if_exists(spark, f"{root}/events")
+        if landed is None:
+            return
+        touched = fresh.select("plant", "month", "machine", "day").distinct()
+        days = machine_days(landed.join(touched, touched.columns, "left_semi")).select(
+            "*", F.concat_ws("|", "plant", "machine", "day").alias("_key"), version, F.trunc("day", "month").alias("month"))
+        upsert_by_key(spark, f"{root}/days", days.select("_key", "_version", "plant", "month"), days,
+                      "_key", "_version", ["plant", "month"])
+        kept = read_upserted(spark, f"{root}/days")
+        board = board_of(kept.join(touched.select("plant", "machine").distinct(), ["plant", "machine"], "left_semi")).select(
+            "*", F.concat_ws("|", "plant", "machine").alias("_key"), version)
+        upsert_by_key(spark, f"{root}/board", board.select("_key", "_version", "plant"), board, "_key", "_version", ["plant"])
+
+    _run(events.writeStream.foreachBatch(_cached(apply)), f"{root}/_checkpoint")
+
+
 # Jobs over a data folder --------------------------------------------------
 
 def state_root(spark: SparkSession, job: str, source: str) -> str:
@@ -341,3 +400,13 @@ def stream_station_performance(spark: SparkSession, base: str) -> DataFrame:
         "plant", "run_date", "machine", "work_order", target.alias("target_qty"),
         output.alias("output"),
         F.when(target != 0, output / target).alias("performance"))
+
+
+def stream_machine_board(spark: SparkSession, base: str) -> DataFrame:
+    """Present state, latest work order and minutes run of every machine."""
+    root = state_root(spark, "machine_board", base)
+    run_machine_board(spark, table_stream(spark, base, "machine_states"), root)
+    board = read_upserted(spark, f"{root}/board")
+    if board is None:
+        board = board_of(machine_days(stations.unique_events(read_table(spark, base, "machine_states")))).limit(0)
+    return board.select("plant", "machine", "station", "state", "since_ts", "last_start_ts", "work_order", "run_min")

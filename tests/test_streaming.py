@@ -135,7 +135,7 @@ def test_state_distribution_stream_equals_batch_over_on_time_events(spark, sf001
 @pytest.mark.parametrize("job, table", [
     ("stream_workbook_refresh", "workbooks"), ("stream_station_performance", "station_runs"),
     ("stream_state_distribution", "machine_states"), ("machine_state_ingest", "machine_states"),
-    ("stream_labor_page_ingest", "labor_pages")])
+    ("stream_labor_page_ingest", "labor_pages"), ("stream_machine_board", "machine_states")])
 def test_empty_feeds_give_empty_tables(spark, sf001, scratch, job, table):
     for name in {table, "summary_rows"}:
         spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
@@ -210,3 +210,32 @@ def test_whole_write_leaves_no_stale_partition(spark, scratch):
     write_partitioned(rows, path, ["dept"], whole=True)
     write_partitioned(rows.filter("n = 1"), path, ["dept"], whole=True)
     assert [r.dept for r in spark.read.parquet(path).collect()] == ["SMT"]
+
+
+def test_machine_board_follows_late_events_across_restarts(spark, sf001, scratch):
+    """The board after three starts equals one worked out from all events; the
+    last part repeats events of the first and brings the latest day's first half."""
+    source, root = os.path.join(scratch, "source"), os.path.join(scratch, "state")
+    os.makedirs(source)
+    table = pq.read_table(f"{sf001}/machine_states.parquet")
+    frame = table.to_pandas()
+    frame = frame[frame.plant == frame.plant.min()]
+    late = frame.event_id % 3 == 0
+    half = frame.start_ts < frame.start_ts.median()
+    for part, rows in enumerate([frame[~late & half], frame[~late & ~half], pd.concat([frame[late], frame[~late & half].head(50)])]):
+        _write_part(source, "machine_states", rows, part, table.schema)
+        stream_jobs.run_machine_board(spark, stream_jobs.table_stream(spark, source, "machine_states"), root)
+    got = {r.machine: r for r in read_upserted(spark, f"{root}/board").collect()}
+    events = frame.drop_duplicates("event_id").sort_values(["start_ts", "event_id"])
+    events["state"] = events.state.str.strip().str.upper()
+    assert set(got) == set(events.machine)
+    for machine, own in events.groupby("machine"):
+        last, row = own.iloc[-1], got[machine]
+        others = own[own.state != last.state]
+        run = own[own.start_ts.dt.date == last.start_ts.date()].query("state == 'RUN'").duration_min.sum()
+        since = own.iloc[0 if others.empty else own.index.get_loc(others.index[-1]) + 1].start_ts
+        assert (row.station, row.state) == (last.station, last.state)
+        assert [pd.Timestamp(t).tz_localize(None) for t in (row.since_ts, row.last_start_ts)] == [
+            t.tz_localize(None) for t in (since, last.start_ts)]
+        assert row.work_order == own.work_order.dropna().iloc[-1]
+        assert row.run_min == pytest.approx(run)
