@@ -31,12 +31,12 @@ _PROPOSALS = {
     "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ .-])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}([ .-])[0-9]{6}\2[0-9]{5})(?![0-9])",
     "phone": r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])",
 }
-# What a text must hold for a kind's patterns to be worth trying.
-_HINTS = {"email": r"@|[\[(]at[\])]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9]{4}", "phone": r"[0-9]{3}"}
+# What every text holds in which one of a kind's patterns can match.
+_HINTS = {"email": r"@|[\[(]at[\])]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){12}|[0-9]{4}", "phone": r"\+[0-9]|[0-9]{3}"}
 
 _OCTETS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})){3}$"
-# No text character; one that stands in a text all the same reads as a space.
-_MARK = "\uffff"
+# No text character; one that stands in a text all the same reads as another such.
+_MARK, _OTHER_MARK = "\uffff", "\ufffe"
 _NEAR = 24
 _BLOCK = 256
 _SPAN = "array<struct<kind:string,start:int,end:int,found:string,before:string,after:string>>"
@@ -180,7 +180,7 @@ def _boost(looks: np.ndarray, yes: np.ndarray, no: np.ndarray, rounds: int, rate
 
 def _spans(docs: DataFrame, *kept: str) -> DataFrame:
     """``kept`` columns, base (confirmed spans of each kind) and proposed spans."""
-    text = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), _MARK, " ")
+    text = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), _MARK, _OTHER_MARK)
     rows = docs.select(*kept, text.alias("text"))
     rows = rows.select(*kept, "text", *(_confirmed(F.col("text"), kind).alias(kind) for kind in KINDS))
     for kind in KINDS:

@@ -31,6 +31,14 @@ def test_private_data_follows_rules_and_adds_what_looks_alike(spark, sf001):
     assert sum(map(bool, more.values())) < 0.01 * len(found)
 
 
+def test_rules_find_numbers_with_few_digits_in_a_row(spark):
+    texts = ["+33 1 23 45 67 89", "44 65 75 83 82 88 94 37", "-".join(CARD), "+4 9 3 0 1 2 3 4 5", f"{CARD[:8]}\uffff{CARD[8:]}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.base for r in find_private_data(docs, learn_judge(docs)).select("doc_id", listed(F.col("base")).alias("base")).collect()}
+    assert found == {0: "phone:0:17", 1: "card:0:23", 2: "card:0:31", 3: "phone:0:18", 4: ""}
+    assert found == {i: ",".join(brute_force.private_data(t)) for i, t in enumerate(texts)}
+
+
 def test_private_data_without_examples(spark):
     docs = spark.createDataFrame([(1, "nothing here"), (1, None)], "doc_id long, text string")
     assert [len(r.spans) for r in find_private_data(docs, learn_judge(docs)).collect()] == [0, 0]
