@@ -33,13 +33,17 @@ from taktline.sources.uploads import MONTH_KEY
 # replaced inside its partition by the keyed upsert.
 PARTITIONS = ["dept", "year", "month"]
 
+# Plants are dealt into so many groups, which partition the larger tables beside
+# the time: their folders then follow the calendar, however many plants report.
+PLANT_GROUPS = 8
+
 # Labor tables are partitioned by department, month and plant: a page
 # refetch rewrites only its plant's month, not every plant's.
 LABOR_PARTITIONS = ["dept", "month", "plant"]
 
 # Version of the stream tables' layout; a job resumes only from state
 # written with the same layout.
-STATE_LAYOUT = "v6"
+STATE_LAYOUT = "v7"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str,
@@ -52,6 +56,11 @@ def table_stream(spark: SparkSession, folder: str, name: str,
     return conform(reader.parquet(path), name)
 
 
+def plant_group() -> Column:
+    """The group whose partitions hold a plant's rows."""
+    return F.pmod(F.hash("plant"), F.lit(PLANT_GROUPS))
+
+
 def _cached(apply):
     """Run a micro-batch sink on the batch kept in memory: the sinks act on
     the batch several times and should read its files once."""
@@ -187,7 +196,9 @@ def _land_events(spark: SparkSession, events: DataFrame, path: str, by: list[str
     if landed is not None:
         held = landed.join(new.select(*by).distinct(), by, "left_semi").select("event_id")
         new = new.join(held, "event_id", "left_anti")
-    new.hint("rebalance", *by).write.mode("append").partitionBy(*by).parquet(path)
+    # Folders cost more than their few rows, so all tasks share them, however little they hold.
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    new.repartition(writers, *by).write.mode("append").partitionBy(*by).parquet(path)
 
 
 def run_state_distribution(spark: SparkSession, events: DataFrame, root: str,
@@ -231,10 +242,12 @@ def state_distribution(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def run_machine_state_ingest(spark: SparkSession, events: DataFrame, root: str) -> None:
-    """Land the event feed in ``<root>/events`` partitioned by plant and day,
-    one row per event id, however late or often an event arrives."""
+    """Land the event feed in ``<root>/events`` partitioned by plant (in groups,
+    see :func:`plant_group`) and day, one row per event id, however late or
+    often an event arrives."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _land_events(spark, stations.normalize_events(batch), f"{root}/events", ["plant", "day"])
+        events = stations.normalize_events(batch).withColumn("plant_group", plant_group())
+        _land_events(spark, events, f"{root}/events", ["plant_group", "day"])
 
     _run(events.writeStream.foreachBatch(_cached(apply)), f"{root}/_checkpoint")
 
@@ -315,21 +328,23 @@ def run_machine_board(spark: SparkSession, events: DataFrame, root: str) -> None
     those machines' days, so late events count wherever they belong.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = stations.normalize_events(batch).withColumn("month", F.trunc("day", "month"))
-        _land_events(spark, fresh, f"{root}/events", ["plant", "month"])
+        fresh = stations.normalize_events(batch).withColumns({"month": F.trunc("day", "month"), "plant_group": plant_group()})
+        _land_events(spark, fresh, f"{root}/events", ["plant_group", "month"])
         version = F.lit(batch_id).cast("long").alias("_version")
         landed = read_if_exists(spark, f"{root}/events")
         if landed is None:
             return
-        touched = fresh.select("plant", "month", "machine", "day").distinct()
+        touched = fresh.select("plant_group", "month", "plant", "machine", "day").distinct()
         days = machine_days(landed.join(touched, touched.columns, "left_semi")).select(
-            "*", F.concat_ws("|", "plant", "machine", "day").alias("_key"), version, F.trunc("day", "month").alias("month"))
-        upsert_by_key(spark, f"{root}/days", days.select("_key", "_version", "plant", "month"), days,
-                      "_key", "_version", ["plant", "month"])
+            "*", F.concat_ws("|", "plant", "machine", "day").alias("_key"), version, F.trunc("day", "month").alias("month"),
+            plant_group().alias("plant_group"))
+        upsert_by_key(spark, f"{root}/days", days.select("_key", "_version", "plant_group", "month"), days,
+                      "_key", "_version", ["plant_group", "month"])
         kept = read_upserted(spark, f"{root}/days")
         board = board_of(kept.join(touched.select("plant", "machine").distinct(), ["plant", "machine"], "left_semi")).select(
-            "*", F.concat_ws("|", "plant", "machine").alias("_key"), version)
-        upsert_by_key(spark, f"{root}/board", board.select("_key", "_version", "plant"), board, "_key", "_version", ["plant"])
+            "*", F.concat_ws("|", "plant", "machine").alias("_key"), version, plant_group().alias("plant_group"))
+        upsert_by_key(spark, f"{root}/board", board.select("_key", "_version", "plant_group"), board,
+                      "_key", "_version", ["plant_group"])
 
     _run(events.writeStream.foreachBatch(_cached(apply)), f"{root}/_checkpoint")
 

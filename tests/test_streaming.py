@@ -239,3 +239,16 @@ def test_machine_board_follows_late_events_across_restarts(spark, sf001, scratch
             t.tz_localize(None) for t in (since, last.start_ts)]
         assert row.work_order == own.work_order.dropna().iloc[-1]
         assert row.run_min == pytest.approx(run)
+
+
+def test_folders_of_landed_events_do_not_grow_with_plants(spark, scratch):
+    events = pd.DataFrame({"event_id": range(60), "plant": [f"P{i}" for i in range(60)], "station": "SMT", "machine": "M",
+                           "state": "run ", "work_order": "", "start_ts": pd.Timestamp("2023-05-01 12:00", tz="UTC"),
+                           "duration_min": 5.0, "arrival_ts": pd.Timestamp("2023-05-01 13:00", tz="UTC")})
+    for part in range(2):
+        _write_part(scratch, "machine_states", events[30 * part:30 * part + 40], part, None)
+        stream_jobs.run_machine_state_ingest(spark, stream_jobs.table_stream(spark, scratch, "machine_states"), f"{scratch}/state")
+    landed = spark.read.parquet(f"{scratch}/state/events")
+    assert sorted(r.plant for r in landed.collect()) == sorted(events.plant)
+    folders = {os.path.dirname(f) for f in landed.inputFiles()}
+    assert 1 < len(folders) <= stream_jobs.PLANT_GROUPS
