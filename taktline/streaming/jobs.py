@@ -37,9 +37,9 @@ PARTITIONS = ["dept", "year", "month"]
 # the time: their folders then follow the calendar, however many plants report.
 PLANT_GROUPS = 8
 
-# Labor tables are partitioned by department, month and plant: a page
-# refetch rewrites only its plant's month, not every plant's.
-LABOR_PARTITIONS = ["dept", "month", "plant"]
+# Labor tables are partitioned by department, month and group of plants: a page
+# refetch rewrites only its group's month, not every plant's.
+LABOR_PARTITIONS = ["dept", "month", "plant_group"]
 
 # Version of the stream tables' layout; a job resumes only from state
 # written with the same layout.
@@ -160,14 +160,7 @@ def run_labor_page_ingest(spark: SparkSession, pages: DataFrame, root: str) -> N
     latest usable page. Failed and table-less pages go to
     ``<root>/skipped_pages`` (one folder per micro-batch, rewritten on replay).
     """
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        write_partitioned(labor_pages.skipped_pages(batch).withColumn("batch_id", F.lit(batch_id)),
-                          f"{root}/skipped_pages", ["batch_id"])
-        chosen = (labor_pages.latest_usable_pages(batch)
-                  .withColumns({"_key": _query_key(),
-                                "_version": F.struct("fetched_at", "page_id"),
-                                "dept": F.col("query_dept"),
-                                "month": F.trunc("query_date", "month")}))
+    def store(chosen: DataFrame, batch_id: int) -> None:
         for kind, extract in (("day", labor_pages.day_rows_of),
                               ("order", labor_pages.order_rows_of)):
             pages_k = chosen.filter(F.col("kind") == kind)
@@ -176,7 +169,19 @@ def run_labor_page_ingest(spark: SparkSession, pages: DataFrame, root: str) -> N
             upsert_by_key(spark, f"{root}/labor_{kind}", keys, rows, "_key", "_version",
                           LABOR_PARTITIONS)
 
-    _run(pages.writeStream.foreachBatch(_cached(apply)), f"{root}/_checkpoint")
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        write_partitioned(labor_pages.skipped_pages(batch).withColumn("batch_id", F.lit(batch_id)),
+                          f"{root}/skipped_pages", ["batch_id"])
+        chosen = (labor_pages.latest_usable_pages(batch)
+                  .withColumns({"_key": _query_key(),
+                                "_version": F.struct("fetched_at", "page_id"),
+                                "dept": F.col("query_dept"),
+                                "month": F.trunc("query_date", "month"),
+                                "plant_group": plant_group()}))
+        # Kept are the parsed cells of the chosen pages, not the HTML of all.
+        _cached(store)(chosen, batch_id)
+
+    _run(pages.writeStream.foreachBatch(apply), f"{root}/_checkpoint")
 
 
 # Machine state events -----------------------------------------------------

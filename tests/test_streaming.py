@@ -252,3 +252,16 @@ def test_folders_of_landed_events_do_not_grow_with_plants(spark, scratch):
     assert sorted(r.plant for r in landed.collect()) == sorted(events.plant)
     folders = {os.path.dirname(f) for f in landed.inputFiles()}
     assert 1 < len(folders) <= stream_jobs.PLANT_GROUPS
+
+
+def test_folders_of_labor_rows_do_not_grow_with_plants(spark, sf001, scratch):
+    pages = pq.read_table(f"{sf001}/labor_pages.parquet")
+    frame = pages.to_pandas()
+    usable = frame[(frame.kind == "day") & (frame.status == 200) & frame.html.str.contains("<td", na=False)]
+    frame = pd.concat([usable.head(1)] * 30).assign(plant=[f"P{i}" for i in range(30)], page_id=range(30))
+    _write_part(scratch, "labor_pages", frame, 0, pages.schema)
+    stream_jobs.run_labor_page_ingest(spark, stream_jobs.table_stream(spark, scratch, "labor_pages"), f"{scratch}/state")
+    landed = read_upserted(spark, f"{scratch}/state/labor_day")
+    assert {r.plant for r in landed.select("plant").collect()} == set(frame.plant)
+    folders = {os.path.dirname(f) for f in landed.inputFiles()}
+    assert 1 < len(folders) <= stream_jobs.PLANT_GROUPS
