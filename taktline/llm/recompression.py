@@ -10,13 +10,13 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from taktline.llm.repeats import remove_repeats
+from taktline.llm.repeats import NamedWindows, remove_repeats
 from taktline.llm.text import PrefixHash, hashed_words, mix, word_counts
 
 ROUNDS = 3
 
 
-class WordWindows:
+class WordWindows(NamedWindows):
     """Windows of words, marked by the highest symbols they determine."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, length: int):
@@ -65,19 +65,20 @@ class WordWindows:
             symbols = self._join(symbols, second, named)
         return symbols
 
-    def marks(self) -> np.ndarray:
-        """For each window the lowest name among the symbols it determines.
-        Windows inside long periodic passages determine none and get 0."""
+    def marks(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each window the lowest name among the symbols it determines,
+        which also tells runs apart. Windows inside long periodic passages
+        determine none and get 0."""
         out = np.zeros(len(self._words), np.uint64)
         if not len(out):
-            return out
+            return out, out
         _, names, low, high = self._symbols()
         # Bounds beyond a text's ends belong to no window; they must not
         # disturb the order by which the symbols of a window are found.
         usable = (low >= 0) & (high < np.iinfo(np.int64).max)
         names, low, high = names[usable] | np.uint64(1), low[usable], high[usable]
         if not len(names):
-            return out
+            return out, out
         starts = np.arange(len(out))
         first = np.searchsorted(low, starts)
         count = np.searchsorted(high, starts + self._length, "right") - first
@@ -88,7 +89,7 @@ class WordWindows:
         for level, lowest in enumerate(levels):
             own = np.flatnonzero((count >= 1 << level) & (count < 2 << level))
             out[own] = np.minimum(lowest[first[own]], lowest[first[own] + count[own] - (1 << level)])
-        return out
+        return out, out
 
     def names(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         names = []

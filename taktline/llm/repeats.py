@@ -1,16 +1,16 @@
 """Removal of passages that an earlier document holds already.
 
 Documents are dealt into groups of bounded size. Groups tell each other, in
-packed messages, first which marks of their windows they hold, then the names
-of the windows under shared marks. How marks and names are made is up to the
-caller; see ``recompression`` and ``suffixes``.
+packed messages, first which marks of their windows they hold, then what tells
+the windows under shared marks apart. How marks are made and windows compared
+is up to the caller; see ``recompression`` and ``suffixes``.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
-from typing import Protocol
+from collections.abc import Iterator
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from taktline.llm.storage import stored
-from taktline.llm.text import mix, spread, text_bytes
+from taktline.llm.text import spread, text_bytes
 
 GROUP_BYTES = 4 << 20
 # Up to so many digests are sent to every task; more are joined by a shuffle.
@@ -35,35 +35,51 @@ class Windows(Protocol):
     ends: np.ndarray
     """Offsets of the texts' units."""
 
-    def marks(self) -> np.ndarray:
-        """A mark per unit where a window starts, made from the window alone.
-        Windows marked 0 are compared in any case."""
+    def marks(self) -> tuple[np.ndarray, np.ndarray]:
+        """A mark per unit where a window starts, made from the window alone,
+        and a number that changes wherever a new run of windows begins. Windows
+        marked 0 are compared in any case."""
 
-    def names(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Two independent 64-bit names of the windows at ``starts``; only equal
-        windows share both."""
+    def compare(self, runs: Runs, buckets: int) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
+        """First start and number of the windows that an earlier document of the
+        group holds too, and what to send of the others: bucket, names, docs,
+        starts, lengths."""
+
+    @staticmethod
+    def later(messages: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Group, first start and number of the windows sent to one bucket that
+        an earlier document of any group holds too."""
 
     def keep(self, text: int, kept: np.ndarray) -> bytes:
         """What is left of a text, given whether each of its units is kept."""
 
 
-Maker = Callable[[np.ndarray, np.ndarray, int], Windows]
+class Runs(NamedTuple):
+    """Consecutive windows of one document under one mark."""
+
+    mark: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
+    doc: np.ndarray
+
+
+Maker = type[Windows]
 
 
-def _packed(values: np.ndarray, kind: str) -> bytes:
+def packed(values: np.ndarray, kind: str) -> bytes:
     return values.astype(kind).tobytes()
 
 
-def _pack_rising(values: np.ndarray, kind: str = "<u4") -> bytes:
-    """Ascending numbers as differences, lowest bytes first, so that the mostly
-    empty high bytes lie together and shrink to nothing when compressed."""
+def pack_rising(values: np.ndarray, kind: str = "<u4") -> bytes:
+    """Mostly ascending numbers as differences, lowest bytes first, so that the
+    mostly empty high bytes lie together and shrink to nothing when compressed."""
     steps = np.diff(values, prepend=0).astype(kind)
     return steps.view(np.uint8).reshape(-1, steps.itemsize).T.tobytes()
 
 
-def _rising(packed: bytes, kind: str = "<u4") -> np.ndarray:
+def unpack_rising(packed: bytes, kind: str = "<u4") -> np.ndarray:
     steps = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
-    return np.cumsum(steps, dtype=np.int64)
+    return np.cumsum(steps, dtype=kind).astype(np.int64)
 
 
 class _Group:
@@ -81,10 +97,10 @@ class _Group:
 
     def runs(self) -> tuple[np.ndarray, ...]:
         """Consecutive windows with one mark: mark, first start, number, text."""
-        marks, ends = self.windows.marks(), self.ends
+        (marks, turns), ends = self.windows.marks(), self.ends
         counts = np.where(self.copy, 0, np.maximum(np.diff(ends) - self.length + 1, 0))
         change = np.zeros(len(marks) + 1, bool)
-        np.not_equal(marks[1:], marks[:-1], out=change[1:-1])
+        np.not_equal(turns[1:], turns[:-1], out=change[1:-1])
         change[ends] = True
         change[ends[:-1] + counts] = True
         places = np.flatnonzero(change)
@@ -109,7 +125,7 @@ class _Group:
         return marks[first], docs[first] != docs[last]
 
 
-def _split(buckets: np.ndarray) -> Iterator[tuple[int, slice]]:
+def split(buckets: np.ndarray) -> Iterator[tuple[int, slice]]:
     """Ranges of equal numbers in an ascending array."""
     edges = np.flatnonzero(np.concatenate(([True], buckets[1:] != buckets[:-1], [True]))) if len(buckets) else []
     for a, b in zip(edges[:-1], edges[1:], strict=True):
@@ -123,47 +139,62 @@ def _table(rows: list[tuple], schema: str) -> pa.Table:
                     names=names)
 
 
-def _mark_places(marks: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+def _mark_places(marks: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of each mark, and the 32 bits that tell marks of a bucket apart."""
-    return marks % np.uint64(groups), marks >> np.uint64(32)
+    return marks % np.uint64(buckets), marks >> np.uint64(32)
 
 
 def _common_marks(messages: pa.Table) -> pa.Table:
     """Which marks of a bucket several groups hold, told to each of them."""
-    held = [_rising(x) for x in messages["marks"].to_pylist()]
-    marks, counts = np.unique(np.concatenate(held), return_counts=True)
-    common = marks[counts > 1]
-    rows = []
-    for group, own in zip(messages["group"].to_pylist(), held, strict=True):
-        told = own[np.isin(own, common)]
-        if len(told):
-            rows.append((messages["bucket"][0].as_py(), group, _pack_rising(told)))
-    return _table(rows, _MARKS)
-
-
-def _covered(messages: pa.Table) -> pa.Table:
-    """The windows of a bucket that start in a document with a smaller id as
-    well, told to their groups; what groups found themselves is passed on."""
-    rows, names, docs, owner, starts = [], [], [], [], []
-    for row in messages.to_pylist():
-        if row["names"] is None:
-            rows.append((row["group"], row["starts"], row["lengths"]))
-            continue
-        names.append(np.frombuffer(row["names"], "<u8"))
-        docs.append(_rising(row["docs"], "<i8"))
-        starts.append(_rising(row["starts"]))
-        owner.append(np.full(len(names[-1]), row["group"]))
-    if names:
-        name, doc, group, start = (np.concatenate(x) for x in (names, docs, owner, starts))
-        _, which = np.unique(name, return_inverse=True)
-        least = np.full(which.max() + 1, np.iinfo(np.int64).max)
-        np.minimum.at(least, which, doc)
-        later = np.flatnonzero(least[which] < doc)
-        later = later[np.lexsort((start[later], group[later]))]
-        for number, part in _split(group[later]):
-            own = start[later[part]]
-            rows.append((number, _pack_rising(own), _packed(np.ones(len(own)), "<u4")))
-    return _table(rows, _COVERED)
+    held = [unpack_rising(x) for x in messages["marks"].to_pylist()]
+    _, which, counts = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+    common = np.split(counts[which] > 1, np.cumsum([len(x) for x in held])[:-1])
+    bucket = messages["bucket"][0].as_py()
+    return _table([(bucket, group, pack_rising(own[told])) for group, own, told
+                   in zip(messages["group"].to_pylist(), held, common, strict=True) if told.any()], _MARKS)
+
+
+class NamedWindows:
+    """Windows that are compared by two independent 64-bit names."""
+
+    def names(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Names of the windows at ``starts``; only equal windows share both."""
+        raise NotImplementedError
+
+    def compare(self, runs: Runs, buckets: int) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
+        starts = spread(runs.start, runs.size)
+        names, second = self.names(starts)
+        doc = np.repeat(runs.doc, runs.size)
+        order = np.lexsort((doc, names))
+        new = np.ones(len(order), bool)
+        new[1:] = names[order[1:]] != names[order[:-1]]
+        least = doc[order[new]][np.cumsum(new) - 1] if len(order) else doc
+        later = np.sort(starts[order[doc[order] > least]])
+        jumps = np.flatnonzero(np.concatenate(([True], np.diff(later) != 1))) if len(later) else np.empty(0, int)
+        first = order[doc[order] == least]
+        target = second[first] % np.uint64(buckets)
+        place = np.lexsort((starts[first], target))
+        first, target = first[place], target[place]
+        return later[jumps], np.diff(np.append(jumps, len(later))), [
+            (b, packed(names[first[part]], "<u8"), pack_rising(doc[first[part]], "<i8"),
+             pack_rising(starts[first[part]]), None) for b, part in split(target)]
+
+    @staticmethod
+    def later(messages: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        name = np.concatenate([np.frombuffer(m["names"], "<u8") for m in messages])
+        doc = np.concatenate([unpack_rising(m["docs"], "<i8") for m in messages])
+        starts = [unpack_rising(m["starts"]) for m in messages]
+        group = np.repeat([m["group"] for m in messages], [len(x) for x in starts])
+        later = np.flatnonzero(least_of(name, doc) < doc)
+        return group[later], np.concatenate(starts)[later], np.ones(len(later), np.int64)
+
+
+def least_of(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For each key the smallest of the numbers beside it and its equals."""
+    _, which = np.unique(keys, return_inverse=True)
+    least = np.full(which.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, which, docs)
+    return least[which]
 
 
 def remove_repeats(docs: DataFrame, make: Maker, length: int, group_bytes: int = GROUP_BYTES) -> DataFrame:
@@ -189,6 +220,7 @@ def remove_repeats(docs: DataFrame, make: Maker, length: int, group_bytes: int =
     size = F.octet_length(F.coalesce("text", F.lit(""))) + 64
     copies = rows.groupBy("digest").agg(F.sum(size.cast("long")).alias("size"))
     groups = 1 + (copies.agg(F.sum("size")).first()[0] or 0) // group_bytes
+    buckets = min(groups, 100 + groups // 10)
     heavy = stored(copies.filter(F.col("size") > group_bytes // 4).select("digest", F.lit(True).alias("heavy")))
     if heavy.count() <= _SENT:
         heavy = F.broadcast(heavy)
@@ -201,10 +233,10 @@ def remove_repeats(docs: DataFrame, make: Maker, length: int, group_bytes: int =
         group = _Group(texts, make, length)
         marks, _, _, owner = group.runs()
         marks, _ = group.shared(marks, owner)
-        bucket, rest = _mark_places(marks[marks > 0], groups)
+        bucket, rest = _mark_places(marks[marks > 0], buckets)
         order = np.lexsort((rest, bucket))
-        return _table([(b, group.number, _pack_rising(np.unique(rest[order[part]])))
-                       for b, part in _split(bucket[order])], _MARKS)
+        return _table([(b, group.number, pack_rising(np.unique(rest[order[part]])))
+                       for b, part in split(bucket[order])], _MARKS)
 
     def compare(texts: pa.Table, told: pa.Table) -> pa.Table:
         if not len(texts):
@@ -212,35 +244,31 @@ def remove_repeats(docs: DataFrame, make: Maker, length: int, group_bytes: int =
         group = _Group(texts, make, length)
         marked, start, size, text = group.runs()
         marks, several = group.shared(marked, text)
-        bucket, rest = _mark_places(marks, groups)
-        known = [(np.uint64(b) << np.uint64(32)) | _rising(m).astype(np.uint64)
+        bucket, rest = _mark_places(marks, buckets)
+        known = [(np.uint64(b) << np.uint64(32)) | unpack_rising(m).astype(np.uint64)
                  for b, m in zip(told["bucket"].to_pylist(), told["marks"].to_pylist(), strict=True)]
         shared = several | (marks == 0) | np.isin((bucket << np.uint64(32)) | rest, np.concatenate([np.empty(0, np.uint64), *known]))
         chosen = np.isin(marked, marks[shared])
-        starts = spread(start[chosen], size[chosen])
-        names, second = group.windows.names(starts)
-        doc = np.repeat(group.docs[text[chosen]], size[chosen])
-        order = np.lexsort((doc, names))
-        new = np.ones(len(order), bool)
-        new[1:] = names[order[1:]] != names[order[:-1]]
-        least = doc[order[new]][np.cumsum(new) - 1] if len(order) else doc
-        later = np.sort(starts[order[doc[order] > least]])
-        jumps = np.flatnonzero(np.concatenate(([True], np.diff(later) != 1))) if len(later) else np.empty(0, int)
-        rows = [(group.number, group.number, None, None, _pack_rising(later[jumps]),
-                 _packed(np.diff(np.append(jumps, len(later))), "<u4"))]
-        first = order[doc[order] == least]
-        target = second[first] % np.uint64(groups)
-        place = np.lexsort((starts[first], target))
-        first, target = first[place], target[place]
-        rows += [(b, group.number, _packed(names[first[part]], "<u8"), _pack_rising(doc[first[part]], "<i8"),
-                  _pack_rising(starts[first[part]]), None) for b, part in _split(target)]
-        return _table(rows, _NAMES)
+        runs = Runs(marked[chosen], start[chosen], size[chosen], group.docs[text[chosen]])
+        starts, lengths, sent = group.windows.compare(runs, buckets)
+        # Negative buckets only pass on what a group has found itself.
+        return _table([(-1 - group.number, group.number, None, None, pack_rising(starts), packed(lengths, "<u4")),
+                       *((b, group.number, *message) for b, *message in sent)], _NAMES)
+
+    def covered(messages: pa.Table) -> pa.Table:
+        rows = messages.to_pylist()
+        if rows[0]["names"] is None:
+            return _table([(row["group"], row["starts"], row["lengths"]) for row in rows], _COVERED)
+        group, starts, lengths = make.later(rows)
+        order = np.lexsort((starts, group))
+        return _table([(number, pack_rising(starts[order[part]]), packed(lengths[order[part]], "<u4"))
+                       for number, part in split(group[order])], _COVERED)
 
     def cut(texts: pa.Table, told: pa.Table) -> pa.Table:
         group = _Group(texts, make, length)
         ends = group.windows.ends
         change = np.zeros(ends[-1] + 1, np.int64)
-        starts = np.concatenate([np.empty(0, np.int64), *map(_rising, told["starts"].to_pylist())])
+        starts = np.concatenate([np.empty(0, np.int64), *map(unpack_rising, told["starts"].to_pylist())])
         lengths = np.frombuffer(b"".join(told["lengths"].to_pylist()), "<u4").astype(np.int64)
         change += np.bincount(starts, minlength=len(change))
         change -= np.bincount(starts + lengths + length - 1, minlength=len(change))
@@ -263,13 +291,13 @@ def remove_repeats(docs: DataFrame, make: Maker, length: int, group_bytes: int =
     marks = dealt.groupBy("group").applyInArrow(announce, _MARKS)
     common = marks.groupBy("bucket").applyInArrow(_common_marks, _MARKS)
     names = dealt.groupBy("group").cogroup(common.groupBy("group")).applyInArrow(compare, _NAMES)
-    covered = names.groupBy("bucket").applyInArrow(_covered, _COVERED)
+    told = names.groupBy("bucket").applyInArrow(covered, _COVERED)
     kinds = ("long", "long", "long", "long", "string", "string")
     schema = StructType()
     for name, kind in zip(results, kinds, strict=True):
         schema = schema.add(name, kind)
     schema = schema.add(dealt.schema["others"])
-    cleaned = dealt.groupBy("group").cogroup(covered.groupBy("group")).applyInArrow(cut, schema)
+    cleaned = dealt.groupBy("group").cogroup(told.groupBy("group")).applyInArrow(cut, schema)
     return cleaned.select(*results, *(F.col("others").getField(c).alias(c) for c in others))
 
 
@@ -282,7 +310,3 @@ def lowest_in_windows(values: np.ndarray, length: int) -> np.ndarray:
         out = np.concatenate((np.minimum(out[:-step], out[step:]), out[-step:])) if len(out) > step else out
         reach += step
     return out
-
-
-def second_name(names: np.ndarray, salt: int) -> np.ndarray:
-    return mix(names ^ np.uint64(salt))

@@ -1,120 +1,134 @@
-"""Repeated byte strings, found by sorting suffixes that compare by hash."""
+"""Repeated byte strings, found by sorting suffixes.
+
+Of every window's short substrings the one with the lowest hash is its anchor.
+Equal windows have equal anchors at equal places, so only the suffixes and the
+reversed prefixes that meet at anchors are sorted, about one for fourteen bytes.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from taktline.llm.repeats import lowest_in_windows, remove_repeats, second_name
-from taktline.llm.text import PrefixHash, blocks, mix
+from taktline.llm.repeats import Runs, least_of, lowest_in_windows, pack_rising, packed, remove_repeats, split, unpack_rising
+from taktline.llm.text import PrefixHash, blocks, distinct, mix
 
 _SEED = 24
+_PLACE = np.uint64(0xFFFFFFFF)
+
+
+def _reach(length: int) -> int:
+    """How far before its anchor a window starts at most."""
+    return length - min(_SEED, length // 2)
+
+
+def _order(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of bytes in ascending order, and how many bytes each has in common
+    with the one before it."""
+    rows = np.ascontiguousarray(rows)
+    order = np.argsort(rows.view(f"S{rows.shape[1]}").ravel(), kind="stable")
+    differ = np.ones((len(rows), rows.shape[1] + 1), bool)
+    np.not_equal(rows[order[1:]], rows[order[:-1]], out=differ[1:, :-1])
+    return order, differ.argmax(axis=1)
 
 
 class SuffixWindows:
-    """Windows of bytes, named by the order of the suffixes they begin."""
+    """Windows of bytes, compared by what lies on both sides of their anchors."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, length: int):
         self._data, self.ends, self._length = data, offsets, length
-
-    def marks(self) -> np.ndarray:
-        """For each window the lowest hash among its short substrings."""
-        out = np.zeros(len(self._data), np.uint64)
-        seed = min(_SEED, self._length)
-        for i, j in blocks(self.ends, 2 << 20):
-            part = self._data[self.ends[i]:self.ends[j]]
-            if len(part) >= self._length:
-                places = np.arange(len(part) - seed + 1)
-                values = mix(PrefixHash.of_bytes(part).span(places, places + seed)) | np.uint64(1)
-                lowest = lowest_in_windows(values, self._length - seed + 1)
-                out[self.ends[i]:self.ends[i] + len(lowest)] = lowest
-        return out
-
-    def _common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """How many bytes the suffixes at ``a`` and ``b`` have in common, up to
-        the window's length, by binary search over prefix hashes. Most pairs
-        that are compared agree throughout, which one comparison tells."""
-        common = np.full(len(a), self._length)
-        differ = np.flatnonzero(self._whole[a] != self._whole[b])
-        a, b = a[differ], b[differ]
-        low, high = np.zeros(len(a), np.int64), np.full(len(a), self._length - 1)
-        while (low < high).any():
-            middle = (low + high + 1) // 2
-            same = self._hash.span(a, a + middle) == self._hash.span(b, b + middle)
-            low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-        common[differ] = low
-        return common
-
-    def _before(self, a: np.ndarray, b: np.ndarray, equal: bool) -> np.ndarray:
-        """Whether suffix ``a`` sorts before suffix ``b``, or is as good when ``equal``."""
-        common = self._common(a, b)
-        last = np.minimum(common, self._length - 1)
-        return np.where(common == self._length, equal, self._held[a + last] < self._held[b + last])
-
-    def _sorted(self, starts: np.ndarray) -> np.ndarray:
-        """The suffixes in order: by their first sixteen bytes, then by merging
-        ever longer sorted runs of those that these do not tell apart."""
-        heads = np.stack([self._eights[starts + i] for i in range(0, self._length - 7, 8)[:2]])
-        order = np.lexsort(heads[::-1])
-        starts, heads = starts[order], heads[:, order]
-        first = np.flatnonzero(np.concatenate(([True], (heads[:, 1:] != heads[:, :-1]).any(axis=0))))
-        size = np.diff(np.append(first, len(starts)))
-        width = 1
-        while len(first := first[size > width]):
-            size = size[size > width]
-            begin, total = np.repeat(first, size), np.repeat(size, size)
-            place = np.arange(len(begin)) - np.repeat(np.cumsum(size) - size, size)
-            at, own = begin + place, place // width
-            other = (own ^ 1) * width
-            low = np.minimum(other, total)
-            base, high = low.copy(), np.minimum(other + width, total)
-            value, right = starts[at], own % 2 == 1
-            active = np.flatnonzero(low < high)
-            while len(active):
-                middle = (low[active] + high[active]) // 2
-                there = starts[begin[active] + middle]
-                # Equal suffixes keep their order: the left run's come first.
-                ahead = np.where(right[active], ~self._before(value[active], there, False),
-                                 self._before(there, value[active], False))
-                low[active] = np.where(ahead, middle + 1, low[active])
-                high[active] = np.where(ahead, high[active], middle)
-                active = active[low[active] < high[active]]
-            starts[begin + own // 2 * 2 * width + place % width + low - base] = value
-            width *= 2
-        return starts
-
-    def names(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Windows that follow each other in suffix order and agree byte by byte
-        share the hashes of the first of them."""
-        if not len(starts):
-            return np.empty(0, np.uint64), np.empty(0, np.uint64)
-        # Only stretches that hold these windows are looked at, end to end.
-        gaps = np.flatnonzero(np.diff(starts) > self._length) + 1
-        begin, end = starts[np.append(0, gaps)], starts[np.append(gaps, len(starts)) - 1] + self._length
-        self._held = np.concatenate([self._data[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)])
-        sizes = end - begin
-        windows = np.diff(np.concatenate(([0], gaps, [len(starts)])))
-        starts = starts - np.repeat(begin - np.cumsum(sizes) + sizes, windows)
-        # Every eight consecutive bytes as one number that sorts as they do.
-        self._eights = np.ndarray(len(self._held) - 7, ">u8", self._held, strides=(1,))
-        self._hash = PrefixHash.of_bytes(self._held)
-        places = np.arange(len(self._held) - self._length + 1)
-        self._whole = self._hash.span(places, places + self._length)
-        ordered = self._sorted(starts.copy())
-        same = np.concatenate(([False], self._common(ordered[1:], ordered[:-1]) == self._length))
-        check = np.flatnonzero(same)
-        for i in (*range(0, self._length - 7, 8), self._length - 8):
-            same[check] &= self._eights[ordered[check] + i] == self._eights[ordered[check - 1] + i]
-        first = np.flatnonzero(~same)
-        head = ordered[first]
-        one = mix(self._whole[head])
-        other = PrefixHash(mix(self._held.astype(np.uint64))).span(head, head + self._length)
-        lengths = np.diff(np.append(first, len(ordered)))
-        place = np.searchsorted(starts, ordered)
-        names = [np.empty(len(starts), np.uint64) for _ in range(2)]
-        names[0][place] = np.repeat(one, lengths)
-        names[1][place] = np.repeat(second_name(other, 1), lengths)
-        return names[0], names[1]
+        self._before = _reach(length)
+
+    def marks(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each window the hash and the place of its anchor, the first of
+        its short substrings with the lowest upper half of a hash."""
+        marks, self._anchors = np.zeros(len(self._data), np.uint64), np.zeros(len(self._data), np.int64)
+        for i, j in blocks(self.ends, 1 << 20):
+            begin, end = self.ends[i], self.ends[j]
+            if end - begin >= self._length:
+                values = mix(PrefixHash.of_bytes(self._data[begin:end]).spans(self._length - self._before))
+                keys = (values & ~_PLACE) | np.arange(len(values), dtype=np.uint64)
+                anchors = (lowest_in_windows(keys, self._before + 1) & _PLACE).astype(np.int64)
+                marks[begin:begin + len(anchors)] = values[anchors] | np.uint64(1)
+                self._anchors[begin:begin + len(anchors)] = anchors + begin
+        return marks, self._anchors
+
+    def _contexts(self, runs: Runs) -> np.ndarray:
+        """The bytes of each run's windows, laid out around the anchor, with how
+        many of them come before it and the number of windows."""
+        width, anchors = self._before + self._length, self._anchors[runs.start]
+        around = np.concatenate((np.zeros(self._before, np.uint8), self._data, np.zeros(self._length, np.uint8)))
+        rows = np.empty((len(anchors), width + 8), np.uint8)
+        rows[:, :width] = np.lib.stride_tricks.sliding_window_view(around, width)[anchors]
+        before = anchors - runs.start
+        first, last = self._before - before, self._before - before + runs.size + self._length - 1
+        for place in range(width):
+            rows[(place < first) | (place >= last), place] = 0
+        rows[:, width:] = np.stack((before, runs.size), axis=1).astype("<u4").view(np.uint8)
+        return rows
+
+    def compare(self, runs: Runs, buckets: int) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
+        """Runs that agree byte by byte are settled within the group; of each
+        such kind the earliest document's runs are sent, with their bytes once."""
+        rows = self._contexts(runs)
+        _, kind = np.unique(rows.view(f"S{rows.shape[1]}").ravel(), return_inverse=True)
+        later = least_of(kind, runs.doc) < runs.doc
+        own = np.flatnonzero(~later)
+        bucket = runs.mark[own] % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        own, bucket = own[order], bucket[order]
+        first, which = distinct(kind[own])
+        sent = []
+        for b, part in split(bucket):
+            held = slice(*np.searchsorted(first, (part.start, part.stop)))
+            sent.append((b, rows[own[first[held]]].tobytes(), pack_rising(runs.doc[own[part]], "<i8"),
+                         pack_rising(runs.start[own[part]]),
+                         packed(np.array([self._length]), "<u4") + pack_rising(which[part] - held.start)))
+        return runs.start[later], runs.size[later], sent
+
+    @staticmethod
+    def later(messages: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Windows agree if as many bytes of the suffixes and of the reversed
+        prefixes at their anchors do as lie within the windows."""
+        length = int(np.frombuffer(messages[0]["lengths"], "<u4", 1)[0])
+        most = _reach(length)
+        held = [np.frombuffer(m["names"], np.uint8).reshape(-1, most + length + 8) for m in messages]
+        places = np.cumsum([0, *map(len, held)])
+        which = np.concatenate([unpack_rising(m["lengths"][4:]) + p for m, p in zip(messages, places[:-1], strict=True)])
+        doc = np.concatenate([unpack_rising(m["docs"], "<i8") for m in messages])
+        starts = [unpack_rising(m["starts"]) for m in messages]
+        group = np.repeat([m["group"] for m in messages], [len(x) for x in starts])
+        start = np.concatenate(starts)
+
+        rows = np.concatenate(held)
+        _, first, kind = np.unique(rows.view(f"S{rows.shape[1]}").ravel(), return_index=True, return_inverse=True)
+        rows, which = rows[first], kind[which]
+        least = np.full(len(rows), np.iinfo(np.int64).max)
+        np.minimum.at(least, which, doc)
+        before, size = rows[:, -8:].copy().view("<u4").astype(np.int64).T
+        whole = least[which] < doc
+        found = [(group[whole], start[whole], size[which[whole]])]
+
+        # Only runs that begin to agree at their anchors can share single windows.
+        order, common = _order(rows[:, most:-8])
+        near = common >= length - most
+        near[:-1] |= near[1:]
+        mixed = np.zeros(len(rows), bool)
+        mixed[order[near]] = True
+        open_runs = np.flatnonzero(~whole & mixed[which])
+        kinds = np.flatnonzero(mixed)
+        (after, shared_after), (ahead, shared_ahead) = _order(rows[kinds, most:-8]), _order(rows[kinds, :most][:, ::-1])
+        sides = np.empty((2, len(kinds)), np.int64)
+        lowest = np.empty(len(rows), np.int64)
+        for back in range(most + 1):
+            sides[0, after] = np.cumsum(shared_after < length - back)
+            sides[1, ahead] = np.cumsum(shared_ahead < back)
+            inside = (back <= before[kinds]) & (back > before[kinds] - size[kinds])
+            lowest[:] = np.iinfo(np.int64).max
+            lowest[kinds[inside]] = least_of(sides[0, inside] * (len(kinds) + 1) + sides[1, inside], least[kinds[inside]])
+            runs = open_runs[lowest[which[open_runs]] < doc[open_runs]]
+            found.append((group[runs], start[runs] + before[which[runs]] - back, np.ones(len(runs), np.int64)))
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
     def keep(self, text: int, kept: np.ndarray) -> bytes:
         return self._data[self.ends[text]:self.ends[text + 1]][kept].tobytes()

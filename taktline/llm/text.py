@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 
 # Bytes looked at together; bounds the memory of byte-level arrays.
-BLOCK = 4 << 20
+BLOCK = 1 << 20
 # Bytes tokenised together; every one costs about a hundred bytes of memory.
 ENCODED = 2 << 20
 
@@ -60,6 +60,11 @@ class PrefixHash:
         """Hashes of the spans [start, stop); equal spans hash alike."""
         return (self._sums[stop] - self._sums[start]) * self._inverse[start]
 
+    def spans(self, length: int) -> np.ndarray:
+        """Hashes of all spans of one length, by their start."""
+        sums = self._sums[length:] - self._sums[:-length]
+        return np.multiply(sums, self._inverse[:len(sums)], out=sums)
+
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The column's UTF-8 bytes end to end and the offsets where its texts

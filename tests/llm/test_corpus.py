@@ -21,8 +21,9 @@ from taktline.llm.jobs import document_languages, document_quality, tokenizer_fi
 from taktline.llm.language import identify_language, learn_languages
 from taktline.llm.near_duplicates import near_duplicates
 from taktline.llm.neighbours import nearest_neighbours
-from taktline.llm.recompression import remove_repeated_words
-from taktline.llm.suffixes import remove_repeated_bytes
+from taktline.llm.recompression import WordWindows, remove_repeated_words
+from taktline.llm.repeats import Runs, remove_repeats
+from taktline.llm.suffixes import SuffixWindows, remove_repeated_bytes
 from taktline.llm.text import text_bytes
 from taktline.llm.tokens import ColumnEncoder
 from tests.llm import brute_force
@@ -76,6 +77,23 @@ def test_repeats_equal_brute_force(spark, rows, remove, units, join):
     assert got[0].size == 1
 
 
+@pytest.mark.parametrize("windows, units", [(WordWindows, brute_force.words), (SuffixWindows, lambda t: (t or "").encode())])
+def test_repeats_across_groups(spark, rows, windows, units):
+    rows = rows + [(100 + i, t) for i, t in enumerate(["\0" * 90, "a" + "\0" * 70, rows[3][1], "\0" * 49])]
+    got = {r.doc_id: r.n_removed for r in remove_repeats(frame(spark, rows), windows, 50, group_bytes=1000).collect()}
+    assert got == {doc: sum(gone) for (doc, _), gone in zip(rows, brute_force.removed(rows, units, 50), strict=True)}
+
+
+def test_shared_bytes_are_sent_in_few_messages():
+    passage = np.random.default_rng(8).integers(97, 123, 100_000).astype(np.uint8)
+    windows = SuffixWindows(passage, np.array([0, len(passage)]), 50)
+    marks, turns = windows.marks()
+    start = np.flatnonzero(np.diff(turns[:-49], prepend=-1))
+    size = np.diff(np.append(start, len(passage) - 49))
+    _, _, sent = windows.compare(Runs(marks[start], start, size, np.zeros(len(start), np.int64)), 1)
+    assert sum(len(part) for _, *parts in sent for part in parts) < 10 * len(passage)
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_words, remove_repeated_bytes])
 @pytest.mark.parametrize("long", [0, 1])
 def test_texts_shorter_than_a_window_stay(spark, remove, long):
