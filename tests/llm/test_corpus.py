@@ -24,7 +24,7 @@ from taktline.llm.neighbours import nearest_neighbours
 from taktline.llm.recompression import WordWindows, remove_repeated_words
 from taktline.llm.repeats import Runs, remove_repeats
 from taktline.llm.suffixes import SuffixWindows, remove_repeated_bytes
-from taktline.llm.text import text_bytes
+from taktline.llm.text import in_blocks, text_bytes
 from taktline.llm.tokens import ColumnEncoder
 from tests.llm import brute_force
 
@@ -101,6 +101,13 @@ def test_texts_shorter_than_a_window_stay(spark, remove, long):
     assert remove(frame(spark, rows)).filter("n_removed > 0").isEmpty()
 
 
+def test_long_batches_are_looked_at_in_small_blocks():
+    batch = pa.record_batch({"text": ["x" * 200_000] * 30})
+    parts = list(in_blocks(iter([batch])))
+    assert pa.Table.from_batches(parts).num_rows == 30
+    assert max(part.num_rows for part in parts) * 200_000 <= 2 << 20
+
+
 def test_packing_holds_every_token_once(spark, rows):
     encoder = Tokenizer.from_file(tokenizer_file())
     got = packing.best_fit_packing(frame(spark, rows), tokenizer_file(), capacity=100).collect()
