@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.llm.text import blocks, distinct, hashed_words, mix, text_bytes
+from taktline.llm.text import blocks, distinct, hashed_words, in_blocks, mix, text_bytes
 
 UNDETERMINED = "und"
 ORDER = 4
 _BLOCK = 1 << 16
 # Bytes of text whose words are held at once.
-_TEXTS = 8 << 20
+_TEXTS = 1 << 20
 _EDGE = 32  # stands for everything between words
 
 
@@ -245,8 +245,7 @@ def keep_identified(docs: DataFrame, models: LanguageModels | None) -> DataFrame
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield batch.filter(pa.array(shared.value.judge(*text_bytes(batch.column("text")))[2]))
+        for batch in in_blocks(batches, _TEXTS):
+            yield batch.filter(pa.array(shared.value.judge(*text_bytes(batch.column("text")))[2]))
 
     return docs.mapInArrow(choose, docs.schema)

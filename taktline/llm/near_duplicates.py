@@ -129,11 +129,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = stored(_sets(docs.join(members, "doc_id", "left_semi"), words)
                   .select(F.col("doc_id").alias("node"), "size", "first", "hashes"))
 
-    # A document with several rows joins the groups of all its texts.
-    named = filled.select("doc_id", *same).join(classes.drop("hashes"), same)
-    repeated = (named.filter("doc_id != node").select("doc_id", "node").distinct()
-                .join(classes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"))
-    groups = connected_components(repeated.select(F.col("doc_id").alias("a"), F.col("node").alias("b")))
+    groups = classes.select("node", F.col("node").alias("group")).filter("false")
+    if filled.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1").count():
+        # A document with several rows joins the groups of all its texts.
+        named = filled.select("doc_id", *same).join(classes.drop("hashes"), same)
+        repeated = (named.filter("doc_id != node").select("doc_id", "node").distinct()
+                    .join(classes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"))
+        groups = connected_components(repeated.select(F.col("doc_id").alias("a"), F.col("node").alias("b")))
 
     def mixed(lists: DataFrame) -> DataFrame:
         known = lists.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))

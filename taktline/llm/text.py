@@ -9,9 +9,9 @@ import pandas as pd
 import pyarrow as pa
 
 # Bytes looked at together; bounds the memory of byte-level arrays.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 # Bytes tokenised together; every one costs about a hundred bytes of memory.
-ENCODED = 2 << 20
+ENCODED = 1 << 20
 
 _SPACES = np.zeros(256, bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -37,7 +37,7 @@ _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers[0]) < n:
         for i, base in enumerate((_BASE, _INVERSE)):
-            steps = np.full(max(n, BLOCK + 1), base, np.uint64)
+            steps = np.full(max(1 << (n - 1).bit_length(), BLOCK + 1), base, np.uint64)
             steps[0] = 1
             _powers[i] = np.cumprod(steps, dtype=np.uint64)
     return _powers[0], _powers[1]
@@ -89,7 +89,7 @@ def blocks(offsets: np.ndarray, size: int = BLOCK) -> Iterator[tuple[int, int]]:
         i = j
 
 
-def in_blocks(batches: Iterator[pa.RecordBatch], size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def in_blocks(batches: Iterator[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``size`` bytes of text, which bounds
     what is held of their words."""
     for batch in batches:

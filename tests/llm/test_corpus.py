@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -15,10 +16,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from taktline.llm import archive, neighbours, packing, shards
+from taktline.llm import archive, components, neighbours, packing, shards
 from taktline.llm.contamination import find_items
 from taktline.llm.jobs import document_languages, document_quality, tokenizer_file
-from taktline.llm.language import identify_language, learn_languages
+from taktline.llm.language import LanguageModels, identify_language, learn_languages
 from taktline.llm.near_duplicates import near_duplicates
 from taktline.llm.neighbours import nearest_neighbours
 from taktline.llm.recompression import WordWindows, remove_repeated_words
@@ -108,6 +109,30 @@ def test_long_batches_are_looked_at_in_small_blocks():
     assert max(part.num_rows for part in parts) * 200_000 <= 2 << 20
 
 
+def test_languages_of_long_batches_take_little_memory():
+    grams = np.frombuffer("  ab abcabcd  xy xyz".encode("utf-32-le"), np.uint32).reshape(-1, 4)
+    models = LanguageModels(["a", "x"], np.array([0, 0, 0, 1, 1]), grams, np.array([3, 2, 1, 2, 1]))
+    data, offsets = text_bytes(pa.array(["abcd ab xyz " * 500] * 2000))
+    tracemalloc.start()
+    best, _, _ = models.judge(data, offsets)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(best) == 2000 and most < 64 << 20
+
+
+@pytest.mark.parametrize(("links", "groups", "passes"), [
+    ([(2, 1), (3, 1), (1, 4), (8, 7)], {2: 1, 3: 1, 4: 1, 8: 7}, 0),
+    ([(i, i + 1) for i in range(1, 9)] + [(12, 11), (None, 3), (5, 5)], {**{i: 1 for i in range(2, 10)}, 12: 11}, None),
+    ([], {}, 0),
+])
+def test_components_are_stars(spark, monkeypatch, links, groups, passes):
+    tables, stored = [], components.stored
+    monkeypatch.setattr(components, "stored", lambda df: tables.append(df) or stored(df))
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert {r.node: r.group for r in found.collect()} == groups and found.count() == len(groups)
+    assert passes is None or len(tables) == 1 + passes
+
+
 def test_packing_holds_every_token_once(spark, rows):
     encoder = Tokenizer.from_file(tokenizer_file())
     got = packing.best_fit_packing(frame(spark, rows), tokenizer_file(), capacity=100).collect()
